@@ -91,8 +91,13 @@ def guest_members(stg_orders: DataFrame, stg_customers: DataFrame) -> DataFrame:
 def dim_customer(stg_customers: DataFrame, stg_tier_history: DataFrame,
                  stg_orders: DataFrame) -> DataFrame:
     """Type 2 customer dimension plus one guest row per unknown buyer email."""
-    intervals = scd2_tier_intervals(stg_tier_history)
-    crm = stg_customers.join(intervals, "crm_id", "inner").select(
+    crm = crm_versions(stg_customers, scd2_tier_intervals(stg_tier_history))
+    return crm.unionByName(guest_rows(guest_members(stg_orders, stg_customers)))
+
+
+def crm_versions(stg_customers: DataFrame, intervals: DataFrame) -> DataFrame:
+    """CRM part of the dimension: each customer paired with its tier intervals."""
+    return stg_customers.join(intervals, "crm_id", "inner").select(
         surrogate_key("crm_id", "valid_from").alias("customer_key"),
         "crm_id", "email", "full_name", "signup_date", "region",
         "acquisition_channel", "tier",
@@ -101,7 +106,6 @@ def dim_customer(stg_customers: DataFrame, stg_tier_history: DataFrame,
         "is_current",
         F.lit(False).alias("is_guest"),
     )
-    return crm.unionByName(guest_rows(guest_members(stg_orders, stg_customers)))
 
 
 def guest_rows(guests: DataFrame) -> DataFrame:
