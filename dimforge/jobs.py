@@ -245,8 +245,8 @@ def fct_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     stored_fact, _ = _stored_fact_and_rollup(spark, w, root)
     feed = w.raw("raw_order_changes")
     current = changes.current_orders_from_changes(w.raw("raw_orders"), feed)
-    fact, _ = changes.upsert_fact(stored_fact, current, feed, w.stg_customers,
-                                  w.stg_tier_history, w.dim_date, w.calendar_size)
+    fact, _, _ = changes.upsert_fact(stored_fact, current, feed, w.stg_customers,
+                                     w.stg_tier_history, w.dim_date, w.calendar_size)
     return publish_table(fact, "fct_orders", root)
 
 
@@ -258,10 +258,10 @@ def agg_revenue_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     stored_fact, stored_daily = _stored_fact_and_rollup(spark, w, root)
     feed = w.raw("raw_order_changes")
     current = changes.current_orders_from_changes(w.raw("raw_orders"), feed)
-    fact, dim = changes.upsert_fact(stored_fact, current, feed, w.stg_customers,
-                                    w.stg_tier_history, w.dim_date, w.calendar_size)
+    fact, dim, touched = changes.upsert_fact(stored_fact, current, feed, w.stg_customers,
+                                             w.stg_tier_history, w.dim_date, w.calendar_size)
     new_fact = publish_table(fact, "fct_orders", root)
-    refreshed = changes.refresh_daily(stored_daily, stored_fact, new_fact, dim, feed,
+    refreshed = changes.refresh_daily(stored_daily, stored_fact, new_fact, dim, touched,
                                       w.dim_date, w.calendar_size)
     return publish_table(refreshed, "agg_revenue_daily", root)
 
