@@ -229,8 +229,8 @@ def tier_snapshot_monthly(dim_cust: DataFrame, first_month: dt.date = SNAPSHOT_F
     w = Window.partitionBy("tier").orderBy("_k").rowsBetween(Window.unboundedPreceding, 0)
     # Fill every (tier, month) so the running sum is read at each month end.
     ks = deltas.select("tier").distinct().select(
-        "tier", F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("_k"))
-    filled = ks.join(deltas, ["tier", "_k"], "left").fillna(0, ["_d"])
+        "tier", F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("_k"), F.lit(0).alias("_d"))
+    filled = ks.unionByName(deltas).groupBy("tier", "_k").agg(F.sum("_d").alias("_d"))
     counts = filled.select("tier", "_k", F.sum("_d").over(w).alias("customers"))
     snap = F.last_day(F.add_months(base, F.col("_k")))
     return (counts.where(F.col("customers") > 0)
