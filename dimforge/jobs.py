@@ -339,3 +339,11 @@ def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def identity_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.identity_graph_components(_w(spark, data_dir).raw("raw_web_events"))
+
+
+# Whole build ------------------------------------------------------------------
+
+def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and publish the warehouse; one status row per model and check."""
+    from dimforge.plans.build import build_warehouse as build
+    return build(spark, data_dir, job_root(spark, "warehouse"))
