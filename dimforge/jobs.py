@@ -347,3 +347,21 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and publish the warehouse; one status row per model and check."""
     from dimforge.plans.build import build_warehouse as build
     return build(spark, data_dir, job_root(spark, "warehouse"))
+
+
+# Learned scores -----------------------------------------------------------------
+
+def repeat_purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of ordering again within 90 days, per current customer."""
+    from dimforge.plans import scoring
+    w = _w(spark, data_dir)
+    profiles = identity.customer_profiles(w.agg_customer_lifetime, w.dim_customer)
+    return scoring.repeat_purchase_propensity(w.stg_orders, profiles, w.as_of)
+
+
+def customer_value_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """k-means value segments of current customers."""
+    from dimforge.plans import scoring
+    w = _w(spark, data_dir)
+    profiles = identity.customer_profiles(w.agg_customer_lifetime, w.dim_customer)
+    return scoring.customer_value_segments(profiles, web.web_sessions(w.raw("raw_web_events")))

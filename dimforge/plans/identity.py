@@ -36,21 +36,27 @@ def identity_graph_components(raw_web_events: DataFrame, max_rounds: int = 100)
         F.col("component_size").cast("long"))
 
 
+def customer_profiles(lifetime: DataFrame, dim_cust: DataFrame) -> DataFrame:
+    """Lifetime rollup rows with the email of their current dimension row."""
+    emails = (dim_cust.where(F.col("is_current")).groupBy("customer_key")
+              .agg(F.min("email").alias("email")))
+    return lifetime.join(emails, "customer_key", "left")
+
+
 def customer_360(lifetime: DataFrame, dim_cust: DataFrame, sessions: DataFrame) -> DataFrame:
     """One profile per current customer: lifetime order metrics plus web
     session activity of the customer's email.
 
     Sessions are summarized per email before they meet the customers.
     """
-    emails = (dim_cust.where(F.col("is_current")).groupBy("customer_key")
-              .agg(F.min("email").alias("email")))
     web = (sessions.where(F.col("customer_email").isNotNull())
            .groupBy(F.col("customer_email").alias("email"))
            .agg(F.count(F.lit(1)).alias("session_count"),
                 F.count(F.when(F.col("converted"), 1)).alias("converted_sessions"),
                 F.max("session_end").alias("last_session_end")))
-    base = lifetime.select("customer_key", "lifetime_order_count", "lifetime_net_revenue")
-    j = base.join(emails, "customer_key", "left").join(web, "email", "left")
+    base = customer_profiles(lifetime, dim_cust).select(
+        "customer_key", "email", "lifetime_order_count", "lifetime_net_revenue")
+    j = base.join(web, "email", "left")
     return j.select("customer_key", "email", "lifetime_order_count", "lifetime_net_revenue",
                     F.coalesce("session_count", F.lit(0)).cast("long").alias("session_count"),
                     F.coalesce("converted_sessions", F.lit(0)).cast("long")
