@@ -26,6 +26,8 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
     "mode": "FAILFAST",
     "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 SOURCES = ["raw_customers", "raw_tier_history", "raw_orders", "raw_web_events"]
