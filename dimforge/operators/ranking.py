@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimforge.session import materialize
+
 
 def rows_below(df: DataFrame, value: str, out: str = "rows_below",
                buckets: int = 256) -> DataFrame:
@@ -43,3 +45,50 @@ def rows_below(df: DataFrame, value: str, out: str = "rows_below",
     ranks = within.join(F.broadcast(offsets), "_b").select(
         F.col(value).alias("_v"), (F.col("_off") + F.col("_in")).cast("long").alias(out))
     return df.join(ranks, F.col(value) == F.col("_v"), "left").drop("_v")
+
+
+def rows_below_many(df: DataFrame, key: str, values: list[str], buckets: int = 256
+                    ) -> DataFrame:
+    """For several numeric columns at once: per row of `df` (identified by
+    `key`) the number of rows with a strictly smaller value of each column
+    (`<column>_below`) and the number of non-NULL values (`<column>_n`).
+
+    All columns share one plan: rows are unpivoted to (column, value),
+    collapsed to distinct values with counts, bucketed at approximate
+    quantiles (one sampling job for all columns), and prefix-summed per
+    (column, bucket) with per-column bucket offsets.
+    """
+    df = materialize(df)
+    bounds = df.approxQuantile(values, [i / buckets for i in range(1, buckets)], 0.001)
+    long = df.select(key, F.explode(F.array(*[
+        F.struct(F.lit(i).alias("m"), F.col(v).cast("double").alias("v"))
+        for i, v in enumerate(values)])).alias("_mv")).select(key, "_mv.m", "_mv.v").where(
+        F.col("v").isNotNull())
+    counts = long.groupBy("m", "v").agg(F.count(F.lit(1)).alias("_c"))
+    bucket = F.lit(0)
+    for i, b in enumerate(bounds):
+        cuts = sorted(set(x for x in b if x is not None))
+        if cuts:
+            arr = F.array(*[F.lit(float(x)) for x in cuts])
+            bucket = F.when(F.col("m") == i, F.size(F.filter(arr, lambda x: x <= F.col("v")))) \
+                .otherwise(bucket)
+    counts = counts.withColumn("_b", bucket)
+    per_bucket = counts.groupBy("m", "_b").agg(F.sum("_c").alias("_bc"))
+    # At most `buckets` rows per column: these windows are bounded.
+    offsets = per_bucket.select(
+        "m", "_b",
+        F.coalesce(F.sum("_bc").over(Window.partitionBy("m").orderBy("_b").rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+        F.sum("_bc").over(Window.partitionBy("m")).alias("_n"))
+    within = counts.withColumn("_in", F.coalesce(F.sum("_c").over(
+        Window.partitionBy("m", "_b").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)))
+    ranks = within.join(F.broadcast(offsets), ["m", "_b"]).select(
+        "m", "v", (F.col("_off") + F.col("_in")).cast("long").alias("_below"),
+        F.col("_n").cast("long").alias("_n"))
+    ranked = long.join(ranks, ["m", "v"])
+    aggs = []
+    for i, v in enumerate(values):
+        aggs.append(F.max(F.when(F.col("m") == i, F.col("_below"))).alias(f"{v}_below"))
+        aggs.append(F.max(F.when(F.col("m") == i, F.col("_n"))).alias(f"{v}_n"))
+    return ranked.groupBy(key).agg(*aggs)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dimforge.functions.columns import active_on, month_start, not_refunded, utc_date
 from dimforge.operators.joins import left_join_skip_null_keys
-from dimforge.operators.ranking import rows_below
+from dimforge.operators.ranking import rows_below_many
 
 TIER_AS_OF = dt.date(2025, 6, 30)
 SNAPSHOT_FIRST_MONTH = dt.date(2024, 1, 1)
@@ -49,23 +49,25 @@ def top_customers_by_revenue(lifetime: DataFrame, k: int = 100) -> DataFrame:
 def rfm_scores(lifetime: DataFrame) -> DataFrame:
     """Recency, frequency and monetary scores 1..5 for customers with orders.
 
-    score = 1 + floor(5 * w / n), w = rows with a strictly worse value.
-    Ranks come from `rows_below`, which never sorts all rows in one task.
+    score = 1 + floor(5 * w / n), w = rows with a strictly worse value and
+    n = customers with orders. Ranks come from `rows_below_many`, which
+    never sorts all rows in one task; recency is negated so that "worse"
+    (older) means "smaller" for all three.
     """
     buyers = lifetime.where(F.col("lifetime_order_count") > 0).select(
         "customer_key",
-        (-F.col("days_since_last_order")).alias("_r"),
-        F.col("lifetime_order_count").alias("_f"),
-        F.round("lifetime_net_revenue", 2).alias("_m"))
-    n = buyers.count()
-    ranked = rows_below(rows_below(rows_below(buyers, "_r", "_wr"), "_f", "_wf"), "_m", "_wm")
-
-    def score(w: str):
-        return (F.lit(1) + F.floor(F.lit(5) * F.col(w) / F.lit(max(n, 1)))).cast("long")
-
-    return ranked.select("customer_key", score("_wr").alias("recency_score"),
-                         score("_wf").alias("frequency_score"),
-                         score("_wm").alias("monetary_score"))
+        (-F.col("days_since_last_order")).alias("r"),
+        F.col("lifetime_order_count").alias("f"),
+        F.round("lifetime_net_revenue", 2).alias("m"))
+    ranked = rows_below_many(buyers, "customer_key", ["r", "f", "m"])
+
+    def score(metric: str):
+        return (F.lit(1) + F.floor(F.lit(5) * F.col(f"{metric}_below")
+                                   / F.col(f"{metric}_n"))).cast("long")
+
+    return ranked.select("customer_key", score("r").alias("recency_score"),
+                         score("f").alias("frequency_score"),
+                         score("m").alias("monetary_score"))
 
 
 def revenue_running_total(daily: DataFrame) -> DataFrame:

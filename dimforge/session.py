@@ -66,3 +66,17 @@ def run_id() -> str:
     """A unique, time-ordered id for one run of a job."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def materialize(df):
+    """Cut a DataFrame's lineage when it feeds several jobs.
+
+    Uses a reliable checkpoint into the session's shared checkpoint folder
+    (it survives lost executors); without one configured, the DataFrame is
+    returned unchanged and simply recomputed by each job.
+    """
+    try:
+        checkpoint_root(df.sparkSession)
+    except RuntimeError:
+        return df
+    return df.checkpoint(eager=True)
