@@ -7,7 +7,6 @@ received copy).
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -148,8 +147,8 @@ def visitor_to_customer_match(raw_web_events: DataFrame, stg_customers: DataFram
             .select("anonymous_id", "visitor_email", "emails_seen", "crm_id"))
 
 
-def _day_number(c: str):
-    return F.datediff(utc_date(c), F.lit(dt.date(1970, 1, 1)))
+def _hour_number(c: str):
+    return F.floor(F.unix_micros(F.col(c)) / F.lit(3_600_000_000))
 
 
 def order_attribution_last_session(stg_orders: DataFrame, sessions: DataFrame,
@@ -159,11 +158,12 @@ def order_attribution_last_session(stg_orders: DataFrame, sessions: DataFrame,
 
     An as-of join done without pairing a buyer's orders with all of their
     sessions: sessions are reduced to one per (email, start) (smallest
-    visitor); candidates on the order's own day come from a running max over
-    that day's sessions and orders of the email, and candidates from the
-    previous days from a rolling max over one summary row per (email, day).
-    Every window is bounded by one day of one email, or by the number of
-    days.
+    visitor); candidates in the order's own hour come from a running max over
+    that hour's sessions and orders of the email, and candidates from the
+    previous hours from a rolling max over one summary row per (email, hour).
+    Every window is bounded by one hour of one email, or by the number of
+    active hours of one email, so a buyer with a huge share of the orders
+    never lands in one task.
     """
     orders = (stg_orders.where((F.col("status") != F.lit("refunded"))
                                & F.col("customer_email").isNotNull()
@@ -174,7 +174,7 @@ def order_attribution_last_session(stg_orders: DataFrame, sessions: DataFrame,
             .groupBy(F.col("customer_email").alias("email"), "session_start")
             .agg(F.min("anonymous_id").alias("anonymous_id")))
     cand = F.struct(F.col("session_start").alias("s"), F.col("anonymous_id").alias("a"))
-    # Same-day candidates: running max over the day's sessions, sessions
+    # Same-hour candidates: running max over the hour's sessions, sessions
     # ordered before orders at equal times (the window end is inclusive).
     stream = (sess.select("email", F.col("session_start").alias("t"), F.lit(0).alias("_kind"),
                           cand.alias("_cand"), F.lit(None).cast("string").alias("order_id"))
@@ -183,23 +183,23 @@ def order_attribution_last_session(stg_orders: DataFrame, sessions: DataFrame,
                                          F.lit(None).cast(
                                              "struct<s:timestamp,a:string>").alias("_cand"),
                                          "order_id"))
-              .withColumn("_day", _day_number("t")))
-    w_same = (Window.partitionBy("email", "_day").orderBy("t", "_kind")
+              .withColumn("_hour", _hour_number("t")))
+    w_same = (Window.partitionBy("email", "_hour").orderBy("t", "_kind")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    same_day = (stream.withColumn("_same", F.max("_cand").over(w_same))
-                .where(F.col("_kind") == 1).select("order_id", "email", "_day", "_same"))
-    # Earlier days: latest session per (email, day), rolling max over the
-    # previous `lookback_days` days of that email.
-    daily = sess.groupBy("email", _day_number("session_start").alias("_day")).agg(
+    same_hour = (stream.withColumn("_same", F.max("_cand").over(w_same))
+                 .where(F.col("_kind") == 1).select("order_id", "email", "_hour", "_same"))
+    # Earlier hours: latest session per (email, hour), rolling max over the
+    # previous `lookback_days` x 24 hours of that email.
+    hourly = sess.groupBy("email", _hour_number("session_start").alias("_hour")).agg(
         F.max(cand).alias("_best"))
-    order_days = orders.select("email", _day_number("order_timestamp").alias("_day")).distinct()
-    marks = (daily.unionByName(order_days.withColumn(
+    order_hours = orders.select("email", _hour_number("order_timestamp").alias("_hour")).distinct()
+    marks = (hourly.unionByName(order_hours.withColumn(
         "_best", F.lit(None).cast("struct<s:timestamp,a:string>")))
-             .groupBy("email", "_day").agg(F.max("_best").alias("_best")))
-    w_prev = Window.partitionBy("email").orderBy("_day").rangeBetween(-lookback_days, -1)
-    prev = marks.select("email", "_day", F.max("_best").over(w_prev).alias("_prev"))
-    j = (orders.join(same_day.drop("email"), "order_id")
-         .join(prev, ["email", "_day"], "left"))
+             .groupBy("email", "_hour").agg(F.max("_best").alias("_best")))
+    w_prev = Window.partitionBy("email").orderBy("_hour").rangeBetween(-lookback_days * 24, -1)
+    prev = marks.select("email", "_hour", F.max("_best").over(w_prev).alias("_prev"))
+    j = (orders.join(same_hour.drop("email"), "order_id")
+         .join(prev, ["email", "_hour"], "left"))
     lo = F.col("order_timestamp") - F.expr(f"INTERVAL {lookback_days} DAYS")
     prev_ok = F.when(F.col("_prev.s") >= lo, F.col("_prev"))
     same_ok = F.when(F.col("_same.s") >= lo, F.col("_same"))
