@@ -105,6 +105,12 @@ def dq_scd2_interval_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.dq_scd2_interval_integrity(_w(spark, data_dir).dim_customer)
 
 
+def dq_fact_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _w(spark, data_dir)
+    return reports.dq_fact_foreign_keys(w.fct_orders, w.dim_customer, w.dim_date,
+                                        w.calendar_size)
+
+
 def dq_fact_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     w = _w(spark, data_dir)
     return reports.dq_fact_grain(w.fct_orders, w.stg_orders)

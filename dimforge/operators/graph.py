@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimforge.session import materialize
+
 
 def propagate_min_label(edges: DataFrame, labels: DataFrame, max_rounds: int = 100,
                         checkpoint: bool = True) -> DataFrame:
@@ -28,18 +30,18 @@ def propagate_min_label(edges: DataFrame, labels: DataFrame, max_rounds: int = 1
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     if checkpoint:
-        both = both.checkpoint()
+        both = materialize(both)
     current = labels.select("node", "label")
     for _ in range(max_rounds):
         offered = (both.join(current.withColumnRenamed("node", "src"), "src")
-                   .select(F.col("dst").alias("node"), "label"))
-        nxt = (current.unionByName(offered).groupBy("node")
-               .agg(F.min("label").alias("label")))
+                   .select(F.col("dst").alias("node"), "label", F.lit(False).alias("_self")))
+        nxt = (current.withColumn("_self", F.lit(True)).unionByName(offered).groupBy("node")
+               .agg(F.min("label").alias("label"),
+                    F.max(F.when(F.col("_self"), F.col("label"))).alias("_old")))
         if checkpoint:
-            nxt = nxt.checkpoint()
-        changed = (nxt.join(current.withColumnRenamed("label", "_old"), "node")
-                   .where(~F.col("label").eqNullSafe(F.col("_old"))).limit(1).count())
-        current = nxt
+            nxt = materialize(nxt)
+        changed = nxt.where(~F.col("label").eqNullSafe(F.col("_old"))).limit(1).count()
+        current = nxt.select("node", "label")
         if changed == 0:
             return current
     raise RuntimeError(f"labels did not converge within {max_rounds} rounds")

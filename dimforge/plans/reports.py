@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimforge.functions.columns import active_on, month_start, not_refunded, utc_date
-from dimforge.operators.joins import left_join_skip_null_keys
+from dimforge.operators.joins import bounded_broadcast, left_join_skip_null_keys
 from dimforge.operators.ranking import rows_below_many
 
 TIER_AS_OF = dt.date(2025, 6, 30)
@@ -152,6 +152,27 @@ def dq_orphan_orders(fct: DataFrame, dim_cust: DataFrame) -> DataFrame:
                           "status", reason.alias("reason"))
 
 
+def dq_fact_foreign_keys(fct: DataFrame, dim_cust: DataFrame, calendar: DataFrame,
+                         calendar_size: int) -> DataFrame:
+    """Referential check: fact rows whose non-NULL customer_key has no
+    dimension row, or whose non-NULL date_key is not in the calendar.
+
+    NULL keys are orphans, reported by `dq_orphan_orders`. The calendar is
+    bounded by its two dates and is broadcast; the dimension side is reduced
+    to its distinct keys before the shuffled anti join.
+    """
+    keys = dim_cust.select("customer_key").where(F.col("customer_key").isNotNull()).distinct()
+    dates = bounded_broadcast(calendar.select("date_key"), calendar_size)
+    bad_customer = (fct.where(F.col("customer_key").isNotNull())
+                    .join(keys, "customer_key", "left_anti")
+                    .withColumn("missing", F.lit("customer_key")))
+    bad_date = (fct.where(F.col("date_key").isNotNull())
+                .join(dates, "date_key", "left_anti")
+                .withColumn("missing", F.lit("date_key")))
+    cols = ["order_id", "customer_key", "date_key", "missing"]
+    return bad_customer.select(*cols).unionByName(bad_date.select(*cols))
+
+
 def dq_fact_grain(fct: DataFrame, stg_orders: DataFrame) -> DataFrame:
     """Orders with more than one fact row, with their staged row counts."""
     fact_rows = (fct.groupBy("order_id").agg(F.count(F.lit(1)).alias("fact_rows"))

@@ -37,6 +37,16 @@ select p.crm_id, 'overlap', p.versions from per p join ov using (crm_id)
 union all
 select crm_id, 'current_count', versions from per where n_current != 1"""
 
+DQ_FACT_FOREIGN_KEYS_SQL = WITH_FACT + """
+select order_id, customer_key, date_key, 'customer_key' as missing from fct_orders o
+where customer_key is not null
+  and not exists (select 1 from dim_customer c where c.customer_key = o.customer_key)
+union all
+select order_id, customer_key, date_key, 'date_key' from fct_orders o
+where date_key is not null
+  and not exists (select 1 from dim_date d
+                  where cast(strftime(d.date_day, '%Y%m%d') as bigint) = o.date_key)"""
+
 DQ_FACT_GRAIN_SQL = WITH_FACT + """
 select f.order_id, f.fact_rows, s.staged_rows
 from (select order_id, count(*) as fact_rows from fct_orders group by 1 having count(*) > 1) f

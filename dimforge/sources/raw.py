@@ -72,10 +72,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw source with its declared column order and types."""
-    schema = SCHEMAS[name]
-    df = spark.read.parquet(table_path(data_dir, name))
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Read one raw source with its declared column order and types.
+
+    The schema is declared, not inferred, so no file footer is read to plan
+    the query; Parquet maps columns by name.
+    """
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 class RawTables:

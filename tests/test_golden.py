@@ -201,3 +201,17 @@ def test_recency_moves_only_the_clock(spark):
             for r in rollups.agg_customer_lifetime(w2.fct_orders, w2.dim_customer,
                                                    dt.date(2027, 1, 11)).collect()}
     assert rows["4b0d3529"] == 11
+
+
+def test_unknown_fact_keys_are_reported(spark, w):
+    from dimforge.plans import reports
+    assert reports.dq_fact_foreign_keys(w.fct_orders, w.dim_customer, w.dim_date,
+                                        w.calendar_size).count() == 0
+    planted = w.fct_orders.withColumn(
+        "customer_key", F.when(F.col("order_id") == "O5", F.lit("no-such-key"))
+        .otherwise(F.col("customer_key"))).withColumn(
+        "date_key", F.when(F.col("order_id") == "O6", F.lit(20300101).cast("long"))
+        .otherwise(F.col("date_key")))
+    bad = {(r.order_id, r.missing) for r in reports.dq_fact_foreign_keys(
+        planted, w.dim_customer, w.dim_date, w.calendar_size).collect()}
+    assert bad == {("O5", "customer_key"), ("O6", "date_key")}
