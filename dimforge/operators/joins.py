@@ -48,9 +48,60 @@ def left_join_skip_null_keys(left: DataFrame, right: DataFrame, left_key: str,
     return joined.select(*left.columns, *right_cols).unionByName(padded)
 
 
+def hot_keys(df: DataFrame, key: str, support: float = 0.001) -> list:
+    """Keys that may hold more than `support` of the rows of `df`.
+
+    One pass of Spark's frequent-items sketch (map-side, no shuffle of
+    rows); the answer has at most about 1/support keys, so it is a bounded
+    list by construction. It may include a few keys that are not hot, which
+    only costs a little replication when salting.
+    """
+    row = df.select(key).where(F.col(key).isNotNull()).freqItems([key], support).first()
+    return sorted(k for k in (row[0] or []) if k is not None)
+
+
+def salt_hot_keys(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                  hot: list, spread_by: str, buckets: int = 16) -> tuple[DataFrame, DataFrame]:
+    """Add a `_salt` column to both sides so that rows of hot keys spread
+    over `buckets` join tasks.
+
+    Left rows of a hot key get a salt from a hash of `spread_by`; right rows
+    of a hot key are repeated once per salt value (hot keys have few right
+    rows, e.g. the versions of one customer). Other keys get salt 0, so the
+    join on (key, _salt) returns exactly the rows of the join on key.
+    """
+    if not hot:
+        return (left.withColumn("_salt", F.lit(0)), right.withColumn("_salt", F.lit(0)))
+    is_hot_left = F.col(left_key).isin(hot)
+    is_hot_right = F.col(right_key).isin(hot)
+    salted_left = left.withColumn("_salt", F.when(
+        is_hot_left, F.pmod(F.xxhash64(F.col(spread_by)), F.lit(buckets)).cast("int"))
+        .otherwise(F.lit(0)))
+    salted_right = right.withColumn("_salt", F.explode(F.when(
+        is_hot_right, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))))
+    return salted_left, salted_right
+
+
+def salted_join(left: DataFrame, right: DataFrame, key: str, how: str, spread_by: str,
+                support: float = 0.001, buckets: int = 16) -> DataFrame:
+    """Equi join on `key` (same name on both sides) that salts the keys
+    holding more than `support` of the left rows, as found by `hot_keys`.
+
+    Use it where the left side is large and a few keys may hold a big share
+    of it while the right side has few rows per key. Returns the same rows
+    as `left.join(right, key, how)`.
+    """
+    hot = hot_keys(left, key, support)
+    if not hot:
+        return left.join(right, key, how)
+    salted_left, salted_right = salt_hot_keys(left, right, key, key, hot, spread_by, buckets)
+    return salted_left.join(salted_right, [key, "_salt"], how).drop("_salt")
+
+
 def point_in_time_join(facts: DataFrame, versions: DataFrame, fact_key: str,
                        version_key: str, at: Column, valid_from: str,
-                       valid_to: str, bypass: str | None = None) -> DataFrame:
+                       valid_to: str, bypass: str | None = None,
+                       spread_by: str | None = None, hot: list | None = None) -> DataFrame:
     """Left as-of join: each fact row meets every version of its key that is
     valid at `at` (closed interval, NULL end open), or a row with NULL
     version columns when none is.
@@ -60,18 +111,26 @@ def point_in_time_join(facts: DataFrame, versions: DataFrame, fact_key: str,
 
     The key equality stays outside the OR of the residual, so Spark plans an
     equi join (sort-merge or hash) with a filter rather than a nested loop.
-    Fact rows with a NULL key go around the join.
+    Fact rows with a NULL key go around the join. Keys listed in `hot` are
+    salted (spread over several tasks by a hash of `spread_by`), so a key
+    holding a large share of the facts does not land in one task.
     """
-    v = versions.alias("_v")
-    f = facts.alias("_f")
+    if hot and spread_by:
+        facts_s, versions_s = salt_hot_keys(facts, versions, fact_key, version_key, hot,
+                                            spread_by)
+    else:
+        facts_s, versions_s = facts.withColumn("_salt", F.lit(0)), versions.withColumn(
+            "_salt", F.lit(0))
+    v = versions_s.alias("_v")
+    f = facts_s.alias("_f")
     in_interval = (at >= F.col(f"_v.{valid_from}")) & (
         F.col(f"_v.{valid_to}").isNull() | (at <= F.col(f"_v.{valid_to}")))
     if bypass is not None:
         in_interval = F.col(f"_v.{bypass}") | in_interval
     keyed = f.where(F.col(f"_f.{fact_key}").isNotNull())
     unkeyed = f.where(F.col(f"_f.{fact_key}").isNull())
-    joined = keyed.join(v, (F.col(f"_f.{fact_key}") == F.col(f"_v.{version_key}")) & in_interval,
-                        "left")
+    joined = keyed.join(v, (F.col(f"_f.{fact_key}") == F.col(f"_v.{version_key}"))
+                        & (F.col("_f._salt") == F.col("_v._salt")) & in_interval, "left")
     fact_cols = [F.col(f"_f.{c}").alias(c) for c in facts.columns]
     version_cols = [F.col(f"_v.{c}").alias(f"v_{c}") for c in versions.columns]
     nulls = [F.lit(None).cast(fld.dataType).alias(f"v_{fld.name}") for fld in versions.schema.fields]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dimforge.functions.columns import (date_key, sunday_week, surrogate_key,
                                         utc_date)
-from dimforge.operators.joins import (bounded_broadcast, null_aware_anti_join,
+from dimforge.operators.joins import (bounded_broadcast, hot_keys, null_aware_anti_join,
                                       point_in_time_join)
 from dimforge.operators.scd2 import scd2_intervals
 
@@ -140,20 +140,25 @@ def lookup_date_key(facts: DataFrame, calendar: DataFrame, day_col: str,
 
 
 def fct_orders(stg_orders: DataFrame, dim_cust: DataFrame, calendar: DataFrame,
-               calendar_size: int = calendar_days(CALENDAR_START, CALENDAR_END)) -> DataFrame:
+               calendar_size: int = calendar_days(CALENDAR_START, CALENDAR_END),
+               salt_hot_emails: bool = True) -> DataFrame:
     """Order fact: every staged order keyed to the customer version valid on
     its UTC order date (guests match on email alone) and to the calendar.
 
     Orders with no valid version keep a NULL key (orphans). An email shared
-    by two CRM customers yields one row per matching version.
+    by two CRM customers yields one row per matching version. Buyer emails
+    with a large share of the orders (a shared placeholder address, a
+    corporate account) are found with a frequent-items sketch and salted in
+    the join.
     """
     orders = stg_orders.withColumn("_day", utc_date("order_timestamp"))
+    hot = hot_keys(orders, "customer_email") if salt_hot_emails else []
     versions = dim_cust.select("customer_key", "email", "tier_valid_from",
                                "tier_valid_to", "is_guest")
     joined = point_in_time_join(orders, versions, fact_key="customer_email",
                                 version_key="email", at=F.col("_f._day"),
                                 valid_from="tier_valid_from", valid_to="tier_valid_to",
-                                bypass="is_guest")
+                                bypass="is_guest", spread_by="order_id", hot=hot)
     keyed = joined.withColumnRenamed("v_customer_key", "customer_key")
     dated = lookup_date_key(keyed, calendar, "_day", calendar_size)
     return dated.select(*FACT_COLUMNS)

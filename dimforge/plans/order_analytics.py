@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimforge.functions.columns import month_start, not_refunded, utc_date
+from dimforge.operators.joins import salted_join
 
 
 def _buyer_orders(stg_orders: DataFrame) -> DataFrame:
@@ -68,7 +69,8 @@ def new_vs_returning_revenue_daily(stg_orders: DataFrame) -> DataFrame:
     orders = _buyer_orders(stg_orders).withColumn("order_date", utc_date("order_timestamp"))
     first = (orders.where(F.col("buyer").isNotNull()).groupBy("buyer")
              .agg(F.min("order_timestamp").alias("_first")))
-    known = orders.where(F.col("buyer").isNotNull()).join(first, "buyer")
+    known = salted_join(orders.where(F.col("buyer").isNotNull()), first, "buyer", "inner",
+                        spread_by="order_id")
     known = known.withColumn("buyer_type", F.when(
         F.col("order_timestamp") == F.col("_first"), F.lit("new")).otherwise(F.lit("returning")))
     unknown = orders.where(F.col("buyer").isNull()).withColumn("buyer_type", F.lit("unknown"))

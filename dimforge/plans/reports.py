@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimforge.functions.columns import active_on, month_start, not_refunded, utc_date
-from dimforge.operators.joins import bounded_broadcast, left_join_skip_null_keys
+from dimforge.operators.joins import (bounded_broadcast, left_join_skip_null_keys,
+                                      salted_join)
 from dimforge.operators.ranking import rows_below_many
 
 TIER_AS_OF = dt.date(2025, 6, 30)
@@ -144,7 +145,10 @@ def dq_orphan_orders(fct: DataFrame, dim_cust: DataFrame) -> DataFrame:
     members = (dim_cust.where(F.col("email").isNotNull())
                .select(F.col("email").alias("customer_email")).distinct()
                .withColumn("_member", F.lit(True)))
-    flagged = left_join_skip_null_keys(orphans, members, "customer_email")
+    flagged = (salted_join(orphans.where(F.col("customer_email").isNotNull()), members,
+                           "customer_email", "left", spread_by="order_id")
+               .unionByName(orphans.where(F.col("customer_email").isNull())
+                            .withColumn("_member", F.lit(None).cast("boolean"))))
     reason = (F.when(F.col("customer_email").isNull(), F.lit("no_email"))
               .when(F.col("_member").isNull(), F.lit("no_member"))
               .otherwise(F.lit("not_covered")))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dimforge.functions.columns import email_or_null, month_start, utc_date
 from dimforge.operators.dedupe import first_per_key
+from dimforge.operators.joins import salted_join
 from dimforge.operators.sessions import sessionize
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -72,7 +73,8 @@ def stitched_web_events(raw_web_events: DataFrame) -> DataFrame:
 
     The visitor's email is that of its earliest event carrying one (by
     event time, then event id); it applies to events before and after the
-    login alike.
+    login alike. Cookies with a large share of the clicks (a monitoring
+    probe) are salted in the join back to the events.
     """
     events = dedupe_web_events(raw_web_events).select(
         "event_id", "anonymous_id", "event_timestamp",
@@ -80,7 +82,7 @@ def stitched_web_events(raw_web_events: DataFrame) -> DataFrame:
     visitor = (events.where(F.col("known_email").isNotNull()).groupBy("anonymous_id")
                .agg(F.min(F.struct("event_timestamp", "event_id", "known_email"))
                     .getField("known_email").alias("_visitor_email")))
-    j = events.join(visitor, "anonymous_id", "left")
+    j = salted_join(events, visitor, "anonymous_id", "left", spread_by="event_id")
     resolved = F.coalesce(F.col("known_email"), F.col("_visitor_email"))
     return j.select("event_id", "anonymous_id", "event_timestamp", "known_email",
                     resolved.alias("resolved_email"),

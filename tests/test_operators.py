@@ -174,3 +174,17 @@ def test_result_does_not_depend_on_partitioning(spark):
     one = sessionize(df.coalesce(1), "visitor", "ts", "event_id", [F.min("event_id")])
     many = sessionize(df.repartition(7), "visitor", "ts", "event_id", [F.min("event_id")])
     assert sorted(one.collect()) == sorted(many.collect())
+
+
+def test_salted_join_equals_plain_join(spark):
+    from dimforge.operators.joins import hot_keys, salted_join
+    rows = [("hot" if i % 3 == 0 else f"k{i % 50}", i) for i in range(3000)] + [(None, -1)]
+    left = spark.createDataFrame(rows, "k string, id long")
+    right = spark.createDataFrame([("hot", "H1"), ("hot", "H2"), ("k1", "A"), ("zz", "Z")],
+                                  "k string, attr string")
+    assert "hot" in hot_keys(left, "k", 0.1)
+    for how in ("left", "inner"):
+        got = sorted(salted_join(left, right, "k", how, spread_by="id", support=0.1)
+                     .select("k", "id", "attr").collect(), key=str)
+        expect = sorted(left.join(right, "k", how).select("k", "id", "attr").collect(), key=str)
+        assert got == expect
