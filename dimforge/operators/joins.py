@@ -83,15 +83,19 @@ def salt_hot_keys(left: DataFrame, right: DataFrame, left_key: str, right_key: s
 
 
 def salted_join(left: DataFrame, right: DataFrame, key: str, how: str, spread_by: str,
-                support: float = 0.001, buckets: int = 16) -> DataFrame:
+                support: float = 0.001, buckets: int = 16, hot: list | None = None,
+                detect_on: DataFrame | None = None) -> DataFrame:
     """Equi join on `key` (same name on both sides) that salts the keys
     holding more than `support` of the left rows, as found by `hot_keys`.
 
     Use it where the left side is large and a few keys may hold a big share
     of it while the right side has few rows per key. Returns the same rows
-    as `left.join(right, key, how)`.
+    as `left.join(right, key, how)`. Hot keys can be given (`hot`) or found
+    on a cheaper DataFrame with the same key distribution (`detect_on`, for
+    instance the raw table under a deduplicating aggregation).
     """
-    hot = hot_keys(left, key, support)
+    if hot is None:
+        hot = hot_keys(detect_on if detect_on is not None else left, key, support)
     if not hot:
         return left.join(right, key, how)
     salted_left, salted_right = salt_hot_keys(left, right, key, key, hot, spread_by, buckets)

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimforge.functions.columns import month_start, not_refunded, utc_date
-from dimforge.operators.joins import salted_join
 
 
 def _buyer_orders(stg_orders: DataFrame) -> DataFrame:
@@ -65,17 +64,22 @@ def cohort_retention(stg_orders: DataFrame) -> DataFrame:
 
 def new_vs_returning_revenue_daily(stg_orders: DataFrame) -> DataFrame:
     """Daily net revenue split into first orders, repeat orders and orders
-    without a buyer email. Ties on the first timestamp are all 'new'."""
+    without a buyer email. Ties on the first timestamp are all 'new'.
+
+    An order is new when (buyer, order time) equals (buyer, first order
+    time): the join back is keyed by both, so a buyer with a huge share of
+    the orders spreads over many tasks by order time instead of forming one
+    hot join key.
+    """
     orders = _buyer_orders(stg_orders).withColumn("order_date", utc_date("order_timestamp"))
-    first = (orders.where(F.col("buyer").isNotNull()).groupBy("buyer")
-             .agg(F.min("order_timestamp").alias("_first")))
-    known = salted_join(orders.where(F.col("buyer").isNotNull()), first, "buyer", "inner",
-                        spread_by="order_id")
-    known = known.withColumn("buyer_type", F.when(
-        F.col("order_timestamp") == F.col("_first"), F.lit("new")).otherwise(F.lit("returning")))
+    known = orders.where(F.col("buyer").isNotNull())
+    first = (known.groupBy("buyer").agg(F.min("order_timestamp").alias("order_timestamp"))
+             .withColumn("_first", F.lit(True)))
+    typed = known.join(first, ["buyer", "order_timestamp"], "left").withColumn(
+        "buyer_type", F.when(F.col("_first"), F.lit("new")).otherwise(F.lit("returning")))
     unknown = orders.where(F.col("buyer").isNull()).withColumn("buyer_type", F.lit("unknown"))
     cols = ["order_date", "buyer_type", "net_amount"]
-    return (known.select(*cols).unionByName(unknown.select(*cols))
+    return (typed.select(*cols).unionByName(unknown.select(*cols))
             .groupBy("order_date", "buyer_type")
             .agg(F.sum("net_amount").alias("net_revenue"),
                  F.count(F.lit(1)).alias("order_count")))

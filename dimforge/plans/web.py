@@ -82,7 +82,8 @@ def stitched_web_events(raw_web_events: DataFrame) -> DataFrame:
     visitor = (events.where(F.col("known_email").isNotNull()).groupBy("anonymous_id")
                .agg(F.min(F.struct("event_timestamp", "event_id", "known_email"))
                     .getField("known_email").alias("_visitor_email")))
-    j = salted_join(events, visitor, "anonymous_id", "left", spread_by="event_id")
+    j = salted_join(events, visitor, "anonymous_id", "left", spread_by="event_id",
+                    detect_on=raw_web_events)
     resolved = F.coalesce(F.col("known_email"), F.col("_visitor_email"))
     return j.select("event_id", "anonymous_id", "event_timestamp", "known_email",
                     resolved.alias("resolved_email"),
