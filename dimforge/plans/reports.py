@@ -18,13 +18,23 @@ SNAPSHOT_MONTHS = 28  # month ends 2024-01-31 .. 2026-04-30
 UNKNOWN_MEMBER_KEY = "unknown"
 
 
-def revenue_trend_monthly(daily: DataFrame) -> DataFrame:
-    """Net revenue and orders per month and customer region."""
-    return (daily.groupBy(month_start("date_day").alias("month_start"), "region")
+def revenue_trend(daily: DataFrame, grain: str = "month", by: tuple[str, ...] = ()) -> DataFrame:
+    """Net revenue and orders per period (`day`, `week`, `month`, `quarter` or
+    `year`, starting on the period's first day) and optional attributes of
+    the daily rollup (`region`, `acquisition_channel`). A NULL day stays a
+    NULL period."""
+    period = F.col("date_day") if grain == "day" else F.trunc("date_day", grain)
+    name = "date_day" if grain == "day" else f"{grain}_start"
+    return (daily.groupBy(period.alias(name), *by)
             .agg(F.sum("net_revenue").alias("net_revenue"),
                  F.sum("order_count").cast("long").alias("order_count")))
 
 
+def revenue_trend_monthly(daily: DataFrame) -> DataFrame:
+    """Net revenue and orders per month and customer region."""
+    return revenue_trend(daily, "month", ("region",))
+
+
 def tier_distribution(lifetime: DataFrame) -> DataFrame:
     """Customers, buyers, orders and lifetime revenue per current tier."""
     return (lifetime.groupBy("current_tier")

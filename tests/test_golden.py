@@ -215,3 +215,15 @@ def test_unknown_fact_keys_are_reported(spark, w):
     bad = {(r.order_id, r.missing) for r in reports.dq_fact_foreign_keys(
         planted, w.dim_customer, w.dim_date, w.calendar_size).collect()}
     assert bad == {("O5", "customer_key"), ("O6", "date_key")}
+
+
+def test_revenue_trend_grains(w):
+    from dimforge.plans import reports
+    by_day = {(r.date_day, r.acquisition_channel): r.net_revenue for r in
+              reports.revenue_trend(w.agg_revenue_daily, "day", ("acquisition_channel",))
+              .collect()}
+    assert by_day[(dt.date(2024, 3, 15), "email")] == pytest.approx(160.0)
+    by_year = {r.year_start: (r.net_revenue, r.order_count) for r in
+               reports.revenue_trend(w.agg_revenue_daily, "year").collect()}
+    assert by_year[dt.date(2024, 1, 1)] == (pytest.approx(355.0), 5)
+    assert by_year[None] == (pytest.approx(10.0), 1)
