@@ -23,7 +23,8 @@ def publish_table(df: DataFrame, name: str, root: str, run: str | None = None,
                   partition_by: list[str] | None = None) -> DataFrame:
     """Write `df` as a new build of table `name` and re-point the name to it.
 
-    Returns the published table read back, which cuts the lineage of later
+    Returns the written folder read back (not the catalog name, which a
+    concurrent build may re-point), which also cuts the lineage of later
     steps at this table.
     """
     spark = df.sparkSession
@@ -33,7 +34,7 @@ def publish_table(df: DataFrame, name: str, root: str, run: str | None = None,
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     point_table(spark, name, path)
-    return spark.table(name)
+    return spark.read.parquet(path)
 
 
 def point_table(spark: SparkSession, name: str, path: str) -> None:
