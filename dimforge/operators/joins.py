@@ -1,10 +1,11 @@
-"""Join operators: as-of (interval) join, null-aware anti join and a left
-join that keeps NULL keys out of the shuffle.
+"""Join operators: as-of (interval) join, null-aware anti join, a left
+join that keeps NULL keys out of the shuffle, and salting of hot keys.
 
 None of these broadcasts a side whose size grows with the data; Spark's
 adaptive execution may still turn a join into a broadcast at run time when
 the measured shuffle size is under `spark.sql.adaptive.autoBroadcastJoinThreshold`,
-and splits skewed partitions of the preserved (left) side.
+and splits skewed partitions of the preserved (left) side. Keys known to
+be hot are salted explicitly (`salt_hot_keys`, `salted_join`).
 """
 
 from __future__ import annotations
