@@ -78,17 +78,3 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     the query; Parquet maps columns by name.
     """
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-class RawTables:
-    """Lazy access to the raw sources of one data folder."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
-        self.data_dir = data_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        key = f"raw_{name}"
-        if key not in SCHEMAS:
-            raise AttributeError(name)
-        return read_raw(self.spark, self.data_dir, key)
