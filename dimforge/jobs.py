@@ -222,8 +222,13 @@ def fct_orders_backdated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fct_orders_unknown_member(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tiers.fct_orders_unknown_member(_w(spark, data_dir).fct_orders,
-                                           reports.UNKNOWN_MEMBER_KEY)
+    """Publish the dimension with its unknown member, then return the fact
+    whose orphan rows point at that member."""
+    w = _w(spark, data_dir)
+    root = job_root(spark, "unknown_member")
+    publish_table(tiers.with_unknown_member(w.dim_customer, reports.UNKNOWN_MEMBER_KEY),
+                  "dim_customer_with_unknown", root)
+    return tiers.fct_orders_unknown_member(w.fct_orders, reports.UNKNOWN_MEMBER_KEY)
 
 
 # Order change feed --------------------------------------------------------------

@@ -227,3 +227,13 @@ def test_revenue_trend_grains(w):
                reports.revenue_trend(w.agg_revenue_daily, "year").collect()}
     assert by_year[dt.date(2024, 1, 1)] == (pytest.approx(355.0), 5)
     assert by_year[None] == (pytest.approx(10.0), 1)
+
+
+def test_unknown_member_is_one_dimension_row(spark, w):
+    from dimforge.plans import reports, tiers
+    dim = tiers.with_unknown_member(w.dim_customer, reports.UNKNOWN_MEMBER_KEY)
+    assert dim.where(F.col("customer_key") == reports.UNKNOWN_MEMBER_KEY).count() == 1
+    fact = tiers.fct_orders_unknown_member(w.fct_orders, reports.UNKNOWN_MEMBER_KEY)
+    assert fact.where("customer_key is null").count() == 0
+    keys = {r.customer_key for r in dim.select("customer_key").collect()}
+    assert {r.customer_key for r in fact.select("customer_key").distinct().collect()} <= keys
