@@ -49,7 +49,7 @@ def left_join_skip_null_keys(left: DataFrame, right: DataFrame, left_key: str,
     return joined.select(*left.columns, *right_cols).unionByName(padded)
 
 
-def hot_keys(df: DataFrame, key: str, support: float = 0.001) -> list:
+def hot_keys(df: DataFrame, key: str, support: float = 0.01) -> list:
     """Keys that may hold more than `support` of the rows of `df`.
 
     One pass of Spark's frequent-items sketch (map-side, no shuffle of
@@ -84,7 +84,7 @@ def salt_hot_keys(left: DataFrame, right: DataFrame, left_key: str, right_key: s
 
 
 def salted_join(left: DataFrame, right: DataFrame, key: str, how: str, spread_by: str,
-                support: float = 0.001, buckets: int = 16, hot: list | None = None,
+                support: float = 0.01, buckets: int = 16, hot: list | None = None,
                 detect_on: DataFrame | None = None) -> DataFrame:
     """Equi join on `key` (same name on both sides) that salts the keys
     holding more than `support` of the left rows, as found by `hot_keys`.

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimforge.operators.joins import salted_join
 from dimforge.session import materialize
 
 
@@ -84,9 +85,13 @@ def rows_below_many(df: DataFrame, key: str, values: list[str], buckets: int = 2
         Window.partitionBy("m", "_b").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0)))
     ranks = within.join(F.broadcast(offsets), ["m", "_b"]).select(
-        "m", "v", (F.col("_off") + F.col("_in")).cast("long").alias("_below"),
+        F.concat_ws(":", F.col("m").cast("string"), F.col("v").cast("string")).alias("_mv"),
+        (F.col("_off") + F.col("_in")).cast("long").alias("_below"),
         F.col("_n").cast("long").alias("_n"))
-    ranked = long.join(ranks, ["m", "v"])
+    # A value shared by a large share of the rows is a hot key of the join back.
+    keyed = long.withColumn(
+        "_mv", F.concat_ws(":", F.col("m").cast("string"), F.col("v").cast("string")))
+    ranked = salted_join(keyed, ranks, "_mv", "inner", spread_by=key)
     aggs = []
     for i, v in enumerate(values):
         aggs.append(F.max(F.when(F.col("m") == i, F.col("_below"))).alias(f"{v}_below"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dimforge.functions.columns import email_or_null
 from dimforge.operators.graph import propagate_min_label
+from dimforge.operators.joins import salted_join
 
 
 def identity_graph_components(raw_web_events: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -27,7 +28,8 @@ def identity_graph_components(raw_web_events: DataFrame, max_rounds: int = 100)
               .groupBy("node").agg(F.min("label").alias("label")))
     comp = propagate_min_label(edges, labels, max_rounds=max_rounds)
     sized = comp.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    out = comp.join(sized, "label")
+    # A giant component makes its label a hot key of the join back.
+    out = salted_join(comp, sized, "label", "inner", spread_by="node")
     return out.select(
         F.substring(F.col("node"), 3, 1 << 30).alias("node"),
         F.when(F.col("node").startswith("v:"), F.lit("visitor")).otherwise(F.lit("email"))
