@@ -143,9 +143,9 @@ def point_in_time_join(facts: DataFrame, versions: DataFrame, fact_key: str,
         unkeyed.select(*fact_cols, *nulls))
 
 
-def null_aware_anti_join(candidates: DataFrame, reference: DataFrame, key: str,
-                         reference_key: str | None = None) -> DataFrame:
-    """`candidates.key NOT IN (SELECT reference_key FROM reference)`.
+def null_aware_anti_join(candidates: DataFrame, excluded: DataFrame, key: str,
+                         excluded_key: str | None = None) -> DataFrame:
+    """`candidates.key NOT IN (SELECT excluded_key FROM excluded)`.
 
     SQL's NOT IN yields nothing when the subquery holds a NULL, and nothing
     for a NULL candidate. Spark plans a null-aware NOT IN by broadcasting the
@@ -153,12 +153,12 @@ def null_aware_anti_join(candidates: DataFrame, reference: DataFrame, key: str,
     the NULL guard is a single scalar probe (`limit(1)`), so no side of
     unbounded size is broadcast.
     """
-    reference_key = reference_key or key
-    has_null = len(reference.where(F.col(reference_key).isNull()).select(
+    excluded_key = excluded_key or key
+    has_null = len(excluded.where(F.col(excluded_key).isNull()).select(
         F.lit(1)).limit(1).take(1)) > 0
     if has_null:
         return candidates.where(F.lit(False))
-    ref = reference.select(F.col(reference_key).alias("_ref_key")).where(
+    ref = excluded.select(F.col(excluded_key).alias("_ref_key")).where(
         F.col("_ref_key").isNotNull())
     return (candidates.where(F.col(key).isNotNull())
             .join(ref, F.col(key) == F.col("_ref_key"), "left_anti"))

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the whole-warehouse build status.
+"""Expected-result SQL (DuckDB dialect) for the whole-warehouse build status.
 
 The graph is fixed, so the status of every node follows from the six check
 results: a failing tier-log check skips everything built from the tier log

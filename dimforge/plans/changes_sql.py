@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the order change feed queries."""
+"""Expected-result SQL (DuckDB dialect) for the order change feed queries."""
 
 from __future__ import annotations
 

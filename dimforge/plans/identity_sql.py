@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for identity resolution: components by
+"""Expected-result SQL (DuckDB dialect) for identity resolution: components by
 recursive reachability, a formulation independent of label propagation."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the buyer and order analytics."""
+"""Expected-result SQL (DuckDB dialect) for the buyer and order analytics."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the validation queries."""
+"""Expected-result SQL (DuckDB dialect) for the validation queries."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reports and extra checks.
+"""Expected-result SQL (DuckDB dialect) for the reports and extra checks.
 
 Built on the warehouse CTEs; each constant is one query's full result.
 """

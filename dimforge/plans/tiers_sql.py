@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for tier analytics and dimension variants."""
+"""Expected-result SQL (DuckDB dialect) for tier analytics and dimension variants."""
 
 from __future__ import annotations
 

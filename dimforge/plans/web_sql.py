@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the click-stream queries.
+"""Expected-result SQL (DuckDB dialect) for the click-stream queries.
 
 Sessions are cut with a plain `lag` window per visitor here, the simple
 formulation the distributed sessionizer must agree with.
