@@ -342,6 +342,12 @@ def order_attribution_last_session(spark: SparkSession, data_dir: str) -> DataFr
     return web.order_attribution_last_session(w.stg_orders, web.web_sessions(w.raw("raw_web_events")))
 
 
+def sessions_by_acquisition_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _w(spark, data_dir)
+    return web.sessions_by_acquisition_channel(web.web_sessions(w.raw("raw_web_events")),
+                                               w.stg_customers)
+
+
 def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
     w = _w(spark, data_dir)
     return identity.customer_360(w.agg_customer_lifetime, w.dim_customer,

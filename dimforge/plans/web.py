@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dimforge.functions.columns import email_or_null, month_start, utc_date
 from dimforge.operators.dedupe import first_per_key
-from dimforge.operators.joins import salted_join
+from dimforge.operators.joins import left_join_skip_null_keys, salted_join
 from dimforge.operators.sessions import sessionize
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -212,3 +212,25 @@ def order_attribution_last_session(stg_orders: DataFrame, sessions: DataFrame,
         best.getField("s").alias("session_start"),
         F.floor((F.unix_micros("order_timestamp") - F.unix_micros(best.getField("s")))
                 / F.lit(60_000_000)).cast("long").alias("minutes_before_order"))
+
+
+def sessions_by_acquisition_channel(sessions: DataFrame, stg_customers: DataFrame) -> DataFrame:
+    """Daily sessions and converted sessions by the acquisition channel of
+    the CRM customer behind the session's email (the smallest crm_id when
+    several CRM records share the email); sessions without an email or
+    without a CRM match form the NULL channel.
+
+    CRM customers are reduced to one row per email before the join, and
+    sessions without an email bypass it.
+    """
+    channel = (stg_customers.where(F.col("email").isNotNull()).groupBy("email")
+               .agg(F.min(F.struct("crm_id", "acquisition_channel"))
+                    .getField("acquisition_channel").alias("acquisition_channel")))
+    s = sessions.select(utc_date("session_start").alias("session_date"),
+                        F.col("customer_email").alias("email"), "converted")
+    joined = left_join_skip_null_keys(s, channel, "email")
+    return (joined.groupBy("session_date", "acquisition_channel")
+            .agg(F.count(F.lit(1)).alias("sessions"),
+                 F.count(F.when(F.col("converted"), 1)).alias("converted_sessions"))
+            .select("session_date", "acquisition_channel", "sessions", "converted_sessions",
+                    (F.col("converted_sessions") / F.col("sessions")).alias("conversion_rate")))

@@ -128,3 +128,12 @@ from agg_customer_lifetime l
 left join (select customer_key, min(email) as email from dim_customer where is_current group by 1) e
   using (customer_key)
 left join w on w.email = e.email"""
+
+SESSIONS_BY_ACQUISITION_CHANNEL_SQL = "with " + SESSION_CTES + "," + WITH_STAGING[5:] + f""",
+crm as (select email, arg_min(acquisition_channel, crm_id) as acquisition_channel
+        from stg_customers where email is not null group by 1)
+select {utc_day('s.session_start')} as session_date, c.acquisition_channel,
+       count(*) as sessions, count(*) filter (where s.converted) as converted_sessions,
+       (count(*) filter (where s.converted))::double / count(*) as conversion_rate
+from web_sessions s left join crm c on c.email = s.customer_email
+group by 1, 2"""

@@ -27,6 +27,7 @@ BATCH_JOBS = [
     "session_funnel_daily", "stitched_web_events", "late_arrival_report",
     "web_event_counts_hourly", "approx_distinct_visitors_daily", "top_pages_monthly",
     "visitor_to_customer_match", "order_attribution_last_session", "customer_360",
+    "sessions_by_acquisition_channel",
 ]
 
 # Single-partition exchanges allowed, with the bound they rely on.
