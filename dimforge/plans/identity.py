@@ -6,35 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimforge.functions.columns import email_or_null
-from dimforge.operators.graph import propagate_min_label
+from dimforge.operators.graph import connected_components
 from dimforge.operators.joins import salted_join
 
 
-def identity_graph_components(raw_web_events: DataFrame, max_rounds: int = 100) -> DataFrame:
+def identity_graph_components(raw_web_events: DataFrame) -> DataFrame:
     """Connected groups of visitors and emails linked by logged-in clicks.
 
     Nodes are cookies ('visitor') and normalized emails ('email'); each
     event with an email links its cookie to the email. A component is named
-    by its smallest email, which label propagation carries across the
-    bipartite graph.
+    by its smallest email. Emails carry the node prefix that sorts first, so
+    the smallest node of a component is that email.
     """
-    links = (raw_web_events.select("anonymous_id", email_or_null("customer_email").alias("email"))
-             .where(F.col("email").isNotNull()).distinct())
-    v = F.concat(F.lit("v:"), F.col("anonymous_id"))
-    e = F.concat(F.lit("e:"), F.col("email"))
-    edges = links.select(v.alias("src"), e.alias("dst"))
-    labels = (links.select(v.alias("node"), F.lit(None).cast("string").alias("label"))
-              .unionByName(links.select(e.alias("node"), F.col("email").alias("label")))
-              .groupBy("node").agg(F.min("label").alias("label")))
-    comp = propagate_min_label(edges, labels, max_rounds=max_rounds)
-    sized = comp.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    # A giant component makes its label a hot key of the join back.
-    out = salted_join(comp, sized, "label", "inner", spread_by="node")
+    edges = (raw_web_events.select(
+        F.concat(F.lit("v:"), F.col("anonymous_id")).alias("src"),
+        F.concat(F.lit("e:"), email_or_null("customer_email")).alias("dst")).dropna().distinct())
+    comp = connected_components(edges)
+    sized = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    # A giant component makes its name a hot key of the join back.
+    out = salted_join(comp, sized, "component", "inner", spread_by="node")
     return out.select(
         F.substring(F.col("node"), 3, 1 << 30).alias("node"),
         F.when(F.col("node").startswith("v:"), F.lit("visitor")).otherwise(F.lit("email"))
         .alias("node_type"),
-        F.col("label").alias("component_id"),
+        F.substring(F.col("component"), 3, 1 << 30).alias("component_id"),
         F.col("component_size").cast("long"))
 
 

@@ -7,6 +7,8 @@ timestamp-to-date casts when the plan is analysed).
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 from datetime import datetime, timezone
 
@@ -46,19 +48,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job output.
 
     Read from the session (``spark.checkpoint.dir`` or the SparkContext's
-    checkpoint directory). Jobs that store tables or stream progress write
-    under it, so they never fall back to a machine-local folder.
+    checkpoint directory). A session that runs on this machine alone gets a
+    new temporary folder when none is set; on a cluster that raises, as
+    executors would not see each other's files.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that store tables or "
-            "stream progress need a shared folder (set it on the session)")
+        if not re.match(r"local($|\[)", spark.sparkContext.master):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs that store tables or "
+                "stream progress need a shared folder (set it on the session)")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = spark.sparkContext.getCheckpointDir()
     return str(root).rstrip("/")
 
 
@@ -69,14 +70,12 @@ def run_id() -> str:
 
 
 def materialize(df):
-    """Cut a DataFrame's lineage when it feeds several jobs.
+    """Store a DataFrame that feeds several jobs and return the stored copy.
 
-    Uses a reliable checkpoint into the session's shared checkpoint folder
-    (it survives lost executors); without one configured, the DataFrame is
-    returned unchanged and simply recomputed by each job.
+    It is written as Parquet under the session's shared checkpoint folder, so
+    its lineage ends there and a lost executor costs no recomputation.
+    Raises on a cluster without such a folder.
     """
-    try:
-        checkpoint_root(df.sparkSession)
-    except RuntimeError:
-        return df
-    return df.checkpoint(eager=True)
+    path = f"{checkpoint_root(df.sparkSession)}/stored/{run_id()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -5,11 +5,15 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from types import SimpleNamespace
 
+import pytest
 from pyspark.sql import functions as F
 
+from dimforge import session
+from dimforge.operators import graph
 from dimforge.operators.dedupe import first_per_key
-from dimforge.operators.graph import propagate_min_label
+from dimforge.operators.graph import connected_components
 from dimforge.operators.joins import left_join_skip_null_keys, null_aware_anti_join
 from dimforge.operators.ranking import rows_below
 from dimforge.operators.scd2 import scd2_intervals
@@ -107,18 +111,30 @@ def _components(edges):
     return groups
 
 
-def test_label_propagation_matches_union_find(spark):
+def test_connected_components_match_union_find(spark):
     rng = random.Random(11)
     edges = [(f"v{rng.randint(0, 40)}", f"e{rng.randint(0, 30):02d}") for _ in range(60)]
-    edges += [(f"v{i}", f"e{i + 1:02d}") for i in range(50, 58)]  # a long chain
-    df = spark.createDataFrame(edges, "src string, dst string")
-    nodes = {n for e in edges for n in e}
-    labels = spark.createDataFrame(
-        [(n, n if n.startswith("e") else None) for n in nodes], "node string, label string")
-    got = {r.node: r.label for r in propagate_min_label(df, labels).collect()}
+    edges += [(f"c{i:03d}", f"c{i + 1:03d}") for i in range(320)]  # a long chain
+    edges += [("hub", f"leaf{i}") for i in range(3000)] + [("self", "self")]
+    df = spark.createDataFrame(edges + [("v1", None), (None, None)], "src string, dst string")
+    got = {r.node: r.component for r in connected_components(df).collect()}
     for group in _components(edges).values():
-        expect = min(n for n in group if n.startswith("e"))
-        assert {got[n] for n in group} == {expect}
+        assert {got.pop(n) for n in group} == {min(group)}
+    assert not got
+
+
+def test_connected_components_split_hubs(spark, monkeypatch):
+    monkeypatch.setattr(graph, "HUB_SHARE", 10)
+    edges = [("hub", f"leaf{i}") for i in range(400)] + [("x", "y"), ("leaf7", "x")]
+    df = spark.createDataFrame(edges, "src string, dst string")
+    assert {r.component for r in connected_components(df).collect()} == {"hub"}
+
+
+def test_storing_on_a_cluster_needs_a_shared_folder():
+    context = SimpleNamespace(master="spark://host:7077", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={}, sparkContext=context)
+    with pytest.raises(RuntimeError):
+        session.materialize(SimpleNamespace(sparkSession=cluster))
 
 
 def test_scd2_intervals_ties_and_repeats(spark):
