@@ -93,3 +93,9 @@ def not_refunded(status="status") -> Column:
     """Orders kept by the revenue rollups: status not exactly 'refunded'
     (a NULL status is dropped, as SQL inequality is unknown for NULL)."""
     return _col(status) != F.lit("refunded")
+
+
+def money(column: str | Column) -> Column:
+    """An amount as an exact decimal. Amounts have two decimals at most, so
+    sums of any length stay exact; cast to double only for output."""
+    return (F.col(column) if isinstance(column, str) else column).cast("decimal(28,2)")

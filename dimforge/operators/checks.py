@@ -5,10 +5,13 @@ result means the check passes. Only counts ever need to reach the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimforge.functions.columns import money
+
 
 def unique_violations(df: DataFrame, column: str, count_name: str = "n_records") -> DataFrame:
     """Non-NULL values of `column` held by more than one row."""
@@ -38,10 +41,11 @@ def unique_combination_violations(df: DataFrame, columns: Sequence[str],
 
 
 def total(df: DataFrame, value: str | Column, where: Column | None = None) -> DataFrame:
-    """One-row DataFrame with the ungrouped sum (NULL on empty input)."""
+    """One-row DataFrame with the exact ungrouped sum of an amount (NULL on
+    empty input)."""
     src = df if where is None else df.where(where)
     v = F.col(value) if isinstance(value, str) else value
-    return src.agg(F.sum(v).alias("total"))
+    return src.agg(F.sum(money(v)).alias("total"))
 
 
 def totals_match(left: DataFrame, left_value: str, right: DataFrame, right_value: str,
@@ -50,20 +54,21 @@ def totals_match(left: DataFrame, left_value: str, right: DataFrame, right_value
     """Reconcile two totals: one row (left total, right total, difference) when
     both are non-NULL and differ by more than `tolerance`, else no rows.
 
-    With `strict`, a NULL total counts as 0 instead of passing. The two
+    Totals are summed and compared as decimals, so the size of the totals does
+    not blur the difference. With `strict`, a NULL total counts as 0 instead of passing. The two
     one-row totals are combined by a union and a global aggregate, not a
     cross join.
     """
     a = total(left, left_value).select(F.col("total").alias("_a"),
-                                       F.lit(None).cast("double").alias("_f"))
+                                       F.lit(None).cast("decimal(38,2)").alias("_f"))
     f = total(right, right_value, right_filter).select(
-        F.lit(None).cast("double").alias("_a"), F.col("total").alias("_f"))
+        F.lit(None).cast("decimal(38,2)").alias("_a"), F.col("total").alias("_f"))
     both = a.unionByName(f).agg(F.max("_a").alias(left_name), F.max("_f").alias(right_name))
     if strict:
-        both = both.select(F.coalesce(F.col(left_name), F.lit(0.0)).alias(left_name),
-                           F.coalesce(F.col(right_name), F.lit(0.0)).alias(right_name))
+        both = both.select(F.coalesce(F.col(left_name), F.lit(0)).alias(left_name),
+                           F.coalesce(F.col(right_name), F.lit(0)).alias(right_name))
     diff = F.abs(F.col(left_name) - F.col(right_name))
-    return (both.select(F.col(left_name).cast("double").alias(left_name),
-                        F.col(right_name).cast("double").alias(right_name),
-                        diff.cast("double").alias("difference"))
-            .where(F.col("difference") > F.lit(tolerance)))
+    return (both.where(diff > F.lit(Decimal(str(tolerance))))
+            .select(F.col(left_name).cast("double").alias(left_name),
+                    F.col(right_name).cast("double").alias(right_name),
+                    diff.cast("double").alias("difference")))

@@ -16,7 +16,7 @@ and survives lost executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimforge.session import materialize
@@ -40,11 +40,10 @@ def _with_smallest(pairs: DataFrame, n_pairs: int) -> DataFrame:
 
 def _stored(edges: DataFrame) -> tuple[DataFrame, tuple]:
     """Stored `edges(u, v)`, with their number and an order-free digest."""
-    seen = Observation()
+    edges = materialize(edges)
     h = F.xxhash64("u", "v")
-    edges = materialize(edges.observe(seen, F.count(F.lit(1)).alias("n"), F.bit_xor(h).alias("x"),
-                                      F.sum(F.shiftrightunsigned(h, 24)).alias("s")))
-    return edges, (seen.get["n"], seen.get["x"], seen.get["s"])
+    return edges, tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(h),
+                                  F.sum(F.shiftrightunsigned(h, 24))).first())
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

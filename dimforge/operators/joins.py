@@ -14,39 +14,33 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-
-def _null_columns(right: DataFrame, exclude: Sequence[str]) -> list[Column]:
-    return [F.lit(None).cast(f.dataType).alias(f.name)
-            for f in right.schema.fields if f.name not in exclude]
+from pyspark.sql import types as T
 
 
 def left_join_skip_null_keys(left: DataFrame, right: DataFrame, left_key: str,
                              right_key: str | None = None) -> DataFrame:
-    """Left outer equi join in which left rows with a NULL key bypass the join.
-
-    A NULL key never matches, yet a plain left join still shuffles all NULL
-    keys into one partition; when many rows lack a key (orders without a
-    customer version, say) that partition is a hot spot. Here they are
-    unioned back with NULL right-hand columns instead. Output columns are
-    the left columns followed by the right columns (without the right key
-    when both keys have the same name).
+    """Left outer equi join that spreads left rows with a NULL key.
+
+    A NULL key never matches, yet a plain left join shuffles all such rows
+    into one partition; when many rows lack a key (orders without a customer
+    version, say) that partition is a hot spot. A second join key, which is 0
+    for every row with a key and a hash of the row otherwise, deals them out
+    without evaluating the left side twice. Output columns are the left
+    columns followed by the right columns (without the right key when both
+    keys have the same name).
     """
     right_key = right_key or left_key
-    same = right_key == left_key
-    r = right.withColumnRenamed(right_key, "_right_key")
-    keyed = left.where(F.col(left_key).isNotNull())
-    unkeyed = left.where(F.col(left_key).isNull())
-    joined = keyed.join(r, F.col(left_key) == F.col("_right_key"), "left")
-    if same:
-        right_cols = [c for c in right.columns if c != right_key]
-        joined = joined.drop("_right_key")
-    else:
-        right_cols = list(right.columns)
-        joined = joined.withColumnRenamed("_right_key", right_key)
-    nulls = _null_columns(right, [right_key] if same else [])
-    padded = unkeyed.select(*[F.col(c) for c in left.columns], *nulls)
-    return joined.select(*left.columns, *right_cols).unionByName(padded)
+    hashed = [F.col(f.name) for f in left.schema.fields if not isinstance(f.dataType, T.MapType)]
+    keyed = left.withColumn("_spread", F.when(
+        F.col(left_key).isNull(), F.xxhash64(*hashed)).otherwise(F.lit(0)))
+    other = right.select(F.col(right_key).alias("_right_key"),
+                         F.when(F.col(right_key).isNull(), 1).otherwise(0).cast("long").alias("_zero"),
+                         *[c for c in right.columns if c != right_key])
+    joined = keyed.join(other, (F.col(left_key) == F.col("_right_key"))
+                        & (F.col("_spread") == F.col("_zero")), "left")
+    found = [F.col("_right_key").alias(c) if c == right_key else F.col(c)
+             for c in right.columns if c != right_key or right_key != left_key]
+    return joined.select(*left.columns, *found)
 
 
 def hot_keys(df: DataFrame, key: str, support: float = 0.01) -> list:

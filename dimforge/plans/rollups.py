@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimforge.functions.columns import not_refunded, utc_date
+from dimforge.functions.columns import money, not_refunded, utc_date
 from dimforge.operators.joins import bounded_broadcast, left_join_skip_null_keys
 
 AS_OF = dt.date(2026, 5, 1)
@@ -44,7 +44,7 @@ def agg_revenue_daily(fct: DataFrame, dim_cust: DataFrame, calendar: DataFrame,
     """
     per_key_day = (fct.where(not_refunded())
                    .groupBy("customer_key", "date_key")
-                   .agg(F.sum("net_amount").alias("_net"),
+                   .agg(F.sum(money("net_amount")).alias("_net"),
                         F.count("order_id").alias("_orders")))
     attrs = dim_cust.select("customer_key", "acquisition_channel", "region")
     with_attrs = left_join_skip_null_keys(per_key_day, attrs, "customer_key")
@@ -52,7 +52,7 @@ def agg_revenue_daily(fct: DataFrame, dim_cust: DataFrame, calendar: DataFrame,
                             calendar_size)
     dated = with_attrs.join(cal, F.col("date_key") == F.col("_dk"), "left")
     return (dated.groupBy("date_day", "acquisition_channel", "region")
-            .agg(F.sum("_net").alias("net_revenue"),
+            .agg(F.sum("_net").cast("double").alias("net_revenue"),
                  F.sum("_orders").cast("long").alias("order_count"),
                  F.count_distinct("customer_key").alias("customer_count"))
             .select(*DAILY_COLUMNS))
@@ -66,7 +66,7 @@ def order_metrics_by_email(fct: DataFrame) -> DataFrame:
             .agg(F.min(day).alias("first_order_date"),
                  F.max(day).alias("most_recent_order_date"),
                  F.count("order_id").alias("lifetime_order_count"),
-                 F.sum("net_amount").alias("lifetime_net_revenue")))
+                 F.sum(money("net_amount")).cast("double").alias("lifetime_net_revenue")))
 
 
 def agg_customer_lifetime(fct: DataFrame, dim_cust: DataFrame,

@@ -101,7 +101,9 @@ def merge_tier_changes(stored_dim: DataFrame, new_tier_rows: DataFrame,
     touched = new_tier_rows.select("crm_id").distinct()
     crm = stored_dim.where(~F.col("is_guest"))
     affected = crm.join(touched, "crm_id", "left_semi")
-    untouched = stored_dim.join(touched, stored_dim["crm_id"] == touched["crm_id"], "left_anti")
+    # Guests have no crm_id; they go around the join, which would gather them in one task.
+    guests = stored_dim.where(F.col("is_guest"))
+    untouched = crm.join(touched, "crm_id", "left_anti").unionByName(guests)
     log = (affected.select("crm_id", "tier", F.col("tier_valid_from").alias("valid_from"))
            .unionByName(new_tier_rows.select("crm_id", "tier", "valid_from")))
     customers = stg_customers.join(touched, "crm_id", "left_semi")

@@ -23,9 +23,18 @@ SESSION_COLUMNS = ["anonymous_id", "session_start", "session_end", "event_count"
                    "customer_email", "converted"]
 
 
-def dedupe_web_events(raw_web_events: DataFrame) -> DataFrame:
-    """One row per event id: the earliest received copy, columns as stored."""
-    return first_per_key(raw_web_events, ["event_id"], ["received_at"]).select(*EVENT_COLUMNS)
+def dedupe_web_events(raw_web_events: DataFrame, *columns: str) -> DataFrame:
+    """One row per event id: the earliest received copy, columns as stored.
+
+    Names of `columns` limit what is read and carried through the shuffle.
+    """
+    columns = columns or tuple(EVENT_COLUMNS)
+    needed = raw_web_events.select(*dict.fromkeys(["event_id", "received_at", *columns]))
+    return first_per_key(needed, ["event_id"], ["received_at"]).select(*columns)
+
+
+#: What sessions are made of.
+CLICK_COLUMNS = ["anonymous_id", "event_id", "event_timestamp", "event_type", "customer_email"]
 
 
 def session_aggregates(ts: str = "event_timestamp"):
@@ -54,13 +63,13 @@ def web_sessions(raw_web_events: DataFrame, gap_seconds: int = SESSION_GAP_SECON
 
     The browser's own session id plays no part.
     """
-    return sessions_with_flags(dedupe_web_events(raw_web_events), gap_seconds).select(
+    return sessions_with_flags(dedupe_web_events(raw_web_events, *CLICK_COLUMNS), gap_seconds).select(
         *SESSION_COLUMNS)
 
 
 def session_funnel_daily(raw_web_events: DataFrame) -> DataFrame:
     """Per session day: sessions reaching cart, checkout start and completion."""
-    s = sessions_with_flags(dedupe_web_events(raw_web_events))
+    s = sessions_with_flags(dedupe_web_events(raw_web_events, *CLICK_COLUMNS))
     return (s.groupBy(utc_date("session_start").alias("session_date"))
             .agg(F.count(F.lit(1)).alias("sessions"),
                  F.count(F.when(F.col("_has_cart"), 1)).alias("with_add_to_cart"),
@@ -76,7 +85,8 @@ def stitched_web_events(raw_web_events: DataFrame) -> DataFrame:
     login alike. Cookies with a large share of the clicks (a monitoring
     probe) are salted in the join back to the events.
     """
-    events = dedupe_web_events(raw_web_events).select(
+    events = dedupe_web_events(raw_web_events, "event_id", "anonymous_id", "event_timestamp",
+                               "customer_email").select(
         "event_id", "anonymous_id", "event_timestamp",
         email_or_null("customer_email").alias("known_email"))
     visitor = (events.where(F.col("known_email").isNotNull()).groupBy("anonymous_id")
@@ -92,7 +102,7 @@ def stitched_web_events(raw_web_events: DataFrame) -> DataFrame:
 
 def late_arrival_report(raw_web_events: DataFrame, late_seconds: int = 3600) -> DataFrame:
     """Per event day: events, events more than an hour late, worst delay."""
-    e = dedupe_web_events(raw_web_events)
+    e = dedupe_web_events(raw_web_events, "event_timestamp", "received_at")
     delay_us = F.unix_micros("received_at") - F.unix_micros("event_timestamp")
     return (e.groupBy(utc_date("event_timestamp").alias("event_date"))
             .agg(F.count(F.lit(1)).alias("events"),
@@ -102,7 +112,7 @@ def late_arrival_report(raw_web_events: DataFrame, late_seconds: int = 3600) ->
 
 def web_event_counts_hourly(raw_web_events: DataFrame) -> DataFrame:
     """Per UTC hour and event type: events and distinct visitors."""
-    e = dedupe_web_events(raw_web_events)
+    e = dedupe_web_events(raw_web_events, "event_timestamp", "event_type", "anonymous_id")
     return (e.groupBy(F.date_trunc("hour", "event_timestamp").alias("window_start"), "event_type")
             .agg(F.count(F.lit(1)).alias("event_count"),
                  F.count_distinct("anonymous_id").alias("visitors")))
@@ -121,7 +131,7 @@ def top_pages_monthly(raw_web_events: DataFrame, k: int = 10, spread: int = 64)
     over the at most k x `spread` survivors of each month, so no task ranks
     all paths of a month.
     """
-    e = dedupe_web_events(raw_web_events).where(
+    e = dedupe_web_events(raw_web_events, "event_timestamp", "event_type", "page_url").where(
         (F.col("event_type") == F.lit("page_view")) & F.col("page_url").isNotNull())
     views = (e.groupBy(month_start(utc_date("event_timestamp")).alias("month_start"),
                        F.substring_index("page_url", "?", 1).alias("path"))

@@ -18,6 +18,7 @@ from dimforge.sources.store import publish_table
 
 CSV_OPTIONS = {
     "header": "true",
+    "enforceSchema": "false",  # columns in another order than declared are an error
     "multiLine": "true",
     "quote": '"',
     "escape": '"',

@@ -40,8 +40,18 @@ def publish_table(df: DataFrame, name: str, root: str, run: str | None = None,
 def point_table(spark: SparkSession, name: str, path: str) -> None:
     """Make catalog table `name` an external Parquet table at `path`.
 
-    Dropping an external table only forgets its metadata; its files stay.
+    A table with the same columns moves to the new folder at once, so readers
+    always find it. Otherwise it is dropped and made anew; dropping an external
+    table only forgets its metadata, and its files stay.
     """
+    if spark.catalog.tableExists(name):
+        new = [(f.name, f.dataType) for f in spark.read.parquet(path).schema.fields]
+        old = spark.table(name).schema.fields
+        partitioned = any(c.isPartition for c in spark.catalog.listColumns(name))
+        if not partitioned and [(f.name, f.dataType) for f in old] == new:
+            spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{path}'")
+            spark.catalog.refreshTable(name)
+            return
     spark.sql(f"DROP TABLE IF EXISTS `{name}`")
     spark.catalog.createTable(name, path=path, source="parquet")
 

@@ -24,9 +24,9 @@ EVENT_COLUMNS = [f.name for f in RAW_WEB_EVENTS.fields]
 
 
 def clean_events(spark: SparkSession, clean_root: str) -> DataFrame:
-    """The clean table: every stored event (one row per event id)."""
-    return read_deltas(spark, clean_root, RAW_WEB_EVENTS).dropDuplicates(
-        ["event_id"]).select(*EVENT_COLUMNS)
+    """The clean table: of every stored event the copy received first."""
+    return first_per_key(read_deltas(spark, clean_root, RAW_WEB_EVENTS).select(*EVENT_COLUMNS),
+                         ["event_id"], ["received_at"])
 
 
 def new_first_copies(spark: SparkSession, batch: DataFrame, clean_root: str,
@@ -44,7 +44,7 @@ def new_first_copies(spark: SparkSession, batch: DataFrame, clean_root: str,
 
 def run_event_dedupe(spark: SparkSession, events_dir: str, root: str,
                      retry_horizon: dt.timedelta = dt.timedelta(hours=6),
-                     max_files_per_trigger: int = 1) -> DataFrame:
+                     max_files_per_trigger: int = 1000) -> DataFrame:
     """Consume all available event files (restartable from `root`) and
     return the clean events table."""
     use_utc(spark)

@@ -63,7 +63,7 @@ def refresh_windows(spark: SparkSession, batch: DataFrame, root: str, epoch_id:
 
 def run_hourly_counts(spark: SparkSession, events_dir: str, root: str,
                       lateness: dt.timedelta = LATENESS,
-                      max_files_per_trigger: int = 1) -> DataFrame:
+                      max_files_per_trigger: int = 1000) -> DataFrame:
     """Consume all available event files (restartable from `root`) and
     return the stored hourly table."""
     use_utc(spark)

@@ -52,7 +52,7 @@ def current_orders(spark: SparkSession, seed: DataFrame, delta_root: str) -> Dat
 
 
 def run_order_upsert(spark: SparkSession, seed: DataFrame, changes_dir: str, root: str,
-                     max_files_per_trigger: int = 1) -> DataFrame:
+                     max_files_per_trigger: int = 1000) -> DataFrame:
     """Consume all available change files (restartable from `root`) and
     return the current orders table."""
     use_utc(spark)

@@ -153,7 +153,7 @@ def stored_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 def run_session_stream(spark: SparkSession, events_dir: str, root: str,
                        gap: dt.timedelta = GAP, lateness: dt.timedelta = LATENESS,
-                       max_files_per_trigger: int = 1) -> DataFrame:
+                       max_files_per_trigger: int = 1000) -> DataFrame:
     """Consume all available event files (restartable from `root`) and
     return the stored session table."""
     use_utc(spark)

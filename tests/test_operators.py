@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dimforge import session
 from dimforge.operators import graph
+from dimforge.operators.checks import totals_match
 from dimforge.operators.dedupe import first_per_key
 from dimforge.operators.graph import connected_components
 from dimforge.operators.joins import left_join_skip_null_keys, null_aware_anti_join
@@ -204,3 +205,27 @@ def test_salted_join_equals_plain_join(spark):
                      .select("k", "id", "attr").collect(), key=str)
         expect = sorted(left.join(right, "k", how).select("k", "id", "attr").collect(), key=str)
         assert got == expect
+
+
+def test_totals_are_compared_to_the_cent_whatever_their_size(spark):
+    large = spark.range(2000).select(F.lit(75_000_000_000.01).alias("v"))
+    plus = lambda cents: large.unionByName(spark.createDataFrame([(cents / 100,)], "v double"))
+    assert totals_match(plus(1), "v", large, "v", "a", "b").count() == 0
+    row = totals_match(plus(2), "v", large, "v", "a", "b").first()
+    assert row.difference == 0.02
+
+
+def test_left_join_spreads_rows_without_a_key(spark):
+    left = spark.range(4000).select(F.when(F.col("id") % 100 == 0, F.col("id")).alias("k"), "id")
+    right = spark.createDataFrame([(0, "x"), (100, "y"), (100, "z"), (None, "n")], "k long, v string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = left_join_skip_null_keys(left, right, "k")
+        assert joined.count() == 4001
+        assert {(r.k, r.v) for r in joined.where("v is not null").collect()} == {(0, "x"), (100, "y"), (100, "z")}
+        tasks = joined.groupBy(F.spark_partition_id()).count().collect()
+        assert max(r["count"] for r in tasks) < 1000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")

@@ -62,3 +62,17 @@ def test_partition_count_does_not_change_results(spark, sf001, name):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1]
+
+
+@pytest.mark.parametrize("name", ["session_funnel_daily", "web_event_counts_hourly", "late_arrival_report",
+                                  "top_pages_monthly", "stitched_web_events"])
+def test_click_reports_read_only_what_they_need(spark, sf0001, name):
+    plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "session_id" not in plan
+    assert ("page_url" in plan) == (name == "top_pages_monthly")
+
+
+@pytest.mark.parametrize("name, most", [("agg_revenue_daily", 4), ("dq_revenue_totals", 8)])
+def test_orders_are_scanned_few_times(spark, sf0001, name, most):
+    plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("/raw_orders.parquet") <= most
