@@ -141,7 +141,7 @@ def train(texts: list[str], langs: list[str], steps: int = 250, batch: int = 128
     return Network(languages, w)
 
 
-def learn_languages(docs: DataFrame, learn: Column, per_language: int = 1500,
+def learn_languages(docs: DataFrame, learn: Column, per_language: int = 1000,
                     snippet: int = 400) -> Network | None:
     """Train on `text` and `lang` of the documents for which `learn` is true.
 
