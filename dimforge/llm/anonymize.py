@@ -67,8 +67,10 @@ def _number(digest: Column, i: Column, below: int) -> Column:
 
 
 def _pick(choices: str, digest: Column, i: Column) -> Column:
-    words = choices.split(" ") if " " in choices else list(choices)
-    return F.element_at(F.lit(words), _number(digest, i, len(words)) + 1)
+    """A letter of `choices`, or a word if it holds several."""
+    if " " in choices:
+        return F.element_at(F.split(F.lit(choices), " "), _number(digest, i, choices.count(" ") + 1) + 1)
+    return F.substr(F.lit(choices), _number(digest, i, len(choices)) + 1, F.lit(1))
 
 
 def _same_shape(value: Column, digest: Column, lower: str = "abcdefghijklmnopqrstuvwxyz") -> Column:
@@ -103,27 +105,41 @@ def _name(value: Column, digest: Column, attempt: Column) -> Column:
         by_script("latin"))
 
 
-def surrogate(value: Column, key: str, attempt: Column) -> Column:
-    """The surrogate of an entity at the given draw (from 0). Later draws of
-    addresses and names are longer, so there is always a free one."""
-    kind = _kind(value)
-    digest = F.sha2(F.concat_ws("|", F.lit(key), attempt.cast("string"), _denoted(value, kind)), 512)
-    local, domain = F.substring_index(value, "@", 1), F.lower(F.substring_index(value, "@", -1))
-    host = F.sha2(F.concat_ws("|", F.lit(key), domain), 512)
-    more = F.array_join(F.transform(F.sequence(F.lit(0), attempt), lambda i: F.when(
-        i > 0, _pick("abcdefghijklmnopqrstuvwxyz", digest, i + 40)).otherwise(F.lit(""))), "")
-    email = F.concat(_same_shape(local, digest), more, F.lit("@"), F.array_join(F.transform(
-        F.sequence(F.lit(0), F.lit(5)), lambda i: _pick("abcdefghijklmnopqrstuvwxyz", host, i)), ""),
-        F.lit(".example."), F.when(domain.rlike(r"\.(net|org)$"), F.substring_index(domain, ".", -1))
-        .otherwise(F.lit("com")))
-    ip = F.concat_ws(".", *[_number(digest, F.lit(i), 256).cast("string") for i in (0, 2, 4, 6)])
-    prefix = F.when(kind == "phone", F.regexp_extract(value, r"^\+\d", 0)).when(
-        kind == "token", F.regexp_extract(value, "^(?:AKIA|ghp_|sk-)", 0)).otherwise(F.lit(""))
-    rest = F.substr(value, F.length(prefix) + 1)
-    return (F.when(kind == "email", email).when(kind == "ip", ip)
-            .when(kind == "name", _name(value, digest, attempt))
-            .when(value.rlike("^[0-9a-f]+$") & (kind == "token"), _same_shape(value, digest, "abcdef"))
-            .otherwise(F.concat(prefix, _same_shape(rest, digest))))
+def surrogates(draws: Column, key: str) -> Column:
+    """Surrogates for an array of structs `value, attempt` (draws from 0).
+    Later draws of addresses and names are longer, so there is always a free one.
+
+    It works in steps, each on the fields of the one before, which keeps the
+    expression small."""
+    draws = F.transform(draws, lambda d: F.struct(
+        d["value"].alias("value"), d["attempt"].alias("attempt"), _kind(d["value"]).alias("kind"),
+        F.lower(F.substring_index(d["value"], "@", -1)).alias("domain")))
+    draws = F.transform(draws, lambda d: F.struct(
+        d["value"].alias("value"), d["attempt"].alias("attempt"), d["kind"].alias("kind"),
+        d["domain"].alias("domain"), F.sha2(F.concat_ws("|", F.lit(key), d["domain"]), 512).alias("host"),
+        F.sha2(F.concat_ws("|", F.lit(key), d["attempt"].cast("string"), _denoted(d["value"], d["kind"])), 512)
+        .alias("digest"),
+        F.when(d["kind"] == "phone", F.regexp_extract(d["value"], r"^\+\d", 0))
+        .when(d["kind"] == "token", F.regexp_extract(d["value"], "^(?:AKIA|ghp_|sk-)", 0))
+        .otherwise(F.lit("")).alias("prefix")))
+    return F.transform(draws, lambda d: F.when(d["kind"] == "email", _email(d))
+                       .when(d["kind"] == "ip", F.concat_ws(".", *[
+                           _number(d["digest"], F.lit(i), 256).cast("string") for i in (0, 2, 4, 6)]))
+                       .when(d["kind"] == "name", _name(d["value"], d["digest"], d["attempt"]))
+                       .when((d["kind"] == "token") & d["value"].rlike("^[0-9a-f]+$"),
+                             _same_shape(d["value"], d["digest"], "abcdef"))
+                       .otherwise(F.concat(d["prefix"], _same_shape(
+                           F.substr(d["value"], F.length(d["prefix"]) + 1), d["digest"]))))
+
+
+def _email(d: Column) -> Column:
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    more = F.array_join(F.transform(F.sequence(F.lit(0), d["attempt"]), lambda i: F.when(
+        i > 0, _pick(letters, d["digest"], i + 40)).otherwise(F.lit(""))), "")
+    host = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(5)), lambda i: _pick(letters, d["host"], i)), "")
+    end = F.when(d["domain"].rlike(r"\.(net|org)$"), F.substring_index(d["domain"], ".", -1)).otherwise("com")
+    return F.concat(_same_shape(F.substring_index(d["value"], "@", 1), d["digest"]), more, F.lit("@"), host,
+                    F.lit(".example."), end)
 
 
 def redrawn(values: DataFrame, key: str) -> DataFrame:
@@ -132,12 +148,14 @@ def redrawn(values: DataFrame, key: str) -> DataFrame:
     `values(value)` holds all distinct entities. Of several that would get the
     same surrogate the smallest keeps it; one that equals an entity is not used.
     """
-    meaning = lambda c: _denoted(c, _kind(c))
-    current = materialize(values.select("value", meaning(F.col("value")).alias("what"))
-                          .groupBy("what").agg(F.min("value").alias("value"))
+    meaning = lambda c: F.transform(F.transform(F.array(c), lambda v: F.struct(
+        v.alias("value"), _kind(v).alias("kind"))), lambda v: _denoted(v["value"], v["kind"]))[0]
+    values = materialize(values.select("value", meaning(F.col("value")).alias("what")))
+    current = materialize(values.groupBy("what").agg(F.min("value").alias("value"))
                           .withColumn("attempt", F.lit(0)))
     while True:
-        drawn = current.withColumn("new", meaning(surrogate(F.col("value"), key, F.col("attempt"))))
+        drawn = materialize(current.withColumn("new", surrogates(F.array(F.struct("value", "attempt")), key)[0]))
+        drawn = materialize(drawn.withColumn("new", meaning(F.col("new"))))
         keeper = drawn.groupBy("new").agg(F.min(F.struct("attempt", "what"))["what"].alias("keeper"),
                                           F.count(F.lit(1)).alias("n"))
         taken = current.select(F.col("what").alias("new")).withColumn("real", F.lit(True))
@@ -150,8 +168,7 @@ def redrawn(values: DataFrame, key: str) -> DataFrame:
             drawn.join(clash.withColumn("clashes", F.lit(True)), "new", "left")
             .select("what", "value", (F.col("attempt") + F.when(again, 1).otherwise(0)).alias("attempt")))
     later = current.where("attempt > 0").select("what", "attempt")
-    return (values.withColumn("what", meaning(F.col("value"))).join(later, "what")
-            .select("value", "attempt"))
+    return values.join(later, "what").select("value", "attempt")
 
 
 def anonymize(docs: DataFrame, key: str = "surrogates") -> DataFrame:
@@ -181,8 +198,8 @@ def anonymize(docs: DataFrame, key: str = "surrogates") -> DataFrame:
                               .alias("_attempts")))
     marked = docs.select(*names, hits.alias("_hits"), F.xxhash64("text").alias("_hash")).join(
         special, "_hash", "left")
-    attempt = lambda v: F.coalesce(F.element_at("_attempts", v), F.lit(0))
-    new = F.transform("_hits", lambda v: surrogate(v, key, attempt(v)))
+    new = surrogates(F.transform("_hits", lambda v: F.struct(
+        v.alias("value"), F.coalesce(F.element_at("_attempts", v), F.lit(0)).alias("attempt"))), key)
     between = F.split("text", ANY, -1)
     text = F.when(F.size("_hits") > 0, F.array_join(F.zip_with(
         between, new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")).otherwise(F.col("text"))
