@@ -67,9 +67,11 @@ def balanced_parts(neighbours: np.ndarray, parts: int, rounds: int = 15, seed: i
 def train_router(x: np.ndarray, parts: int, k: int, found: float, hidden: int = 64,
                  steps: int = 400, seed: int = 0) -> Router:
     """Learn a router from sampled vectors (rows of `x`)."""
-    scores = x @ x.T
-    np.fill_diagonal(scores, -np.inf)
-    near = np.argsort(-scores, axis=1)[:, :k]
+    near = np.empty((len(x), k), np.int64)
+    for i in range(0, len(x), 256):  # a few rows at a time, for the driver's memory
+        scores = x[i:i + 256] @ x.T
+        scores[np.arange(len(scores)), i + np.arange(len(scores))] = -np.inf
+        near[i:i + 256] = np.argsort(-scores, axis=1)[:, :k]
     parts = max(1, min(parts, len(x) // 8))
     part = balanced_parts(near, parts, seed=seed)
     rng = np.random.default_rng(seed)
