@@ -6,13 +6,15 @@ sides, so a linked pair is parted only if its projections lie unusually far
 apart; several trees with their own directions catch those. Vectors are
 compared within leaves, in double precision, and links are united.
 
-All trees grow level by level in the same Spark jobs. A cloud of close vectors
-that no split can part stays one leaf, which is compared in pairs of blocks.
-Equal vectors are one vector with a weight.
+All trees grow level by level in the same Spark jobs, which move row numbers
+and projections only; the vectors join their leaves at the end. A cloud of
+close vectors that no split can part stays one leaf, which is compared in
+pairs of blocks. Equal vectors are one vector with a weight.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,58 +30,64 @@ from dimforge.session import materialize
 NO_ID = (1 << 63) - 1
 
 
-def _projected(rows: DataFrame, level: int) -> DataFrame:
-    """`rows` with `at`, the vector's place along its tree's direction."""
+def _units(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one length as rows of length 1."""
+    x = matrix(column)
+    x = x / np.abs(x).max(1, keepdims=True)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def _projected(vectors: DataFrame, trees: int, levels: int, distance: float) -> DataFrame:
+    """`row, place, at`: every vector at the root of each tree, with its places
+    along the directions of all levels. The unit is one standard deviation of
+    how far the projections of two vectors differ that are `distance` apart."""
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             size = batch.column("size").to_numpy()
-            tree = batch.column("tree").to_numpy()
-            at = np.zeros(batch.num_rows)
             for n in np.unique(size).tolist():
-                own = np.flatnonzero(size == n)
-                x = matrix(batch.column("unit").take(pa.array(own)))
-                ways = np.random.default_rng([level, n]).normal(size=(int(tree.max()) + 1, n))
-                ways /= np.linalg.norm(ways, axis=1, keepdims=True)
-                at[own] = np.einsum("ij,ij->i", x, ways[tree[own]])
-            yield batch.append_column("at", pa.array(at))
-
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields)
-    return rows.mapInArrow(project, f"{schema}, at double")
+                own = batch.take(pa.array(np.flatnonzero(size == n)))
+                ways = np.random.default_rng(n).normal(size=(n, trees * levels))
+                ways *= math.sqrt(n) / distance / np.linalg.norm(ways, axis=0)
+                at = (_units(own.column("embedding")) @ ways).astype(np.float32)
+                lists = pa.FixedSizeListArray.from_arrays(pa.array(at.ravel()), levels)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(own.column("row").to_numpy(), trees)),
+                     pa.array(np.repeat(own.column("key").to_numpy(), trees)),
+                     pa.array(np.tile(np.arange(trees, dtype=np.int32), len(own))),
+                     lists.cast(pa.list_(pa.float32()))], ["row", "key", "tree", "at"])
+
+    return (vectors.select("row", "key", "size", "embedding")
+            .mapInArrow(project, "row long, key long, tree int, at array<float>")
+            .select("row", F.xxhash64("tree", "key").alias("place"), "at"))
 
 
 def _leaves(vectors: DataFrame, trees: int, leaf: int, distance: float) -> DataFrame:
-    """`node, leaf, unit, weight`: every vector with each leaf that holds it."""
-    growing = vectors.select("*", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree")) \
-        .withColumn("place", F.xxhash64("tree", "key"))
+    """`row, place`: every vector with each leaf that holds it."""
+    # A split leaves at most three quarters of a node on one side.
+    levels = 2 + math.ceil(math.log(max(vectors.count() / leaf, 1), 4 / 3))
+    growing = materialize(_projected(vectors, trees, levels, distance))
     done = []
-    level = 0
-    while True:
-        sizes = growing.groupBy("place").agg(F.count(F.lit(1)).alias("n"))
-        large = sizes.where(F.col("n") > leaf).drop("n")
-        done.append(growing.join(large, "place", "left_anti"))
-        growing = materialize(_projected(growing.join(large, "place"), level))
+    for _ in range(levels):
+        here = F.col("at")[0]
+        nodes = growing.groupBy("place").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.percentile_approx(here, [0.25, 0.5, 0.75], 1000).alias("q")).select(
+            "place", F.when((F.col("n") > leaf) & (F.col("q")[2] - F.col("q")[0] >= 2), F.col("q")[1]).alias("cut"))
+        sides = F.when(F.col("cut").isNull(), F.array(F.lit(None).cast("int"))).otherwise(
+            F.array_compact(F.array(F.when(here < F.col("cut") + 1, 0), F.when(here >= F.col("cut") - 1, 1))))
+        grown = materialize(growing.join(nodes, "place").withColumn("side", F.explode(sides)).select(
+            "row", F.when(F.col("side").isNull(), F.col("place"))
+            .otherwise(F.xxhash64("place", "side")).alias("place"),
+            F.when(F.col("side").isNotNull(), F.slice("at", 2, levels)).alias("at")))
+        done.append(grown.where(F.col("at").isNull()).select("row", "place"))
+        growing = grown.where(F.col("at").isNotNull())
         if growing.isEmpty():
             break
-        # One standard deviation of how far a linked pair's projections differ.
-        overlap = distance / F.sqrt(F.any_value("size"))
-        q = F.percentile_approx("at", [0.25, 0.5, 0.75], 1000)
-        cuts = growing.groupBy("place").agg(q.alias("q"), overlap.alias("overlap")).select(
-            "place", F.col("q")[1].alias("cut"), "overlap",
-            (F.col("q")[2] - F.col("q")[0] < 2 * F.col("overlap")).alias("dense"))
-        split = growing.join(cuts, "place")
-        done.append(split.where("dense").select(*done[0].columns))
-        sides = F.array_compact(F.array(
-            F.when(F.col("at") < F.col("cut") + F.col("overlap"), 0),
-            F.when(F.col("at") >= F.col("cut") - F.col("overlap"), 1)))
-        growing = materialize(split.where("not dense").withColumn("side", F.explode(sides))
-                              .withColumn("place", F.xxhash64("place", "side"))
-                              .select(*done[0].columns))
-        level += 1
-    out = done[0]
-    for part in done[1:]:
+    out = growing.select("row", "place")
+    for part in done:
         out = out.unionByName(part)
-    return out.select("node", F.col("place").alias("leaf"), "unit", "weight")
+    return out
 
 
 def similar_vectors(vectors: DataFrame, cosine: float = 0.98, trees: int = 4,
@@ -94,28 +102,30 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.98, trees: int = 4,
     with nothing, as do vectors of different lengths. Repeated rows link with
     each other. A NULL vec_id is allowed and names no component.
     """
-    vector = F.col("embedding").cast("array<double>")
+    vector = F.col("embedding")
+    if vectors.schema["embedding"].dataType.simpleString() != "array<float>":
+        vector = vector.cast("array<double>")
+    # Two hashes with their own seeds make a fingerprint of 128 bits.
+    code = F.struct(*[F.xxhash64(F.lit(seed), "label", "embedding").alias(f"h{seed}") for seed in (1, 2)])
     rows = vectors.select(F.col("vec_id").cast("long"), "label", vector.alias("embedding")).withColumn(
-        "code", F.when(F.col("label").isNotNull() & usable("embedding"),
-                       F.sha2(F.concat_ws("|", F.col("label").cast("string"),
-                                          F.col("embedding").cast("string")), 256)))
-    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda a, x: a + x * x))
+        "code", F.when(F.col("label").isNotNull() & usable("embedding"), code))
     distinct = materialize(
         rows.where(F.col("code").isNotNull()).groupBy("code")
         .agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("weight"),
              F.any_value("embedding").alias("embedding"), F.any_value("label").alias("label"))
-        .select(F.struct(F.coalesce("first", F.lit(NO_ID)).alias("first"), "code").alias("node"),
+        .select(F.monotonically_increasing_id().alias("row"),
+                F.struct(F.coalesce("first", F.lit(NO_ID)).alias("first"), "code").alias("node"),
                 F.size("embedding").alias("size"), "weight",
-                F.xxhash64("label", F.size("embedding")).alias("key"),
-                F.transform("embedding", lambda x: x / norm).alias("unit")))
-    places = materialize(_leaves(distinct, trees, leaf, (2 - 2 * cosine) ** 0.5))
+                F.xxhash64("label", F.size("embedding")).alias("key"), "embedding"))
     # A pair that shares several leaves counts in the one with the smallest number.
-    shared = places.groupBy("node").agg(F.collect_set("leaf").alias("leaves"))
-    work = in_block_pairs(places.join(shared, "node"), "leaf", F.col("node"), leaf)
+    shared = (_leaves(distinct, trees, leaf, max(2 - 2 * cosine, 1e-12) ** 0.5)
+              .groupBy("row").agg(F.collect_set("place").alias("leaves")))
+    placed = materialize(distinct.join(shared, "row").select("node", "weight", "embedding", "leaves"))
+    work = in_block_pairs(placed.select("*", F.explode("leaves").alias("leaf")), "leaf", F.col("node"), leaf)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in per_group(batches, "work"):
-            x = matrix(group["unit"])
+            x = _units(group["embedding"])
             near = x @ x.T >= cosine
             np.fill_diagonal(near, False)
             if not near.any():
@@ -134,7 +144,7 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.98, trees: int = 4,
                 ["node", "other", "links"])
 
     node = distinct.schema["node"].dataType.simpleString()
-    found = materialize(work.select("work", "block", "node", "leaf", "leaves", "unit", "weight")
+    found = materialize(work.select("work", "block", "node", "leaf", "leaves", "embedding", "weight")
                         .mapInArrow(compare, f"node {node}, other {node}, links long"))
     united = connected_components(found.select(F.col("node").alias("src"), F.col("other").alias("dst"))
                                   .distinct())
