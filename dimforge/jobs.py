@@ -1,6 +1,7 @@
 """Runnable jobs. Each takes a Spark session and the folder holding the raw
-source tables, and returns the job's result as a DataFrame. Jobs that
-store tables or stream progress write under the session's shared
+source tables, and returns the job's result as a DataFrame. In place of the
+folder it also takes a `Warehouse`, for example one that reads the published
+tables or counts recency from today. Jobs that store tables or stream progress write under the session's shared
 checkpoint folder (`spark.checkpoint.dir`).
 """
 
@@ -14,217 +15,217 @@ from dimforge.plans.warehouse import Warehouse
 from dimforge.sources.store import job_root, publish_table
 
 
-def _w(spark: SparkSession, data_dir: str) -> Warehouse:
-    return Warehouse(spark, data_dir)
+def _w(spark: SparkSession, source: str | Warehouse) -> Warehouse:
+    return Warehouse.of(spark, source)
 
 
 # Staging, dimensions, fact and rollups -------------------------------------
 
-def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _w(spark, data_dir).stg_customers
+def stg_customers(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return _w(spark, source).stg_customers
 
 
-def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _w(spark, data_dir).stg_orders
+def stg_orders(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return _w(spark, source).stg_orders
 
 
-def stg_tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _w(spark, data_dir).stg_tier_history
+def stg_tier_history(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return _w(spark, source).stg_tier_history
 
 
-def stg_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _w(spark, data_dir).stg_web_events
+def stg_web_events(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return _w(spark, source).stg_web_events
 
 
-def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _w(spark, data_dir).dim_date
+def dim_date(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return _w(spark, source).dim_date
 
 
-def scd2_tier_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _w(spark, data_dir).scd2_tier_intervals
+def scd2_tier_intervals(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return _w(spark, source).scd2_tier_intervals
 
 
-def guest_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _w(spark, data_dir).guest_members
+def guest_members(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return _w(spark, source).guest_members
 
 
-def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _w(spark, data_dir).dim_customer
+def dim_customer(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return _w(spark, source).dim_customer
 
 
-def fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _w(spark, data_dir).fct_orders
+def fct_orders(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return _w(spark, source).fct_orders
 
 
-def agg_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _w(spark, data_dir).agg_revenue_daily
+def agg_revenue_daily(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return _w(spark, source).agg_revenue_daily
 
 
-def agg_customer_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _w(spark, data_dir).agg_customer_lifetime
+def agg_customer_lifetime(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return _w(spark, source).agg_customer_lifetime
 
 
 # Data checks ----------------------------------------------------------------
 
-def dq_unique_lifetime_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.dq_unique_lifetime_key(_w(spark, data_dir).agg_customer_lifetime)
+def dq_unique_lifetime_key(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return checks.dq_unique_lifetime_key(_w(spark, source).agg_customer_lifetime)
 
 
-def dq_not_null_lifetime_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.dq_not_null_lifetime_key(_w(spark, data_dir).agg_customer_lifetime)
+def dq_not_null_lifetime_key(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return checks.dq_not_null_lifetime_key(_w(spark, source).agg_customer_lifetime)
 
 
-def dq_accepted_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.dq_accepted_tiers(_w(spark, data_dir).stg_tier_history)
+def dq_accepted_tiers(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return checks.dq_accepted_tiers(_w(spark, source).stg_tier_history)
 
 
-def dq_unique_tier_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.dq_unique_tier_change(_w(spark, data_dir).stg_tier_history)
+def dq_unique_tier_change(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return checks.dq_unique_tier_change(_w(spark, source).stg_tier_history)
 
 
-def dq_revenue_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = _w(spark, data_dir)
+def dq_revenue_totals(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    w = _w(spark, source)
     return checks.dq_revenue_totals(w.agg_revenue_daily, w.fct_orders)
 
 
-def dq_lifetime_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = _w(spark, data_dir)
+def dq_lifetime_totals(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    w = _w(spark, source)
     return checks.dq_lifetime_totals(w.agg_customer_lifetime, w.fct_orders)
 
 
-def dq_orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = _w(spark, data_dir)
+def dq_orphan_orders(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    w = _w(spark, source)
     return reports.dq_orphan_orders(w.fct_orders, w.dim_customer)
 
 
-def dq_duplicate_crm_emails(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.dq_duplicate_crm_emails(_w(spark, data_dir).stg_customers)
+def dq_duplicate_crm_emails(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return reports.dq_duplicate_crm_emails(_w(spark, source).stg_customers)
 
 
-def dq_scd2_interval_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.dq_scd2_interval_integrity(_w(spark, data_dir).dim_customer)
+def dq_scd2_interval_integrity(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return reports.dq_scd2_interval_integrity(_w(spark, source).dim_customer)
 
 
-def dq_fact_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = _w(spark, data_dir)
+def dq_fact_foreign_keys(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    w = _w(spark, source)
     return reports.dq_fact_foreign_keys(w.fct_orders, w.dim_customer, w.dim_date,
                                         w.calendar_size)
 
 
-def dq_fact_grain(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = _w(spark, data_dir)
+def dq_fact_grain(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    w = _w(spark, source)
     return reports.dq_fact_grain(w.fct_orders, w.stg_orders)
 
 
 # Reports on the rollups -----------------------------------------------------
 
-def revenue_trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.revenue_trend_monthly(_w(spark, data_dir).agg_revenue_daily)
+def revenue_trend_monthly(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return reports.revenue_trend_monthly(_w(spark, source).agg_revenue_daily)
 
 
-def tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.tier_distribution(_w(spark, data_dir).agg_customer_lifetime)
+def tier_distribution(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return reports.tier_distribution(_w(spark, source).agg_customer_lifetime)
 
 
-def top_customers_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_customers_by_revenue(_w(spark, data_dir).agg_customer_lifetime)
+def top_customers_by_revenue(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return reports.top_customers_by_revenue(_w(spark, source).agg_customer_lifetime)
 
 
-def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.rfm_scores(_w(spark, data_dir).agg_customer_lifetime)
+def rfm_scores(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return reports.rfm_scores(_w(spark, source).agg_customer_lifetime)
 
 
-def revenue_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.revenue_running_total(_w(spark, data_dir).agg_revenue_daily)
+def revenue_running_total(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return reports.revenue_running_total(_w(spark, source).agg_revenue_daily)
 
 
-def revenue_rollup_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.revenue_rollup_cube(_w(spark, data_dir).agg_revenue_daily)
+def revenue_rollup_cube(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return reports.revenue_rollup_cube(_w(spark, source).agg_revenue_daily)
 
 
-def revenue_by_tier_at_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = _w(spark, data_dir)
+def revenue_by_tier_at_order(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    w = _w(spark, source)
     return reports.revenue_by_tier_at_order(w.fct_orders, w.dim_customer)
 
 
-def orphan_revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.orphan_revenue_monthly(_w(spark, data_dir).fct_orders)
+def orphan_revenue_monthly(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return reports.orphan_revenue_monthly(_w(spark, source).fct_orders)
 
 
-def customer_tier_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.customer_tier_as_of(_w(spark, data_dir).dim_customer)
+def customer_tier_as_of(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return reports.customer_tier_as_of(_w(spark, source).dim_customer)
 
 
-def tier_snapshot_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.tier_snapshot_monthly(_w(spark, data_dir).dim_customer)
+def tier_snapshot_monthly(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return reports.tier_snapshot_monthly(_w(spark, source).dim_customer)
 
 
 # Orders and buyers -----------------------------------------------------------
 
-def monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_analytics.monthly_active_customers(_w(spark, data_dir).stg_orders)
+def monthly_active_customers(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return order_analytics.monthly_active_customers(_w(spark, source).stg_orders)
 
 
-def approx_monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_analytics.approx_monthly_active_customers(_w(spark, data_dir).stg_orders)
+def approx_monthly_active_customers(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return order_analytics.approx_monthly_active_customers(_w(spark, source).stg_orders)
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_analytics.cohort_retention(_w(spark, data_dir).stg_orders)
+def cohort_retention(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return order_analytics.cohort_retention(_w(spark, source).stg_orders)
 
 
-def new_vs_returning_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_analytics.new_vs_returning_revenue_daily(_w(spark, data_dir).stg_orders)
+def new_vs_returning_revenue_daily(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return order_analytics.new_vs_returning_revenue_daily(_w(spark, source).stg_orders)
 
 
-def refund_rate_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_analytics.refund_rate_by_channel(_w(spark, data_dir).stg_orders)
+def refund_rate_by_channel(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return order_analytics.refund_rate_by_channel(_w(spark, source).stg_orders)
 
 
-def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_analytics.approx_order_value_quantiles(_w(spark, data_dir).stg_orders)
+def approx_order_value_quantiles(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return order_analytics.approx_order_value_quantiles(_w(spark, source).stg_orders)
 
 
-def identity_match_rate_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = _w(spark, data_dir)
+def identity_match_rate_monthly(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    w = _w(spark, source)
     return order_analytics.identity_match_rate_monthly(w.stg_orders, w.stg_customers)
 
 
-def dedupe_raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_analytics.dedupe_orders(_w(spark, data_dir).raw("raw_orders"))
+def dedupe_raw_orders(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return order_analytics.dedupe_orders(_w(spark, source).raw("raw_orders"))
 
 
-def repeat_guest_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = _w(spark, data_dir)
+def repeat_guest_buyers(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    w = _w(spark, source)
     return order_analytics.repeat_guest_buyers(w.stg_orders, w.guest_members)
 
 
 # Tier history -----------------------------------------------------------------
 
-def tier_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tiers.tier_transition_counts(_w(spark, data_dir).stg_tier_history)
+def tier_transition_counts(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return tiers.tier_transition_counts(_w(spark, source).stg_tier_history)
 
 
-def days_to_first_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tiers.days_to_first_upgrade(_w(spark, data_dir).stg_tier_history)
+def days_to_first_upgrade(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return tiers.days_to_first_upgrade(_w(spark, source).stg_tier_history)
 
 
-def dim_customer_backdated(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = _w(spark, data_dir)
+def dim_customer_backdated(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    w = _w(spark, source)
     return tiers.dim_customer_backdated(w.dim_customer, w.stg_orders)
 
 
-def fct_orders_backdated(spark: SparkSession, data_dir: str) -> DataFrame:
+def fct_orders_backdated(spark: SparkSession, source: str | Warehouse) -> DataFrame:
     from dimforge.plans import marts
-    w = _w(spark, data_dir)
+    w = _w(spark, source)
     dim = tiers.dim_customer_backdated(w.dim_customer, w.stg_orders)
     return marts.fct_orders(w.stg_orders, dim, w.dim_date, w.calendar_size)
 
 
-def fct_orders_unknown_member(spark: SparkSession, data_dir: str) -> DataFrame:
+def fct_orders_unknown_member(spark: SparkSession, source: str | Warehouse) -> DataFrame:
     """Publish the dimension with its unknown member, then return the fact
     whose orphan rows point at that member."""
-    w = _w(spark, data_dir)
+    w = _w(spark, source)
     root = job_root(spark, "unknown_member")
     publish_table(tiers.with_unknown_member(w.dim_customer, reports.UNKNOWN_MEMBER_KEY),
                   "dim_customer_with_unknown", root)
@@ -233,62 +234,76 @@ def fct_orders_unknown_member(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Order change feed --------------------------------------------------------------
 
-def current_orders_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = _w(spark, data_dir)
+def current_orders_from_changes(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    w = _w(spark, source)
     return changes.current_orders_from_changes(w.raw("raw_orders"), w.raw("raw_order_changes"))
 
 
-def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = _w(spark, data_dir)
+def status_transition_counts(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    w = _w(spark, source)
     return changes.status_transition_counts(w.raw("raw_orders"), w.raw("raw_order_changes"))
 
 
-def _stored_fact_and_rollup(spark: SparkSession, w: Warehouse, root: str):
-    fact = publish_table(w.fct_orders, "fct_orders", root)
-    daily = publish_table(w.agg_revenue_daily, "agg_revenue_daily", root)
-    return fact, daily
+def _fact_to_update(w: Warehouse, root: str) -> DataFrame:
+    """The stored fact, or a first full build of it with one copy per order."""
+    if "fct_orders" in w.stored:
+        return w.fct_orders
+    return publish_table(_one_copy_per_order(w).fct_orders, "fct_orders", root)
 
 
-def fct_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full build of the fact, stored; then the change feed applied to it."""
-    w = _w(spark, data_dir)
+def _one_copy_per_order(w: Warehouse) -> Warehouse:
+    orders = w.raw("raw_orders").dropDuplicates(["order_id"])
+    return Warehouse(w.spark, w.data_dir, w.calendar_start, w.calendar_end, w.as_of,
+                     {**w.raw_overrides, "raw_orders": orders}, w.stored)
+
+
+def fct_orders_upsert(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    """The change feed applied to the stored fact, which is built first where
+    the warehouse has none. Applying the same feed again changes nothing."""
+    w = _w(spark, source)
     root = job_root(spark, "fct_orders_upsert")
-    stored_fact, _ = _stored_fact_and_rollup(spark, w, root)
+    stored_fact = _fact_to_update(w, root)
     feed = w.raw("raw_order_changes")
     current = changes.current_orders_from_changes(w.raw("raw_orders"), feed)
-    fact, _, _ = changes.upsert_fact(stored_fact, current, feed, w.stg_customers,
-                                     w.stg_tier_history, w.dim_date, w.calendar_size)
+    fact, _ = changes.upsert_fact(stored_fact, current, feed, w.stg_customers,
+                                  w.stg_tier_history, w.dim_date, w.calendar_size)
     return publish_table(fact, "fct_orders", root)
 
 
-def agg_revenue_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full build stored; then the fact upserted and only touched days of the
-    daily rollup recomputed."""
-    w = _w(spark, data_dir)
+def agg_revenue_daily_refresh(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    """The fact updated from the change feed, then only the touched days of the
+    stored daily rollup recomputed. Tables the warehouse lacks are built first."""
+    w = _w(spark, source)
     root = job_root(spark, "agg_revenue_daily_refresh")
-    stored_fact, stored_daily = _stored_fact_and_rollup(spark, w, root)
+    stored_fact = _fact_to_update(w, root)
+    if "agg_revenue_daily" in w.stored:
+        stored_daily = w.agg_revenue_daily
+    else:
+        before = Warehouse(spark, w.data_dir, w.calendar_start, w.calendar_end, w.as_of,
+                           w.raw_overrides, {**w.stored, "fct_orders": stored_fact})
+        stored_daily = publish_table(before.agg_revenue_daily, "agg_revenue_daily", root)
     feed = w.raw("raw_order_changes")
     current = changes.current_orders_from_changes(w.raw("raw_orders"), feed)
-    fact, dim, touched = changes.upsert_fact(stored_fact, current, feed, w.stg_customers,
-                                             w.stg_tier_history, w.dim_date, w.calendar_size)
+    fact, dim = changes.upsert_fact(stored_fact, current, feed, w.stg_customers,
+                                    w.stg_tier_history, w.dim_date, w.calendar_size)
     new_fact = publish_table(fact, "fct_orders", root)
-    refreshed = changes.refresh_daily(stored_daily, stored_fact, new_fact, dim, touched,
-                                      w.dim_date, w.calendar_size)
+    refreshed = changes.refresh_daily(stored_daily, stored_fact, new_fact, dim,
+                                      changes.changed_order_ids(feed), w.dim_date, w.calendar_size)
     return publish_table(refreshed, "agg_revenue_daily", root)
 
 
 # Validation ---------------------------------------------------------------------
 
-def quarantine_invalid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = _w(spark, data_dir)
+def quarantine_invalid_orders(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    w = _w(spark, source)
     root = job_root(spark, "quarantine_invalid_orders")
     clean, failed = quality.validate_orders(w.raw("raw_orders"))
     publish_table(clean, "clean_orders", root)
     return publish_table(failed, "quarantined_orders", root)
 
 
-def quarantine_invalid_tier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = _w(spark, data_dir)
+def quarantine_invalid_tier_rows(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    w = _w(spark, source)
     root = job_root(spark, "quarantine_invalid_tier_rows")
     clean, failed = quality.validate_tier_rows(w.stg_tier_history, w.raw("raw_customers"))
     publish_table(clean, "clean_tier_history", root)
@@ -297,88 +312,88 @@ def quarantine_invalid_tier_rows(spark: SparkSession, data_dir: str) -> DataFram
 
 # Click stream ---------------------------------------------------------------------
 
-def dedupe_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return web.dedupe_web_events(_w(spark, data_dir).raw("raw_web_events"))
+def dedupe_web_events(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return web.dedupe_web_events(_w(spark, source).raw("raw_web_events"))
 
 
-def web_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def web_sessions(spark: SparkSession, source: str | Warehouse) -> DataFrame:
     """Build the session fact and publish it as a table."""
-    w = _w(spark, data_dir)
+    w = _w(spark, source)
     sessions = web.web_sessions(w.raw("raw_web_events"))
     return publish_table(sessions, "web_sessions", job_root(spark, "web_sessions"))
 
 
-def session_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return web.session_funnel_daily(_w(spark, data_dir).raw("raw_web_events"))
+def session_funnel_daily(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return web.session_funnel_daily(_w(spark, source).raw("raw_web_events"))
 
 
-def stitched_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return web.stitched_web_events(_w(spark, data_dir).raw("raw_web_events"))
+def stitched_web_events(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return web.stitched_web_events(_w(spark, source).raw("raw_web_events"))
 
 
-def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return web.late_arrival_report(_w(spark, data_dir).raw("raw_web_events"))
+def late_arrival_report(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return web.late_arrival_report(_w(spark, source).raw("raw_web_events"))
 
 
-def web_event_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return web.web_event_counts_hourly(_w(spark, data_dir).raw("raw_web_events"))
+def web_event_counts_hourly(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return web.web_event_counts_hourly(_w(spark, source).raw("raw_web_events"))
 
 
-def approx_distinct_visitors_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return web.approx_distinct_visitors_daily(_w(spark, data_dir).raw("raw_web_events"))
+def approx_distinct_visitors_daily(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return web.approx_distinct_visitors_daily(_w(spark, source).raw("raw_web_events"))
 
 
-def top_pages_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return web.top_pages_monthly(_w(spark, data_dir).raw("raw_web_events"))
+def top_pages_monthly(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return web.top_pages_monthly(_w(spark, source).raw("raw_web_events"))
 
 
-def visitor_to_customer_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = _w(spark, data_dir)
+def visitor_to_customer_match(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    w = _w(spark, source)
     return web.visitor_to_customer_match(w.raw("raw_web_events"), w.stg_customers)
 
 
-def order_attribution_last_session(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = _w(spark, data_dir)
+def order_attribution_last_session(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    w = _w(spark, source)
     return web.order_attribution_last_session(w.stg_orders, web.web_sessions(w.raw("raw_web_events")))
 
 
-def sessions_by_acquisition_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = _w(spark, data_dir)
+def sessions_by_acquisition_channel(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    w = _w(spark, source)
     return web.sessions_by_acquisition_channel(web.web_sessions(w.raw("raw_web_events")),
                                                w.stg_customers)
 
 
-def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = _w(spark, data_dir)
+def customer_360(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    w = _w(spark, source)
     return identity.customer_360(w.agg_customer_lifetime, w.dim_customer,
                                  web.web_sessions(w.raw("raw_web_events")))
 
 
-def identity_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    return identity.identity_graph_components(_w(spark, data_dir).raw("raw_web_events"))
+def identity_graph_components(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return identity.identity_graph_components(_w(spark, source).raw("raw_web_events"))
 
 
 # Whole build ------------------------------------------------------------------
 
-def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_warehouse(spark: SparkSession, source: str | Warehouse) -> DataFrame:
     """Build and publish the warehouse; one status row per model and check."""
     from dimforge.plans.build import build_warehouse as build
-    return build(spark, data_dir, job_root(spark, "warehouse"))
+    return build(spark, source, job_root(spark, "warehouse"))
 
 
 # Learned scores -----------------------------------------------------------------
 
-def repeat_purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_purchase_propensity(spark: SparkSession, source: str | Warehouse) -> DataFrame:
     """Chance of ordering again within 90 days, per current customer."""
     from dimforge.plans import scoring
-    w = _w(spark, data_dir)
+    w = _w(spark, source)
     profiles = identity.customer_profiles(w.agg_customer_lifetime, w.dim_customer)
     return scoring.repeat_purchase_propensity(w.stg_orders, profiles, w.as_of)
 
 
-def customer_value_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_value_segments(spark: SparkSession, source: str | Warehouse) -> DataFrame:
     """k-means value segments of current customers."""
     from dimforge.plans import scoring
-    w = _w(spark, data_dir)
+    w = _w(spark, source)
     profiles = identity.customer_profiles(w.agg_customer_lifetime, w.dim_customer)
     return scoring.customer_value_segments(profiles, web.web_sessions(w.raw("raw_web_events")))

@@ -2,7 +2,8 @@
 
 `Warehouse` wires the staging models, calendar, customer dimension, order
 fact and rollups together. Each property is a lazy DataFrame; nothing runs
-until an action, and plans that share a model share its definition.
+until an action, and plans that share a model share its definition. Models
+that are stored already can be given as tables and are then read, not built.
 """
 
 from __future__ import annotations
@@ -16,24 +17,39 @@ from dimforge.plans import marts, rollups, staging
 from dimforge.session import use_utc
 from dimforge.sources.raw import read_raw
 
+STORED_MODELS = ("dim_date", "dim_customer", "fct_orders", "agg_revenue_daily", "agg_customer_lifetime")
+
 
 class Warehouse:
     def __init__(self, spark: SparkSession, data_dir: str,
                  calendar_start: dt.date = marts.CALENDAR_START,
                  calendar_end: dt.date = marts.CALENDAR_END,
                  as_of: dt.date = rollups.AS_OF,
-                 raw_overrides: dict[str, DataFrame] | None = None):
+                 raw_overrides: dict[str, DataFrame] | None = None,
+                 stored: dict[str, DataFrame] | None = None):
         use_utc(spark)
         self.spark = spark
         self.data_dir = data_dir
         self.calendar_start = calendar_start
         self.calendar_end = calendar_end
         self.as_of = as_of
-        self._raw_overrides = dict(raw_overrides or {})
+        self.raw_overrides = dict(raw_overrides or {})
+        self.stored = dict(stored or {})
+        vars(self).update(self.stored)  # a cached property that is set is not computed
+
+    @classmethod
+    def published(cls, spark: SparkSession, data_dir: str, **settings) -> Warehouse:
+        """The warehouse whose marts and rollups are the published tables."""
+        return cls(spark, data_dir, stored={name: spark.table(name) for name in STORED_MODELS}, **settings)
+
+    @classmethod
+    def of(cls, spark: SparkSession, source: str | Warehouse) -> Warehouse:
+        """A warehouse as it is, or the one to build from a folder."""
+        return source if isinstance(source, cls) else cls(spark, source)
 
     def raw(self, name: str) -> DataFrame:
-        if name in self._raw_overrides:
-            return self._raw_overrides[name]
+        if name in self.raw_overrides:
+            return self.raw_overrides[name]
         return read_raw(self.spark, self.data_dir, name)
 
     @cached_property

@@ -21,10 +21,12 @@ from dimforge.operators.dedupe import first_per_key
 from dimforge.session import run_id
 
 
-def write_batch(df: DataFrame, root: str, epoch_id: int) -> None:
-    """Append one micro-batch's rows as a new delta folder."""
-    (df.write.mode("errorifexists")
-     .parquet(f"{root.rstrip('/')}/batch={int(epoch_id)}/run={run_id()}"))
+def write_batch(df: DataFrame, root: str, epoch_id: int) -> DataFrame:
+    """Append one micro-batch's rows as a new delta folder; returns the stored
+    rows, so that later steps don't compute the batch again."""
+    path = f"{root.rstrip('/')}/batch={int(epoch_id)}/run={run_id()}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def read_deltas(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
@@ -45,9 +47,3 @@ def latest_rows(deltas: DataFrame, keys: Sequence[str], version: Sequence[str])
     picked = first_per_key(deltas.drop("run"), list(keys), list(version) + ["batch"],
                            descending=True)
     return picked.drop("batch")
-
-
-def batch_bounds(df: DataFrame, column: str):
-    """(min, max) of a column in a micro-batch; one row reaches the driver."""
-    row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    return row["lo"], row["hi"]

@@ -2,23 +2,20 @@
 
 Files arrive in collector order (received_at). Each micro-batch keeps the
 first received copy of every event id it holds, drops ids already stored,
-and appends the rest. Retries arrive within a bounded horizon after the
-first copy, so only stored rows received after (batch start - horizon) are
-read to find earlier copies: the lookup is bounded by the horizon, not by
-the size of the table, and Parquet statistics skip older files.
+and appends the rest. An id counts as stored however long ago it came, so the
+lookup reads the id column of the whole clean table, and nothing else of it;
+the ids are matched against the batch first, which keeps the history out of
+the shuffle when the batch is small enough to be sent to it.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dimforge.operators.dedupe import first_per_key
 from dimforge.session import use_utc
 from dimforge.sources.raw import RAW_WEB_EVENTS
-from dimforge.streaming.deltas import batch_bounds, read_deltas, write_batch
+from dimforge.streaming.deltas import read_deltas, write_batch
 
 EVENT_COLUMNS = [f.name for f in RAW_WEB_EVENTS.fields]
 
@@ -29,21 +26,20 @@ def clean_events(spark: SparkSession, clean_root: str) -> DataFrame:
                          ["event_id"], ["received_at"])
 
 
-def new_first_copies(spark: SparkSession, batch: DataFrame, clean_root: str,
-                     retry_horizon: dt.timedelta) -> DataFrame:
+def clean_files(root: str) -> str:
+    """Where `run_event_dedupe` on `root` leaves the files of the clean table."""
+    return f"{root}/clean/batch=*/run=*"
+
+
+def new_first_copies(spark: SparkSession, batch: DataFrame, clean_root: str) -> DataFrame:
     """First copies in `batch` of events not yet stored."""
     first = first_per_key(batch.select(*EVENT_COLUMNS), ["event_id"], ["received_at"])
-    lo, _ = batch_bounds(batch, "received_at")
-    if lo is None:
-        return first.limit(0)
-    recent = (read_deltas(spark, clean_root, RAW_WEB_EVENTS)
-              .where(F.col("received_at") >= F.lit(lo - retry_horizon))
-              .select("event_id"))
-    return first.join(recent, "event_id", "left_anti")
+    stored = read_deltas(spark, clean_root, RAW_WEB_EVENTS).select("event_id")
+    seen = stored.join(batch.select("event_id"), "event_id", "left_semi")
+    return first.join(seen, "event_id", "left_anti")
 
 
 def run_event_dedupe(spark: SparkSession, events_dir: str, root: str,
-                     retry_horizon: dt.timedelta = dt.timedelta(hours=6),
                      max_files_per_trigger: int = 1000) -> DataFrame:
     """Consume all available event files (restartable from `root`) and
     return the clean events table."""
@@ -51,8 +47,9 @@ def run_event_dedupe(spark: SparkSession, events_dir: str, root: str,
     clean_root = f"{root}/clean"
 
     def ingest(batch: DataFrame, epoch_id: int) -> None:
-        write_batch(new_first_copies(spark, batch, clean_root, retry_horizon), clean_root,
-                    epoch_id)
+        batch.persist()
+        write_batch(new_first_copies(spark, batch, clean_root), clean_root, epoch_id)
+        batch.unpersist()
 
     stream = (spark.readStream.schema(RAW_WEB_EVENTS)
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(events_dir))

@@ -1,8 +1,8 @@
 """Hourly click counts per event type, maintained from the click stream.
 
-Events are deduplicated by id within the lateness horizon, then counted per
-(hour, event type, visitor) by a watermarked streaming aggregation in update
-mode: late events update their window's counts until the watermark passes.
+Events first go through the clean table, which holds every event id once; its
+new rows are counted per (hour, event type, visitor) by a watermarked streaming
+aggregation in update mode: late events update their window's counts until the watermark passes.
 Each batch appends the changed visitor-level counts as a delta folder, then
 recomputes the hourly rows of just the windows it touched from the latest
 visitor-level counts of those windows (a set bounded by the lateness
@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from dimforge.session import use_utc
 from dimforge.sources.raw import RAW_WEB_EVENTS
 from dimforge.streaming.deltas import latest_rows, read_deltas, write_batch
+from dimforge.streaming.event_dedupe import clean_files, run_event_dedupe
 
 LATENESS = dt.timedelta(days=3)
 CLOCK_SKEW_ALLOWANCE = dt.timedelta(hours=1)
@@ -48,11 +49,15 @@ def stored_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_windows(spark: SparkSession, batch: DataFrame, root: str, epoch_id: int) -> None:
-    """Store the batch's visitor counts, then recompute its windows' rows."""
+    """Store the batch's visitor counts, then recompute its windows' rows.
+
+    Stored counts of windows before the batch's first one are not read."""
     visitor_root = f"{root}/visitors"
-    write_batch(batch, visitor_root, epoch_id)
-    touched = batch.select("window_start", "event_type").distinct()
+    stored = write_batch(batch, visitor_root, epoch_id)
+    touched = stored.select("window_start", "event_type").distinct()
+    first_window = stored.agg(F.min("window_start")).first()[0]
     latest = latest_rows(read_deltas(spark, visitor_root, VISITOR_SCHEMA)
+                         .where(F.col("window_start") >= F.lit(first_window))
                          .join(touched, ["window_start", "event_type"], "left_semi"),
                          ["window_start", "event_type", "anonymous_id"], [])
     hourly = (latest.groupBy("window_start", "event_type")
@@ -68,10 +73,10 @@ def run_hourly_counts(spark: SparkSession, events_dir: str, root: str,
     return the stored hourly table."""
     use_utc(spark)
     delay = f"{int((lateness + CLOCK_SKEW_ALLOWANCE).total_seconds())} seconds"
+    run_event_dedupe(spark, events_dir, f"{root}/events", max_files_per_trigger)
     counts = (spark.readStream.schema(RAW_WEB_EVENTS)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(events_dir)
+              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(clean_files(f"{root}/events"))
               .withWatermark("event_timestamp", delay)
-              .dropDuplicatesWithinWatermark(["event_id"])
               .groupBy(F.window("event_timestamp", "1 hour").alias("w"), "event_type",
                        "anonymous_id")
               .agg(F.count(F.lit(1)).alias("events"))

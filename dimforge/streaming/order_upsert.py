@@ -3,8 +3,9 @@
 The change feed is read as a stream of files. Every micro-batch reduces its
 changes to the latest per order and appends them, with their version
 (changed_at, change_id) and a delete flag, as a delta folder. The current
-table is the seed (the order extract, one row per order, older than any
-change) plus all deltas reduced to the greatest version per order, deletes
+table starts from a seed (the order extract of the first run, one row per
+order, older than any change), stored as the first delta, so a newer extract
+never changes history. It is all deltas reduced to the greatest version per order, deletes
 removed. Because the reduction compares versions, late, replayed and
 reprocessed changes never override newer state, and the outcome does not
 depend on where the stream was stopped and restarted.
@@ -22,6 +23,8 @@ from dimforge.sources.raw import ORDER_FIELDS, RAW_ORDER_CHANGES, RAW_ORDERS
 from dimforge.streaming.deltas import latest_rows, read_deltas, write_batch
 
 SEED_VERSION = "0001-01-01 00:00:00"
+SEED_BATCH = -1
+SEEDED_SCHEMA = T.StructType([T.StructField("seeded", T.BooleanType())])
 
 STATE_SCHEMA = T.StructType(list(RAW_ORDERS.fields) + [
     T.StructField("changed_at", T.TimestampType()),
@@ -42,21 +45,29 @@ def seed_rows(orders: DataFrame) -> DataFrame:
         F.lit(-1).cast("long").alias("change_id"), F.lit(False).alias("deleted"))
 
 
-def current_orders(spark: SparkSession, seed: DataFrame, delta_root: str) -> DataFrame:
-    """Seed plus all deltas, latest version per order, deletes removed."""
-    deltas = read_deltas(spark, delta_root, STATE_SCHEMA)
-    seeded = seed_rows(seed).withColumn("batch", F.lit(-1).cast("long")).withColumn(
-        "run", F.lit(""))
-    latest = latest_rows(seeded.unionByName(deltas), ["order_id"], ["changed_at", "change_id"])
+def store_seed(spark: SparkSession, orders: DataFrame, root: str) -> None:
+    """Store the seed once. The mark `seeded` is written after it, so a
+    run that was stopped half way stores it again."""
+    done = f"{root}/seeded"
+    if read_deltas(spark, done, SEEDED_SCHEMA).isEmpty():
+        write_batch(seed_rows(orders), f"{root}/deltas", SEED_BATCH)
+        write_batch(spark.createDataFrame([(True,)], SEEDED_SCHEMA), done, SEED_BATCH)
+
+
+def current_orders(spark: SparkSession, delta_root: str) -> DataFrame:
+    """All deltas, latest version per order, deletes removed."""
+    latest = latest_rows(read_deltas(spark, delta_root, STATE_SCHEMA), ["order_id"],
+                         ["changed_at", "change_id"])
     return latest.where(~F.col("deleted")).select(*ORDER_FIELDS)
 
 
 def run_order_upsert(spark: SparkSession, seed: DataFrame, changes_dir: str, root: str,
                      max_files_per_trigger: int = 1000) -> DataFrame:
     """Consume all available change files (restartable from `root`) and
-    return the current orders table."""
+    return the current orders table. `seed` counts in the first run only."""
     use_utc(spark)
     delta_root = f"{root}/deltas"
+    store_seed(spark, seed, root)
 
     def merge_batch(batch: DataFrame, epoch_id: int) -> None:
         latest = first_per_key(_state_rows(batch), ["order_id"], ["changed_at", "change_id"],
@@ -69,4 +80,4 @@ def run_order_upsert(spark: SparkSession, seed: DataFrame, changes_dir: str, roo
              .option("checkpointLocation", f"{root}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return current_orders(spark, seed, delta_root)
+    return current_orders(spark, delta_root)

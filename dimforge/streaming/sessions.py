@@ -1,7 +1,7 @@
 """Continuous sessionization of the click stream.
 
-Events are deduplicated by id within the lateness horizon (Spark's state
-store), then grouped by visitor into `applyInPandasWithState`, whose state
+Events first go through the clean table, which holds every event id once; its
+new rows are grouped by visitor into `applyInPandasWithState`, whose state
 holds only the visitor's session summaries (start, end, count, first email,
 flags) that late events may still change. Merging a new event into session
 summaries needs no raw events: every session within `gap` of the event
@@ -27,6 +27,7 @@ from dimforge.functions.columns import email_or_null
 from dimforge.session import use_utc
 from dimforge.sources.raw import RAW_WEB_EVENTS
 from dimforge.streaming.deltas import latest_rows, read_deltas, write_batch
+from dimforge.streaming.event_dedupe import clean_files, run_event_dedupe
 
 GAP = dt.timedelta(minutes=30)
 LATENESS = dt.timedelta(days=3)
@@ -161,10 +162,10 @@ def run_session_stream(spark: SparkSession, events_dir: str, root: str,
     horizon = lateness + CLOCK_SKEW_ALLOWANCE
     keep_us = gap_us
     delay = f"{int(horizon.total_seconds())} seconds"
+    run_event_dedupe(spark, events_dir, f"{root}/events", max_files_per_trigger)
     events = (spark.readStream.schema(RAW_WEB_EVENTS)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(events_dir)
+              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(clean_files(f"{root}/events"))
               .withWatermark("event_timestamp", delay)
-              .dropDuplicatesWithinWatermark(["event_id"])
               .select("anonymous_id", "event_timestamp", "event_type",
                       email_or_null("customer_email").alias("email")))
 

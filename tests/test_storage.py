@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import pytest
 
+from dimforge import jobs
 from dimforge.plans.build import build_warehouse
+from dimforge.plans.warehouse import Warehouse
 from dimforge.sources.csv_load import SOURCES, load_raw_sources, write_csv_source
 from dimforge.sources.store import publish_table
 from tests import fixtures
@@ -55,3 +57,24 @@ def test_failed_check_skips_downstream(spark, tmp_path, sf001):
     for node in ("dim_customer", "fct_orders", "agg_revenue_daily", "agg_customer_lifetime",
                  "dq_revenue_totals", "dq_lifetime_totals"):
         assert status[node] == ("skipped", None)
+
+
+def rounded(df):
+    return sorted((tuple(round(v, 2) if isinstance(v, float) else v for v in r) for r in df.collect()), key=str)
+
+
+def test_reports_run_from_published_tables(spark, tmp_path, golden_folder):
+    build_warehouse(spark, golden_folder, f"{tmp_path}/wh")
+    published = Warehouse.published(spark, golden_folder)
+    for report in (jobs.revenue_trend_monthly, jobs.tier_distribution, jobs.dq_revenue_totals):
+        got = report(spark, published)
+        assert "raw_orders" not in got._jdf.queryExecution().executedPlan().toString()
+        assert rounded(got) == rounded(report(spark, golden_folder))
+
+
+def test_change_feed_applies_again_without_effect(spark, sf0001):
+    fact = jobs.fct_orders_upsert(spark, sf0001)
+    daily = jobs.agg_revenue_daily_refresh(spark, sf0001)
+    stored = Warehouse(spark, sf0001, stored={"fct_orders": fact, "agg_revenue_daily": daily})
+    assert rounded(jobs.fct_orders_upsert(spark, stored)) == rounded(fact)
+    assert rounded(jobs.agg_revenue_daily_refresh(spark, stored)) == rounded(daily)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from dimforge.plans import changes, web
 from dimforge.sources.raw import read_raw
-from dimforge.streaming.event_dedupe import run_event_dedupe
+from dimforge.streaming.deltas import write_batch
+from dimforge.streaming.event_dedupe import clean_events, new_first_copies, run_event_dedupe
 from dimforge.streaming.hourly_counts import run_hourly_counts
 from dimforge.streaming.order_upsert import run_order_upsert
 from dimforge.streaming.sessions import run_session_stream
@@ -60,10 +61,30 @@ def test_order_upsert_stream_restarts(spark, sf0001, folder):
     feed(paths, f"{folder}/in", 3)
     run_order_upsert(spark, orders, f"{folder}/in", f"{folder}/job")
     feed(paths, f"{folder}/in", len(paths))
-    got = run_order_upsert(spark, orders, f"{folder}/in", f"{folder}/job")
+    got = run_order_upsert(spark, orders.limit(0), f"{folder}/in", f"{folder}/job")
     same(got, changes.current_orders_from_changes(orders, feed_rows))
 
 
+@pytest.mark.parametrize("run, batch_job", [(run_event_dedupe, web.dedupe_web_events),
+                                            (run_session_stream, web.web_sessions),
+                                            (run_hourly_counts, web.web_event_counts_hourly)])
+def test_reused_event_ids_count_once(spark, odd, folder, run, batch_job):
+    events = read_raw(spark, odd, "raw_web_events")
+    paths = arrival_files(events, "received_at", f"{folder}/prep")
+    feed(paths, f"{folder}/in", 3)
+    run(spark, f"{folder}/in", f"{folder}/job")
+    feed(paths, f"{folder}/in", len(paths))
+    same(run(spark, f"{folder}/in", f"{folder}/job"), batch_job(events))
+
+
+def test_replayed_batch_stores_nothing_twice(spark, sf0001, folder):
+    """A batch whose rows were written before its progress was saved comes again."""
+    events = read_raw(spark, sf0001, "raw_web_events")
+    write_batch(new_first_copies(spark, events, folder), folder, 0)
+    assert new_first_copies(spark, events, folder).isEmpty()
+    same(clean_events(spark, folder), web.dedupe_web_events(events))
+
+
 def test_event_dedupe_stream_restarts(spark, sf0001, folder):
     events = read_raw(spark, sf0001, "raw_web_events")
     paths = arrival_files(events, "received_at", f"{folder}/prep")
