@@ -10,6 +10,7 @@ be hot are salted explicitly (`salt_hot_keys`, `salted_join`).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -43,22 +44,37 @@ def left_join_skip_null_keys(left: DataFrame, right: DataFrame, left_key: str,
     return joined.select(*left.columns, *found)
 
 
-def hot_keys(df: DataFrame, key: str, support: float = 0.01) -> list:
-    """Keys that may hold more than `support` of the rows of `df`.
+def hot_keys(df: DataFrame, key: str, support: float | None = None) -> dict:
+    """Keys that hold more than `support` of the rows of `df`, each with the
+    number of tasks to spread it over, so that none gets more than that share.
 
-    One pass of Spark's frequent-items sketch (map-side, no shuffle of
-    rows); the answer has at most about 1/support keys, so it is a bounded
-    list by construction. It may include a few keys that are not hot, which
-    only costs a little replication when salting.
+    `support` is one shuffle partition's share of the rows, and 1 % at most.
+    One pass of Spark's top-k sketch (map-side, no shuffle of rows) finds the
+    keys and their approximate counts. There are fewer than 1/support of them,
+    and their tasks add up to at most 2/support, however large the data.
     """
-    row = df.select(key).where(F.col(key).isNotNull()).freqItems([key], support).first()
-    return sorted(k for k in (row[0] or []) if k is not None)
+    if support is None:
+        support = min(0.01, 1 / int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    k = math.ceil(1 / support)
+    found = df.select(F.col(key).alias("_k")).where("_k is not null").agg(
+        F.expr(f"approx_top_k(_k, {k}, {8 * k})").alias("top"), F.count("_k").alias("rows")).first()
+    share = support * found["rows"]
+    return {item: 2 ** math.ceil(math.log2(count / share))
+            for item, count in found["top"] or [] if count > share}
+
+
+def _tasks(key: str, hot: dict) -> Column:
+    """Over how many tasks the rows of a key spread: 1 unless it is hot."""
+    found = F.when(F.lit(False), 1)
+    for n in sorted(set(hot.values())):
+        found = found.when(F.col(key).isin([k for k, tasks in hot.items() if tasks == n]), n)
+    return found.otherwise(1)
 
 
 def salt_hot_keys(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                  hot: list, spread_by: str, buckets: int = 16) -> tuple[DataFrame, DataFrame]:
-    """Add a `_salt` column to both sides so that rows of hot keys spread
-    over `buckets` join tasks.
+                  hot: dict, spread_by: str) -> tuple[DataFrame, DataFrame]:
+    """Add a `_salt` column to both sides so that rows of the keys in `hot`
+    spread over as many join tasks as it says.
 
     Left rows of a hot key get a salt from a hash of `spread_by`; right rows
     of a hot key are repeated once per salt value (hot keys have few right
@@ -67,18 +83,15 @@ def salt_hot_keys(left: DataFrame, right: DataFrame, left_key: str, right_key: s
     """
     if not hot:
         return (left.withColumn("_salt", F.lit(0)), right.withColumn("_salt", F.lit(0)))
-    is_hot_left = F.col(left_key).isin(hot)
-    is_hot_right = F.col(right_key).isin(hot)
-    salted_left = left.withColumn("_salt", F.when(
-        is_hot_left, F.pmod(F.xxhash64(F.col(spread_by)), F.lit(buckets)).cast("int"))
-        .otherwise(F.lit(0)))
-    salted_right = right.withColumn("_salt", F.explode(F.when(
-        is_hot_right, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))))
+    salted_left = left.withColumn(
+        "_salt", F.pmod(F.xxhash64(F.col(spread_by)), _tasks(left_key, hot)).cast("int"))
+    salted_right = right.withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), _tasks(right_key, hot) - 1)))
     return salted_left, salted_right
 
 
 def salted_join(left: DataFrame, right: DataFrame, key: str, how: str, spread_by: str,
-                support: float = 0.01, buckets: int = 16, hot: list | None = None,
+                support: float | None = None, hot: dict | None = None,
                 detect_on: DataFrame | None = None) -> DataFrame:
     """Equi join on `key` (same name on both sides) that salts the keys
     holding more than `support` of the left rows, as found by `hot_keys`.
@@ -93,14 +106,14 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, how: str, spread_by
         hot = hot_keys(detect_on if detect_on is not None else left, key, support)
     if not hot:
         return left.join(right, key, how)
-    salted_left, salted_right = salt_hot_keys(left, right, key, key, hot, spread_by, buckets)
+    salted_left, salted_right = salt_hot_keys(left, right, key, key, hot, spread_by)
     return salted_left.join(salted_right, [key, "_salt"], how).drop("_salt")
 
 
 def point_in_time_join(facts: DataFrame, versions: DataFrame, fact_key: str,
                        version_key: str, at: Column, valid_from: str,
                        valid_to: str, bypass: str | None = None,
-                       spread_by: str | None = None, hot: list | None = None) -> DataFrame:
+                       spread_by: str | None = None, hot: dict | None = None) -> DataFrame:
     """Left as-of join: each fact row meets every version of its key that is
     valid at `at` (closed interval, NULL end open), or a row with NULL
     version columns when none is.

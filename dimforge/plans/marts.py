@@ -148,11 +148,11 @@ def fct_orders(stg_orders: DataFrame, dim_cust: DataFrame, calendar: DataFrame,
     Orders with no valid version keep a NULL key (orphans). An email shared
     by two CRM customers yields one row per matching version. Buyer emails
     with a large share of the orders (a shared placeholder address, a
-    corporate account) are found with a frequent-items sketch and salted in
+    corporate account) are found with a top-k sketch and salted in
     the join.
     """
     orders = stg_orders.withColumn("_day", utc_date("order_timestamp"))
-    hot = hot_keys(orders, "customer_email") if salt_hot_emails else []
+    hot = hot_keys(stg_orders, "customer_email") if salt_hot_emails else {}
     versions = dim_cust.select("customer_key", "email", "tier_valid_from",
                                "tier_valid_to", "is_guest")
     joined = point_in_time_join(orders, versions, fact_key="customer_email",

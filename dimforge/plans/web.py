@@ -155,8 +155,9 @@ def visitor_to_customer_match(raw_web_events: DataFrame, stg_customers: DataFram
                         .getField("email").alias("visitor_email"),
                         F.count_distinct("email").alias("emails_seen")))
     crm = (stg_customers.where(F.col("email").isNotNull()).groupBy("email")
-           .agg(F.min("crm_id").alias("crm_id")))
-    return (per_visitor.join(crm, per_visitor["visitor_email"] == crm["email"], "left")
+           .agg(F.min("crm_id").alias("crm_id"))).withColumnRenamed("email", "visitor_email")
+    # One mailbox may be shared by a large part of all visitors.
+    return (salted_join(per_visitor, crm, "visitor_email", "left", spread_by="anonymous_id")
             .select("anonymous_id", "visitor_email", "emails_seen", "crm_id"))
 
 
@@ -230,17 +231,19 @@ def sessions_by_acquisition_channel(sessions: DataFrame, stg_customers: DataFram
     several CRM records share the email); sessions without an email or
     without a CRM match form the NULL channel.
 
-    CRM customers are reduced to one row per email before the join, and
-    sessions without an email bypass it.
+    Sessions are counted per day and email before the join, and CRM customers
+    reduced to one row per email; sessions without an email bypass it.
     """
     channel = (stg_customers.where(F.col("email").isNotNull()).groupBy("email")
                .agg(F.min(F.struct("crm_id", "acquisition_channel"))
                     .getField("acquisition_channel").alias("acquisition_channel")))
-    s = sessions.select(utc_date("session_start").alias("session_date"),
-                        F.col("customer_email").alias("email"), "converted")
+    s = (sessions.groupBy(utc_date("session_start").alias("session_date"),
+                          F.col("customer_email").alias("email"))
+         .agg(F.count(F.lit(1)).alias("_sessions"),
+              F.count(F.when(F.col("converted"), 1)).alias("_converted")))
     joined = left_join_skip_null_keys(s, channel, "email")
     return (joined.groupBy("session_date", "acquisition_channel")
-            .agg(F.count(F.lit(1)).alias("sessions"),
-                 F.count(F.when(F.col("converted"), 1)).alias("converted_sessions"))
+            .agg(F.sum("_sessions").alias("sessions"),
+                 F.sum("_converted").alias("converted_sessions"))
             .select("session_date", "acquisition_channel", "sessions", "converted_sessions",
                     (F.col("converted_sessions") / F.col("sessions")).alias("conversion_rate")))

@@ -199,7 +199,8 @@ def test_salted_join_equals_plain_join(spark):
     left = spark.createDataFrame(rows, "k string, id long")
     right = spark.createDataFrame([("hot", "H1"), ("hot", "H2"), ("k1", "A"), ("zz", "Z")],
                                   "k string, attr string")
-    assert "hot" in hot_keys(left, "k", 0.1)
+    assert hot_keys(left, "k", 0.1) == {"hot": 4}  # a third of the rows, in shares under a tenth
+    assert hot_keys(left.where("k is null"), "k") == {}
     for how in ("left", "inner"):
         got = sorted(salted_join(left, right, "k", how, spread_by="id", support=0.1)
                      .select("k", "id", "attr").collect(), key=str)
