@@ -95,7 +95,7 @@ def dq_lifetime_totals(spark: SparkSession, source: str | Warehouse) -> DataFram
 
 def dq_orphan_orders(spark: SparkSession, source: str | Warehouse) -> DataFrame:
     w = _w(spark, source)
-    return reports.dq_orphan_orders(w.fct_orders, w.dim_customer)
+    return reports.dq_orphan_orders(w.fct_orders, w.dim_customer, w.stg_orders)
 
 
 def dq_duplicate_crm_emails(spark: SparkSession, source: str | Warehouse) -> DataFrame:

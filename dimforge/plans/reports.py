@@ -148,15 +148,19 @@ def orphan_revenue_monthly(fct: DataFrame) -> DataFrame:
                  .alias("orphan_net_revenue")))
 
 
-def dq_orphan_orders(fct: DataFrame, dim_cust: DataFrame) -> DataFrame:
+def dq_orphan_orders(fct: DataFrame, dim_cust: DataFrame,
+                     stg_orders: DataFrame | None = None) -> DataFrame:
     """Fact rows without a customer key and why: no_email, no_member or
-    not_covered (the email has versions, none valid on the order date)."""
+    not_covered (the email has versions, none valid on the order date).
+
+    Emails with many orders are looked up in the staged orders where given,
+    which are cheaper to read than a fact that is not stored."""
     orphans = fct.where(F.col("customer_key").isNull())
     members = (dim_cust.where(F.col("email").isNotNull())
                .select(F.col("email").alias("customer_email")).distinct()
                .withColumn("_member", F.lit(True)))
     flagged = (salted_join(orphans.where(F.col("customer_email").isNotNull()), members,
-                           "customer_email", "left", spread_by="order_id")
+                           "customer_email", "left", spread_by="order_id", detect_on=stg_orders)
                .unionByName(orphans.where(F.col("customer_email").isNull())
                             .withColumn("_member", F.lit(None).cast("boolean"))))
     reason = (F.when(F.col("customer_email").isNull(), F.lit("no_email"))

@@ -2,9 +2,9 @@
 
 Each source folder holds UTF-8 CSV files with a header row; NULL is an
 empty unquoted field, text is quoted (so surrounding spaces, tabs and line
-breaks survive), dates are yyyy-MM-dd and timestamps ISO-8601 in UTC. The
-files are parsed with the declared schema (no type inference), so every
-executor parses its files independently and no sampling pass runs.
+breaks survive), dates are yyyy-MM-dd and timestamps ISO-8601 in UTC. Unless
+asked to infer types, the load parses with the declared schema, so every
+executor parses its files independently and no extra pass runs.
 """
 
 from __future__ import annotations
@@ -34,9 +34,19 @@ CSV_OPTIONS = {
 SOURCES = ["raw_customers", "raw_tier_history", "raw_orders", "raw_web_events"]
 
 
-def read_csv_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Parse one source folder with its declared schema."""
-    return spark.read.options(**CSV_OPTIONS).schema(SCHEMAS[name]).csv(folder)
+def read_csv_source(spark: SparkSession, folder: str, name: str, infer_schema: bool = False,
+                    multi_line: bool = True) -> DataFrame:
+    """Parse one source folder with its declared schema, or with column types
+    taken from one more pass over the files (`infer_schema`).
+
+    With line breaks inside values (`multi_line`) each file is read by one task,
+    so exports should come as many files of moderate size; without them Spark
+    splits large files.
+    """
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", multi_line)
+    if infer_schema:
+        return reader.option("inferSchema", True).csv(folder)
+    return reader.schema(SCHEMAS[name]).csv(folder)
 
 
 def write_csv_source(df: DataFrame, folder: str) -> None:
@@ -46,16 +56,19 @@ def write_csv_source(df: DataFrame, folder: str) -> None:
 
 
 def load_raw_sources(spark: SparkSession, csv_root: str, table_root: str,
-                     sources: list[str] | None = None) -> DataFrame:
+                     sources: list[str] | None = None, infer_schema: bool = False,
+                     single_line: tuple[str, ...] = ()) -> DataFrame:
     """Load `<csv_root>/<source>/` into raw tables and report row counts.
 
     Each load writes a new build of the table and re-points the table name,
-    so a rerun replaces the previous load instead of appending to it.
+    so a rerun replaces the previous load instead of appending to it. Sources in
+    `single_line` have no line breaks inside values and are read in splits.
     """
     use_utc(spark)
     counts = []
     for name in sources or SOURCES:
-        table = publish_table(read_csv_source(spark, f"{csv_root}/{name}", name), name, table_root)
+        rows = read_csv_source(spark, f"{csv_root}/{name}", name, infer_schema, name not in single_line)
+        table = publish_table(rows, name, table_root)
         counts.append((name, table.count()))
     return spark.createDataFrame(counts, "table_name string, row_count long").select(
         "table_name", F.col("row_count").cast("long"))

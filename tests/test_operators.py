@@ -230,3 +230,19 @@ def test_left_join_spreads_rows_without_a_key(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_a_mailbox_shared_by_most_visitors(spark):
+    from dimforge.plans.web import sessions_by_acquisition_channel, visitor_to_customer_match
+    customers = spark.createDataFrame([("C2", "a@x.org", "ads"), ("C1", "a@x.org", "search"), ("C3", "b@x.org", "ads")],
+                                      "crm_id string, email string, acquisition_channel string")
+    visits = spark.range(600).selectExpr(
+        "concat('v', id) as anonymous_id", "concat('e', id) as event_id",
+        "timestamp'2025-03-01 08:00:00' as event_timestamp",
+        "case when id % 3 > 0 then 'a@x.org' when id % 2 = 0 then 'b@x.org' end as customer_email")
+    found = visitor_to_customer_match(visits, customers).groupBy("crm_id").count().collect()
+    assert sorted(map(tuple, found)) == [("C1", 400), ("C3", 100)]
+    sessions = visits.selectExpr("event_timestamp as session_start", "customer_email",
+                                 "customer_email is null as converted")
+    found = sessions_by_acquisition_channel(sessions, customers).drop("session_date").collect()
+    assert sorted(map(tuple, found), key=str) == [("ads", 100, 0, 0.0), ("search", 400, 0, 0.0), (None, 100, 100, 1.0)]

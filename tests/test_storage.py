@@ -8,7 +8,7 @@ import pytest
 from dimforge import jobs
 from dimforge.plans.build import build_warehouse
 from dimforge.plans.warehouse import Warehouse
-from dimforge.sources.csv_load import SOURCES, load_raw_sources, write_csv_source
+from dimforge.sources.csv_load import SOURCES, load_raw_sources, read_csv_source, write_csv_source
 from dimforge.sources.store import publish_table
 from tests import fixtures
 
@@ -34,6 +34,15 @@ def test_csv_round_trip(spark, tmp_path):
         assert loaded == sorted(raw[name].collect(), key=str)
 
 
+def test_csv_types_can_be_inferred(spark, tmp_path):
+    orders = fixtures.golden(spark)["raw_orders"]
+    write_csv_source(orders, f"{tmp_path}/raw_orders")
+    found = read_csv_source(spark, f"{tmp_path}/raw_orders", "raw_orders", infer_schema=True, multi_line=False)
+    types = dict(found.dtypes)
+    assert found.columns == orders.columns and found.count() == orders.count()
+    assert types["order_timestamp"] == "timestamp" and types["net_amount"] == "double"
+
+
 @pytest.fixture()
 def golden_folder(spark, tmp_path):
     for name, df in fixtures.golden(spark).items():
