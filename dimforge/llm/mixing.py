@@ -5,77 +5,75 @@ Each source is cut into blocks of equal size. Block k of a source with weight
 w may not come before slot floor(k/w) and is due by slot ceil((k+1)/w); taking
 the released block with the earliest deadline at every slot meets all of
 these, so no source is ever a whole block ahead of or behind its weight.
-The schedule repeats after a cycle, so it is made once for a cycle and each
-block looks up its slot; its cost does not depend on the number of blocks.
+Releases and deadlines follow from the weights as given, in whole numbers, so
+nothing adds up however long the stream is. The schedule needs a few
+microseconds and eight bytes for each block, not for each document.
 
 When a source runs out, the others share its slots in proportion to their
-weights, in a new phase with a cycle of its own. No document is repeated,
-dropped or moved between sources.
+weights, in a new phase. No document is repeated, dropped or moved between
+sources.
 """
 
 from __future__ import annotations
 
 import heapq
-import json
+from array import array
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Slots of a cycle; weights are rounded to this many parts.
-CYCLE = 1000
+#: Parts that the weights of a phase are measured in.
+PARTS = 1 << 62
 #: Runs that a source is cut into for its running total.
 RUNS = 4096
+#: Blocks whose slots share a row of the schedule.
+ROW = 1024
 
 
-def cycle_shares(weights: list[float], cycle: int) -> list[int]:
-    """Whole slots of a cycle for each weight: in proportion, at least one."""
-    spare = cycle - len(weights)
-    exact = [w / sum(weights) * spare for w in weights]
-    shares = [1 + int(x) for x in exact]
-    by_rest = sorted(range(len(weights)), key=lambda i: (int(exact[i]) - exact[i], i))
-    for i in by_rest[:cycle - sum(shares)]:
-        shares[i] += 1
-    return shares
-
-
-def cycle_slots(shares: list[int]) -> list[list[int]]:
-    """Slots of each source in a cycle of sum(shares) slots, earliest deadline first."""
-    cycle = sum(shares)
-    released: list[list[tuple[int, int]]] = [[] for _ in range(cycle)]
-    for i, share in enumerate(shares):
-        for k in range(share):
-            released[k * cycle // share].append((-(-(k + 1) * cycle // share), i))
-    waiting: list[tuple[int, int]] = []
-    slots: list[list[int]] = [[] for _ in shares]
-    for slot in range(cycle):
-        for block in released[slot]:
-            heapq.heappush(waiting, block)
-        _, i = heapq.heappop(waiting)
-        slots[i].append(slot)
-    return slots
-
-
-def schedule(blocks: dict[str | None, int], weights: dict[str | None, float]) -> list[dict]:
-    """Phases of the interleaving: for each source and phase the first and last
-    block it covers, the slot the phase starts at, its cycle and its slots."""
+def schedule(blocks: dict[str | None, int], weights: dict[str | None, float]) -> dict[str | None, array]:
+    """The slot of every block of each source, earliest deadline first."""
     left = {s: n for s, n in blocks.items() if n > 0}
-    done = dict.fromkeys(left, 0)
-    start, rows = 0, []
+    slots = {s: array("q") for s in left}
+    slot = 0
     while left:
         active = sorted(left, key=lambda s: (s is None, s))
-        cycle = max(CYCLE, 4 * len(active))
-        shares = cycle_shares([weights[s] for s in active], cycle)
-        slots = cycle_slots(shares)
-        cycles = min(-(-left[s] // n) for s, n in zip(active, shares))
-        for s, n, own in zip(active, shares, slots):
-            taken = min(left[s], cycles * n)
-            rows.append({"_source": s, "_first": done[s], "_last": done[s] + taken - 1,
-                         "_start": start, "_cycle": cycle, "_slots": own})
-            done[s] += taken
-            left[s] -= taken
-        left = {s: n for s, n in left.items() if n}
-        start += cycles * cycle
-    return rows
+        heaviest = max(weights[s] for s in active)
+        shares = [weights[s] / heaviest for s in active]
+        parts = [max(1, int(x / sum(shares) * PARTS)) for x in shares]
+        whole = sum(parts)
+        ends = [len(slots[s]) + left[s] for s in active]
+        own = [slots[s] for s in active]
+        start, done = slot, [0] * len(active)
+        # A source has one block at a time, either released or still to come.
+        released = [(-(-whole // n), i) for i, n in enumerate(parts)]
+        heapq.heapify(released)
+        coming: list[tuple[int, int]] = []
+        while True:
+            while coming and coming[0][0] <= slot - start:
+                i = heapq.heappop(coming)[1]
+                heapq.heappush(released, (-(-(done[i] + 1) * whole // parts[i]), i))
+            i = heapq.heappop(released)[1]
+            own[i].append(slot)
+            slot += 1
+            if len(own[i]) == ends[i]:
+                break
+            done[i] += 1
+            heapq.heappush(coming, (done[i] * whole // parts[i], i))
+        left = {s: end - len(slots[s]) for s, end in zip(active, ends) if end > len(slots[s])}
+    return slots
+
+
+def _table(spark: SparkSession, slots: dict[str | None, array]) -> DataFrame:
+    """`_source, _row, _slots`: the schedule, with ROW blocks of a source in a row."""
+    rows = [(s, k // ROW, np.array(own[k:k + ROW])) for s, own in slots.items() for k in range(0, len(own), ROW)]
+    source, row, some = zip(*rows) if rows else ((), (), ())
+    ends = np.cumsum([0, *map(len, some)]).astype(np.int32)
+    values = pa.array(np.concatenate(some) if some else [], pa.int64())
+    return spark.createDataFrame(pa.table({
+        "_source": pa.array(source, pa.string()), "_row": pa.array(row, pa.int64()),
+        "_slots": pa.ListArray.from_arrays(pa.array(ends), values)}))
 
 
 def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
@@ -105,11 +103,8 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     weights = weights or {s: n ** 0.5 for s, n in totals.items()}
     if missing := set(totals) - set(weights):
         raise ValueError(f"no weight for sources {missing}")
-    phases = schedule({s: -(-n // block_bytes) for s, n in totals.items()}, weights)
-    # One row for each source and phase: as small as the table of weights.
-    table = (docs.sparkSession.range(1).select(F.inline(F.from_json(
-        F.lit(json.dumps(phases)), "array<struct<_source string, _first long, _last long, "
-                                   "_start long, _cycle long, _slots array<long>>>"))))
+    slots = schedule({s: -(-n // block_bytes) for s, n in totals.items()}, weights)
+    table = _table(docs.sparkSession, {None if s is None else str(s): own for s, own in slots.items()})
     # Only sizes are sorted; the documents themselves meet their places by key.
     within = F.sum("_bytes").over(Window.partitionBy("source", "_run").orderBy("_order", "doc_id")
                                   .rowsBetween(Window.unboundedPreceding, -1))
@@ -117,11 +112,8 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
               .join(before, F.col("source").eqNullSafe(F.col("_s")) & (F.col("_run") == F.col("_r")))
               .withColumn("_at", F.col("_before") + F.col("_within"))
               .withColumn("mix_block", F.floor(F.col("_at") / block_bytes)))
-    nth = F.col("mix_block") - F.col("_first")
-    share = F.size("_slots")
-    slot = (F.col("_start") + F.floor(nth / share) * F.col("_cycle")
-            + F.element_at("_slots", (nth % share + 1).cast("int")))
+    slot = F.element_at("_slots", (F.col("mix_block") % ROW + 1).cast("int"))
     return (placed.join(F.broadcast(table), F.col("source").cast("string").eqNullSafe(F.col("_source"))
-                        & F.col("mix_block").between(F.col("_first"), F.col("_last")))
+                        & (F.floor(F.col("mix_block") / ROW) == F.col("_row")))
             .select(*docs.columns, "mix_block", slot.alias("mix_slot"),
                     (F.col("_at") % block_bytes).alias("mix_offset")))

@@ -120,22 +120,19 @@ def test_words_are_tokenized_as_in_their_text():
         assert np.frombuffer(own.ids(text), "<u4").tolist() == ids
 
 
-def test_mixed_sources_stay_within_a_block_of_their_weights():
-    blocks, weights = {"a": 900, "b": 500, None: 40}, {"a": 5.0, "b": 3.0, None: 2.0}
-    rows = mixing.schedule(blocks, weights)
-    place = {}
-    for r in rows:
-        for k in range(r["_first"], r["_last"] + 1):
-            n = k - r["_first"]
-            slot = r["_start"] + n // len(r["_slots"]) * r["_cycle"] + r["_slots"][n % len(r["_slots"])]
-            assert slot not in place
-            place[slot] = r["_source"]
-    assert Counter(place.values()) == blocks
-    share = {r["_source"]: len(r["_slots"]) / r["_cycle"] for r in rows if r["_start"] == 0}
-    done = Counter()
-    for slot in range(40 * 5):  # while all sources last
-        done[place[slot]] += 1
-        assert all(abs(done[s] - w * (slot + 1)) < 1 for s, w in share.items())
+@pytest.mark.parametrize("blocks, weights", [
+    ({"a": 900, "b": 500, None: 40}, {"a": 5.0, "b": 3.0, None: 2.0}),
+    ({f"s{i:02}": 9000 if i else 90_000 for i in range(20)}, {f"s{i:02}": 1.0 if i else 3.0831 for i in range(20)}),
+    ({f"s{i:02}": 200 if i else 90_000 for i in range(20)}, {f"s{i:02}": 0.1 / 19 if i else 0.9 for i in range(20)})])
+def test_mixed_sources_stay_within_a_block_of_their_weights(blocks, weights):
+    slots = mixing.schedule(blocks, weights)
+    assert {s: len(own) for s, own in slots.items()} == blocks
+    assert sorted(x for own in slots.values() for x in own) == list(range(sum(blocks.values())))
+    shared = min(own[-1] for own in slots.values()) + 1  # while all sources last
+    for s, own in slots.items():
+        done = np.searchsorted(np.array(own), np.arange(shared), "right")
+        due = weights[s] / sum(weights.values()) * np.arange(1, shared + 1)
+        assert abs(done - due).max() < 1
 
 
 def test_every_document_gets_one_place(docs):
