@@ -39,13 +39,15 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def mixed_stream(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents sorted into a stream that mixes the sources evenly."""
-    return mixing.mix_sources(docs).orderBy("mix_slot", "mix_offset").select(docs.columns)
+    """Documents sorted into a stream that mixes the sources evenly, with their
+    places in it."""
+    return mixing.mix_sources(docs).drop("mix_block").orderBy("mix_slot", "mix_offset")
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2048 tokens."""
-    return packing.pack_documents(docs, default_tokenizer(), 2048)
+    """Where each piece of each document lies in sequences of 2048 tokens, which
+    follow the mixed stream."""
+    return packing.pack_stream(docs, default_tokenizer(), 2048)
 
 
 STAGES = [

@@ -10,6 +10,9 @@ count per length, whatever the number of documents:
 
 The plan says for the r-th piece of each length where it goes. Pieces are
 numbered within their length as they are tokenized, and look up their place.
+
+A stream whose order matters is packed stretch by stretch, each by its own
+histogram, and its sequences follow the order of the stream.
 """
 
 from __future__ import annotations
@@ -105,9 +108,11 @@ class WordTokenizer:
         return b"".join(map(self.known.__getitem__, words))
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 0) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 0,
+                 keep: tuple[str, ...] = ()) -> DataFrame:
     """The pieces of every document: `doc_id, piece, start, length, ids_crc32`,
     and `part, nth`, which number the pieces of each length within a task.
+    Whole numbers in the columns `keep` are passed on.
 
     A NULL text counts as empty; every document ends with `end_id`.
     """
@@ -131,14 +136,18 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
                     nth.append(seen[n])
                     seen[n] += 1
             start = np.array(piece, np.int64) * capacity
+            row = pa.array(row, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()),
+                [batch.column("doc_id").take(row), pa.array(piece, pa.int32()),
                  pa.array(start), pa.array(length, pa.int64()), pa.array(crc, pa.int64()),
-                 pa.array([part] * len(row), pa.int32()), pa.array(nth, pa.int64())],
-                ["doc_id", "piece", "start", "length", "ids_crc32", "part", "nth"])
+                 pa.array([part] * len(row), pa.int32()), pa.array(nth, pa.int64()),
+                 *[batch.column(c).take(row) for c in keep]],
+                ["doc_id", "piece", "start", "length", "ids_crc32", "part", "nth", *keep])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"),
+                       *[F.col(c).cast("long") for c in keep]).mapInArrow(
+        cut, "doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long"
+             + "".join(f", {c} long" for c in keep))
 
 
 def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
@@ -245,3 +254,46 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) -
                     (F.col("nth") + F.col("before")).alias("nth"))
             .mapInArrow(look_up, "doc_id long, piece int, start long, length long, "
                                  "ids_crc32 long, sequence_id long, offset long"))
+
+
+def pack_stream(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, stretch: int = 256) -> DataFrame:
+    """Pack a mixed stream so that its sequences, read by `sequence_id`, keep the mix.
+
+    Takes `doc_id`, `text`, `mix_slot` and `mix_offset` and returns the columns
+    of `pack_documents`. Documents share sequences only with others of the same
+    `stretch` slots. Within a stretch, sequences are in the order of their first
+    pieces in the stream.
+    """
+    pieces = token_pieces(docs, tokenizer_path, capacity, keep=("mix_slot", "mix_offset"))
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
+
+    def pack(table: pa.Table) -> pa.Table:
+        table = table.sort_by([(c, "ascending") for c in ("mix_slot", "mix_offset", "piece")])
+        length = table["length"].to_numpy()
+        size, number = np.unique(length, return_counts=True)
+        plan = sorted(plan_sequences(dict(zip(size.tolist(), number.tolist())), capacity))
+        # The plan is sorted by length and covers every piece once. Equal lengths
+        # are shuffled, so that the pieces that lead sequences are spread evenly.
+        by_length = np.lexsort((np.random.default_rng(0).permutation(len(length)), length))
+        sequence, offset = np.empty_like(length), np.empty_like(length)
+        sequence[by_length] = np.concatenate([np.arange(first, first + n) for _, _, n, first, _ in plan])
+        offset[by_length] = np.repeat([at for *_, at in plan], [n for _, _, n, _, _ in plan])
+        leading = sequence[offset == 0]
+        order = np.empty_like(leading)
+        order[leading] = np.arange(len(leading))
+        return (table.select([*columns, "stretch"]).append_column("sequence", pa.array(order[sequence]))
+                .append_column("offset", pa.array(offset)))
+
+    packed = materialize(
+        pieces.select(*columns, "mix_slot", "mix_offset", F.floor(F.col("mix_slot") / stretch).alias("stretch"))
+        .groupBy("stretch").applyInArrow(
+            pack, "doc_id long, piece int, start long, length long, ids_crc32 long, stretch long, "
+                  "sequence long, offset long"))
+    # One row for each stretch, which holds many megabytes of text.
+    sizes = sorted((r["stretch"], r["n"]) for r in packed.where("offset = 0").groupBy("stretch").agg(
+        F.count(F.lit(1)).alias("n")).collect())
+    before = np.cumsum([0, *[n for _, n in sizes]])[:-1].tolist()
+    starts = docs.sparkSession.createDataFrame(
+        [(s, b) for (s, _), b in zip(sizes, before)], "stretch long, before long")
+    return packed.join(F.broadcast(starts), "stretch").select(
+        *columns, (F.col("before") + F.col("sequence")).alias("sequence_id"), "offset")

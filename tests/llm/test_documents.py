@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from dimforge.llm import (anonymize, language, licenses, markov, mixing, near_duplicates, packing, sharding)
 
 SCHEMA = "doc_id long, text string, lang string, source string"
@@ -146,6 +147,31 @@ def test_every_document_gets_one_place(docs):
         mixing.mix_sources(docs, {"big": 1.0})
 
 
+def test_packed_sequences_keep_the_mix_of_sources(spark):
+    # Texts of one source are much longer than those of the other.
+    rows = [(i, "word " * 1500, "en", "long") for i in range(1200)]
+    rows += [(i, "word " * 60, "en", "short") for i in range(1200, 31_200)]
+    frame = spark.createDataFrame(rows, SCHEMA)
+    source = {r[0]: r[3] for r in rows}
+    stream = corpus_pipeline.mixed_stream(spark, frame, "")
+    got = corpus_pipeline.packed(spark, stream, "").collect()
+    assert Counter(r.doc_id for r in got if r.piece == 0) == Counter(list(source))
+    filled = defaultdict(list)
+    for r in got:
+        filled[r.sequence_id].append((r.offset, r.length))
+    assert sorted(filled) == list(range(len(filled)))
+    for places in filled.values():
+        places.sort()
+        assert [o for o, _ in places] == [sum(n for _, n in places[:i]) for i in range(len(places))]
+        assert sum(n for _, n in places) <= 2048
+    tokens = Counter()
+    for r in got:
+        tokens[r.sequence_id * 4 // len(filled), source[r.doc_id]] += r.length
+    for quarter in range(4):
+        share = tokens[quarter, "long"] / (tokens[quarter, "long"] + tokens[quarter, "short"])
+        assert 0.35 < share < 0.65
+
+
 def test_surrogates_are_consistent_distinct_and_keep_format(spark):
     # Addresses, numbers and names are made up for the test.
     texts = ["Ask Anna.Ott@mail.test or anna.ott@mail.test, +1 (212) 555-0100.", "212.7.6.5 and 4000 1234 5678 9010",
@@ -255,7 +281,8 @@ def test_license_notices_with_edits_and_places(spark):
 def test_empty_tables_give_empty_results(empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     for result in (near_duplicates.near_duplicates(empty), near_duplicates.drop_near_duplicates(empty),
-                   packing.pack_documents(empty, path), mixing.mix_sources(empty), anonymize.anonymize(empty),
+                   packing.pack_documents(empty, path), mixing.mix_sources(empty),
+                   packing.pack_stream(mixing.mix_sources(empty), path), anonymize.anonymize(empty),
                    sharding.shard_documents(empty), markov.score_texts(empty, F.lit(False)),
                    language.identify_languages(empty, None), licenses.scan_licenses(empty)):
         assert result.collect() == []
