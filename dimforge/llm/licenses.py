@@ -114,7 +114,7 @@ class Scanner:
             if matched >= least * size:
                 found.append((notice, matched, start + first, start + last))
         kept: list[tuple[int, int, int, int]] = []
-        for f in sorted(set(found), key=lambda f: (-f[1], f[2], f[0])):
+        for f in sorted(set(found), key=lambda f: (-f[1], -f[1] / len(self.words[f[0]]), f[2], f[0])):
             if all(f[3] < g[2] or f[2] > g[3] for g in kept):
                 kept.append(f)
         return sorted(kept, key=lambda f: f[2])
@@ -127,7 +127,7 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, least:
     `license` (name of the notice), `coverage` (share of its words found in
     order, `least` or more), `start` and `stop` (the characters it spans in the
     text, from 0, stop excluded). Where notices overlap, the one with most words
-    counts, then the earlier one. `notices` maps names to texts of three words
+    counts, then the one with most coverage, then the earlier one. `notices` maps names to texts of three words
     or more; it is sent to every task. Case and punctuation do not matter. NULL
     and empty texts have none; repeated rows give repeated results.
     """

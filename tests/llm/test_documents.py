@@ -278,6 +278,14 @@ def test_license_notices_with_edits_and_places(spark):
     assert got[0][2] == mit[:-1] and got[1][2] == "ALL rights reserved" and got[3][2] == "Released under the MIT license"
 
 
+def test_every_notice_is_found_in_its_own_text(spark):
+    names = list(licenses.NOTICES)
+    frame = spark.createDataFrame([(i, f"Some words before. {licenses.NOTICES[n]} And after.") for i, n in enumerate(names)],
+                                  "doc_id long, text string")
+    got = sorted((r.doc_id, r.license, r.coverage) for r in licenses.scan_licenses(frame).collect())
+    assert got == [(i, n, 1.0) for i, n in enumerate(names)]
+
+
 def test_empty_tables_give_empty_results(empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     for result in (near_duplicates.near_duplicates(empty), near_duplicates.drop_near_duplicates(empty),
