@@ -20,16 +20,30 @@ from pyspark.sql import functions as F
 
 from dimforge.session import materialize
 
+#: What may stand between two digits of a phone number.
+GAP = r"(?:[ \u00a0\u202f.]| ?[-/\u2013] ?| ?\(|\)[ -]?)?"
+CARD = r"(?:\d{4}[ -]?){3}\d{1,7}(?!\w)"
+#: Phone numbers: North American ones; any with a country code; those with a
+#: leading zero, unless they are dates or cards; and Spanish ones of nine digits.
+PHONES = [
+    r"(?:\+1[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]?\d{4}(?!\w)",
+    r"(?:\+|00(?=[1-9]))\d(?:" + GAP + r"\d){7,14}(?!\w)",
+    r"(?<!\d[.,:/-])(?!\d\d[ ./-]\d\d[ ./-](?:19|20)\d\d(?!\d)|" + CARD + r")\(?0[1-9](?:" + GAP
+    + r"\d){7,11}(?!\w)",
+    r"(?<!\d[ .,:/-])(?:[6-9]\d\d[ -]\d{3}[ -]\d{3}|[89]\d\d(?:[ -]\d\d){3}|[89]\d[ -]\d{3}[ -]\d\d[ -]\d\d)"
+    r"(?!\w|[ .,-]\d)",
+]
+#: A name, which may hold capitals, apostrophes and hyphens, or an initial.
+NAME = r"(?:\p{Lu}(?:['’]\p{Lu})?\p{L}+(?:['’-]\p{Lu}\p{L}+)*+|\p{Lu}\.(?= \p{Lu}))"
 #: Kinds of entities and how they are written, in the order they are tried.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]?\d{4}(?!\w)"
-             r"|(?<![\w+])\+\d{8,15}(?!\w)",
-    "card": r"(?<!\w)(?:\d{4}[ -]?){3}\d{1,7}(?!\w)",
+    "phone": r"(?<![\w+])(?:" + "|".join(PHONES) + ")",
+    "card": r"(?<!\w)" + CARD,
     "token": r"(?<!\w)(?:[0-9a-f]{32,64}|(?:AKIA|ghp_|sk-)[0-9A-Za-z]{16,})(?!\w)",
     "name": r"(?<!\p{L})(?:Mrs?|Ms|Miss|Herr|Frau|Monsieur|Madame|Mme|Señora?|Sra?|господин|госпожа)"
-            r"\.?(?: \p{Lu}\p{Ll}+){1,3}",
+            r"\.?(?: " + NAME + ")++",
 }
 #: Any of them; a match never starts inside a word, which rules out most places.
 ANY = r"(?<![\p{L}\p{N}])(?:" + "|".join(f"(?:{p})" for p in PATTERNS.values()) + ")"
@@ -119,7 +133,8 @@ def surrogates(draws: Column, key: str) -> Column:
         d["domain"].alias("domain"), F.sha2(F.concat_ws("|", F.lit(key), d["domain"]), 512).alias("host"),
         F.sha2(F.concat_ws("|", F.lit(key), d["attempt"].cast("string"), _denoted(d["value"], d["kind"])), 512)
         .alias("digest"),
-        F.when(d["kind"] == "phone", F.regexp_extract(d["value"], r"^\+\d", 0))
+        F.when(d["kind"] == "phone", F.regexp_extract(
+            d["value"], r"^(?:\+\d|\(?0?0[1-9]|[6-9](?=(?:\D?\d){8}$))", 0))
         .when(d["kind"] == "token", F.regexp_extract(d["value"], "^(?:AKIA|ghp_|sk-)", 0))
         .otherwise(F.lit("")).alias("prefix")))
     return F.transform(draws, lambda d: F.when(d["kind"] == "email", _email(d))

@@ -190,6 +190,32 @@ def test_surrogates_are_consistent_distinct_and_keep_format(spark):
     assert len({rows[i].text for i in range(7, 307)}) == 300  # 300 addresses for 260 first draws
 
 
+def test_phone_numbers_and_names_of_many_countries(spark):
+    # Numbers and names are made up for the test.
+    phones = ["+49 30 12345678", "+33 1 23 45 67 89", "06 12 34 56 78", "+34 612 345 678", "+44 20 7946 0958",
+              "+49 (0)30 1234-567", "0171 2345678", "(030) 12345678", "0033 1 23 45 67 89", "030 / 1234567",
+              "06.12.34.56.78", "612 345 678", "912 34 56 78", "020 7946 0958", "+1 (212) 555-0100", "212-555-0100"]
+    names = ["Mr O'Neill", "Mr McDonald", "Frau Mueller-Schmidt", "Señora Ana Maria Lopez Garcia Ruiz", "Mr. J. Smith"]
+    plain = ["01.02.2024 10:30", "0.123456789", "3.0123456789", "1 612 345 678", "ISBN 0-306-40615-2", "2019-2024",
+             "10 000 000", "Mr. and"]
+    long = "Mr " + "Abc " * 20_000 + "ends"
+    texts = [f"so {x}, yes" for x in [*phones, *names, *plain]] + [long, "Mr Smith's and Mr Smith", "0000 1234 5678 9010"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text for r in sorted(anonymize.anonymize(frame, "secret").collect(), key=lambda r: r.doc_id)]
+    shape = lambda text: re.sub(r"\d", "0", text)
+    for old, new in zip(phones, got):
+        assert new != f"so {old}, yes" and shape(new) == shape(f"so {old}, yes")
+    for old, new in zip(names, got[len(phones):]):
+        title, *rest = old.split()
+        assert re.fullmatch(rf"so {re.escape(title)}( [A-Z][a-z]+){{{len(rest)}}}, yes", new)
+        assert not any(word in new for word in rest)
+    first = len(phones) + len(names)
+    assert got[first:-3] == texts[first:-3]
+    assert "Abc" not in got[-3] and got[-3].endswith(" ends")
+    assert re.fullmatch(r"(Mr \w+)'s and \1", got[-2]) and "Smith" not in got[-2]
+    assert shape(got[-1]) == "0000 0000 0000 0000" and not got[-1].endswith("9010")
+
+
 def test_shards_fit_and_partition_the_hashes(docs, empty):
     rows = sharding.shard_documents(docs, 3000).collect()
     assert len(rows) == docs.count()
