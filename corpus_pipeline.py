@@ -18,8 +18,11 @@ from dimforge.session import materialize
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in a language that the labels know; those without a letter, or
-    that look like none of the languages, go."""
+    that look like none of the languages, go. Without any label there is nothing
+    to compare with, so all documents with letters stay."""
     network = language.learn_languages(docs, F.lit(True))
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify_languages(docs, network)
     return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= 0.3)).select(docs.columns)
 

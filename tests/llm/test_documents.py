@@ -294,6 +294,13 @@ def test_languages_of_held_out_documents(docs, empty):
     assert {r.lang_pred for r in language.identify_languages(docs, None).collect()} == {"und"}
 
 
+def test_unlabelled_documents_with_letters_stay(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_languages(spark, unlabelled, "")
+    expect = Counter(r.doc_id for r in docs.collect() if re.search(r"[^\W\d_]", r.text or ""))
+    assert kept.columns == docs.columns and Counter(r.doc_id for r in kept.collect()) == expect
+
+
 def test_license_notices_with_edits_and_places(spark):
     mit = licenses.NOTICES["MIT"]
     texts = [f"Été. {mit} ALL rights reserved", mit.replace("charge", "any charge").replace("publish, ", ""),
