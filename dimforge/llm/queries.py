@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.llm import (anonymize, language, licenses, markov, mixing, near_duplicates, nearest,
-                          packing, sharding, similar_vectors)
+                          packing, sharding, similar_vectors, source_terms, token_files)
+from dimforge.session import checkpoint_root, run_id
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -79,3 +80,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """License notices found in the documents, with coverage and place."""
     return licenses.scan_licenses(_table(spark, data_dir, "documents"))
+
+
+def divergent_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the words of each source differ from those of the other sources."""
+    return source_terms.source_divergence(_table(spark, data_dir, "documents"))
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of all documents written to compressed files and read back:
+    place, number and checksum of each document's ids."""
+    path = f"{checkpoint_root(spark)}/tokens/{run_id()}"
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write_tokens(_table(spark, data_dir, "documents"), tokenizer, path, end_id=2)
+    return token_files.read_tokens(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
