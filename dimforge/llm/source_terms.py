@@ -13,6 +13,7 @@ terms, and the first and last number name all documents of a rarer one.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,11 +25,11 @@ from pyspark.sql import functions as F
 
 from dimforge.session import materialize
 
-#: Letters, and every character outside ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Letters, and every character outside ASCII, in UTF-8 with A-Z lower-cased.
+TERM = re.compile(rb"[a-z\x80-\xff]+")
 #: Shares are whole numbers of this unit.
 UNIT = 1_000_000_000
+SETTLED = -1
 #: Text that is cut into chunks at a time, and matrix cells at a time.
 SLICE_BYTES, SLICE_CELLS = 1 << 25, 1 << 21
 
@@ -64,6 +65,62 @@ def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 ["chunk", "lang", "source", "n", "docs", "first", "last"]).to_batches(1 << 16)
 
 
+def _merge(rows: pa.Table) -> pa.Table:
+    """One row for each chunk, language and source."""
+    return rows.group_by(["chunk", "lang", "source"], use_threads=False).aggregate(
+        [("n", "sum"), ("docs", "sum"), ("first", "min"), ("last", "max")]).rename_columns(rows.column_names)
+
+
+def _chunk_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give the counts of chunks, which come sorted, to their terms: one row for
+    the occurrences in each source, and one for each document. SETTLED is the
+    number of no document and stands for three or more."""
+    open_ = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = _merge(pa.concat_tables([open_, rows]) if open_ else rows)
+        # More rows of the last chunk may follow.
+        last = pc.equal(rows["chunk"], batch.column("chunk")[-1])
+        open_ = rows.filter(last)
+        yield from _inherit(rows.filter(pc.invert(last)))
+    if open_:
+        yield from _inherit(open_)
+
+
+def _inherit(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    if not rows.num_rows:
+        return
+    chunk, lang = (rows[c].combine_chunks().dictionary_encode() for c in ("chunk", "lang"))
+    terms = [TERM.findall(c.encode().lower()) for c in chunk.dictionary.to_pylist()]
+    size = np.array([len(t) for t in terms])
+    flat = pa.array([t for some in terms for t in some], pa.binary()).cast(pa.string())
+    begin = np.cumsum(size) - size
+    _, group = np.unique(chunk.indices.to_numpy().astype(np.int64) * len(lang.dictionary) + lang.indices.to_numpy(),
+                         return_inverse=True)
+    settled = np.bincount(group, rows["docs"].to_numpy())[group] >= 3
+    leading = np.zeros(len(group), bool)
+    leading[np.unique(group, return_index=True)[1]] = True
+    first, last = rows["first"].to_numpy(), rows["last"].to_numpy()
+
+    def spread(chosen: np.ndarray, number: np.ndarray | None) -> pa.RecordBatch:
+        at = chunk.indices.to_numpy()[chosen]
+        row = np.repeat(chosen, size[at])
+        nth = np.arange(len(row)) - np.repeat(np.cumsum(size[at]) - size[at], size[at])
+        some = rows.take(pa.array(row))
+        nothing = pa.nulls(len(row), pa.string()), pa.nulls(len(row), pa.int64())
+        return pa.RecordBatch.from_arrays(
+            [some["lang"].combine_chunks(), flat.take(pa.array(np.repeat(begin[at], size[at]) + nth)),
+             some["source"].combine_chunks() if number is None else nothing[0],
+             nothing[1] if number is None else pa.array(number[row]),
+             some["n"].combine_chunks() if number is None else pa.array(np.zeros(len(row), np.int64))],
+            ["lang", "term", "source", "number", "n"])
+
+    yield spread(np.arange(rows.num_rows), None)
+    yield spread(np.flatnonzero(settled & leading), np.full(rows.num_rows, SETTLED))
+    yield spread(np.flatnonzero(~settled), first)
+    yield spread(np.flatnonzero(~settled & (first != last)), last)
+
+
 def language_terms(docs: DataFrame) -> DataFrame:
     """The terms that at least three documents of a language hold: `lang, term`
     and `by_source`, the occurrences in each source that has it.
@@ -72,35 +129,16 @@ def language_terms(docs: DataFrame) -> DataFrame:
     a document of its own.
     """
     text = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")]
-    # Dealt by chunk alone, so that all groupings up to the terms stay in place.
-    chunks = (docs.select(*text)
-              .mapInArrow(_count_chunks, "chunk string, lang string, source string, n long, docs long, "
-                                         "first long, last long")
-              .where("chunk != ''").repartition("chunk")
-              .groupBy("chunk", "lang", "source")
-              .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"), F.min("first").alias("first"),
-                   F.max("last").alias("last"))
-              .groupBy("chunk", "lang")
-              .agg(F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "n", "first", "last")).alias("at"))
-              .groupBy("chunk").agg(F.collect_list(F.struct("lang", "docs", "at")).alias("langs")))
-    terms = (chunks.select(F.explode(F.regexp_extract_all(
-        F.translate("chunk", UPPER, LOWER), F.lit(TERM), F.lit(0))).alias("term"), "langs")
-        .select("term", F.inline("langs")))
-    # One row for each source with its occurrences, and one for each document.
-    # Three numbers that no document has stand for three documents or more.
-    numbers = F.when(F.col("docs") >= 3, F.array(F.lit(-1), F.lit(-2), F.lit(-3)).cast("array<long>")).otherwise(
-        F.flatten(F.transform("at", lambda s: F.array(s["first"], s["last"]))))
-    no_source, no_number = F.lit(None).cast("string"), F.lit(None).cast("long")
-    facts = F.concat(
-        F.transform("at", lambda s: F.struct(s["source"].alias("source"), no_number.alias("number"), s["n"].alias("n"))),
-        F.transform(F.array_distinct(numbers), lambda d: F.struct(
-            no_source.alias("source"), d.alias("number"), F.lit(0).cast("long").alias("n"))))
-    return (terms.select("lang", "term", F.inline(facts))
+    return (docs.select(*text)
+            .mapInArrow(_count_chunks, "chunk string, lang string, source string, n long, docs long, "
+                                       "first long, last long")
+            .repartition("chunk").sortWithinPartitions("chunk")
+            .mapInArrow(_chunk_terms, "lang string, term string, source string, number long, n long")
             .groupBy("lang", "term", "source", "number").agg(F.sum("n").alias("n"))
             .groupBy("lang", "term")
-            .agg(F.count("number").alias("docs"),
+            .agg(F.count_if(F.col("number") >= 0).alias("docs"), F.min("number").alias("settled"),
                  F.collect_list(F.when(F.col("source").isNotNull(), F.struct("source", "n"))).alias("by_source"))
-            .where("docs >= 3").drop("docs"))
+            .where(f"docs >= 3 or settled = {SETTLED}").select("lang", "term", "by_source"))
 
 
 def _share(n: str | Column, size: str) -> Column:

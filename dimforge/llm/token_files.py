@@ -25,6 +25,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dimforge.functions.columns import UNICODE_WHITESPACE
+from dimforge.llm.packing import BYTE_SIGNS
 from dimforge.session import materialize
 
 LONGEST = 18
@@ -33,18 +35,23 @@ LANE = 64
 BLOCK_IDS, FILE_IDS = 1 << 18, 1 << 26
 #: Words whose ids a worker remembers.
 REMEMBERED = 1_000_000
-#: Byte-level tokenizers never join text across a space that precedes a word.
-CUT = re.compile(r" (?=\S)")
-#: Marks the first word of a text; no later one begins with a space.
-START = " "
+#: White space up to the last character before a word, or to the end. Byte-level
+#: tokenizers take it as one piece, and never join text across a space or line
+#: feed that precedes a word.
+RUN = re.compile(f"([{UNICODE_WHITESPACE}]+(?![^{UNICODE_WHITESPACE}]))")
+#: A Latin word with the space before it, and ASCII punctuation after it. Each of
+#: the three groups is tokenized by itself.
+WORD = re.compile(r"(\n?)( ?[A-Za-z\xC0-\xD6\xD8-\xF6\xF8-\u02AF]+)([!-/:-@\[-`{-~]*)")
+#: How the model spells each byte.
+SIGNS = [chr(BYTE_SIGNS.get(byte, byte)) for byte in range(256)]
 BLOCKS = ("file int, first long, doc_ids array<long>, lengths array<long>, marks binary, bits binary")
 
 _workers: dict[str, "ByteTokenizer"] = {}
 
 
 class ByteTokenizer:
-    """Ids of texts as bytes, by a byte-level tokenizer. A word is tokenized when
-    it is first seen, together with the other new ones of its text."""
+    """Ids of texts as bytes, by a byte-level tokenizer. Each distinct word is
+    tokenized once and remembered."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -61,24 +68,42 @@ class ByteTokenizer:
             _workers[path] = cls(path)
         return _workers[path]
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, self.type).tobytes() for e in found]
+    def _encode(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.type).tobytes()
+
+    def _word(self, key: str) -> bytes:
+        """Ids of a remembered word. Its key lacks the space before it, or has one
+        if the word has none."""
+        text = key[1:] if key[:1] == " " else key if key[:1] == "\n" else " " + key
+        simple = WORD.fullmatch(text)
+        if not simple:
+            return self._encode(text)
+        return b"".join([self._part(part) for part in simple.groups() if part])
+
+    def _part(self, part: str) -> bytes:
+        key = part[1:] if part[0] == " " else " " + part
+        if key not in self.known:
+            spelled = "".join([SIGNS[byte] for byte in part.encode()])
+            self.known[key] = np.array([t.id for t in self.tokenizer.model.tokenize(spelled)], self.type).tobytes()
+        return self.known[key]
 
     def ids(self, text: str) -> bytes:
         if any(s in text for s in self.special):
-            return self._encode([text])[0]
-        words = CUT.split(text)
-        words[0] = START + words[0]
+            return self._encode(text)
+        keys: list[str] = []
+        for i, some in enumerate(RUN.split(text)):
+            first = len(keys)
+            keys += [some] if i % 2 else some.replace("\n", " \n").split(" ")
+            keys[first] = " " + keys[first]
         try:
-            return b"".join(map(self.known.__getitem__, words))
+            return b"".join(map(self.known.__getitem__, keys))
         except KeyError:
             pass
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list(set(words).difference(self.known))
-        self.known.update(zip(new, self._encode([w[1:] if w.startswith(START) else " " + w for w in new])))
-        return b"".join(map(self.known.__getitem__, words))
+        for key in set(keys).difference(self.known):
+            self.known[key] = self._word(key)
+        return b"".join(map(self.known.__getitem__, keys))
 
 
 def id_type(size: int) -> str:

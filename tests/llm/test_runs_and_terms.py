@@ -137,7 +137,7 @@ def tokenizer_path():
 
 def test_tokens_survive_the_files(spark, tmp_path, monkeypatch, tokenizer_path):
     rng = random.Random(4)
-    pieces = ["word", "Über", "it's", " ", "  ", "\n", "\t", "<|endoftext|>", "12", "?!", " ", "\x1c", "naïve", "\0"]
+    pieces = ["word", "Über", "it's", "end.", "\n\n", "dogs'", "(a)", "x²", "×", "ß,\nDas", "Ω!", "we'll", "a_b", "_", " ", "  ", "\n", "\t", "<|endoftext|>", "12", "?!", " ", "\x1c", "naïve", "\0"]
     rows = [(rng.randrange(10_000), rng.choice([" ", "", "\n "]).join(rng.choices(pieces, k=rng.choice([0, 2, 50, 400]))))
             for _ in range(200)]
     rows += [(None, "no id"), (None, None), (-5, ""), (7, "long text " * 50_000), rows[0], rows[0]]
