@@ -2,13 +2,11 @@
 
 Words are found by chunk factorization. Texts are cut at white space into
 chunks, which are counted per document; the letters of a chunk are taken apart
-once for each distinct chunk of the whole corpus, and its terms then inherit
-the counts of the chunk. A corpus has far fewer distinct chunks than words, so
-the text search runs over a small part of it.
+once its counts have come together, and its terms then inherit them. A corpus
+has far fewer distinct chunks than words, so little text is searched.
 
-A term counts in a language that has it in at least three documents. For that,
-no document lists travel: a chunk with three documents or more settles its
-terms, and the first and last number name all documents of a rarer one.
+A term counts in a language that has it in at least DOCS documents. Chunks and
+terms therefore travel with the numbers of so many documents, not of all.
 """
 
 from __future__ import annotations
@@ -27,118 +25,156 @@ from dimforge.session import materialize
 
 #: Letters, and every character outside ASCII, in UTF-8 with A-Z lower-cased.
 TERM = re.compile(rb"[a-z\x80-\xff]+")
+DOCS = 3
 #: Shares are whole numbers of this unit.
 UNIT = 1_000_000_000
-SETTLED = -1
-#: Text that is cut into chunks at a time, and matrix cells at a time.
-SLICE_BYTES, SLICE_CELLS = 1 << 25, 1 << 21
+#: Text that is cut into chunks at a time, chunk rows of a task that are put
+#: together before they leave it, and matrix cells at a time.
+SLICE_BYTES, SLICE_ROWS, SLICE_CELLS = 1 << 22, 1 << 20, 1 << 21
 
+PACKED = "text string, lang int, sources array<int>, counts array<long>, docs array<long>"
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.Table]:
+
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Neighbouring rows with so much text together, or one longer text."""
     ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False).astype(np.int64))
     first = 0
     while first < batch.num_rows:
         before = ends[first - 1] if first else 0
         last = max(int(np.searchsorted(ends, before + SLICE_BYTES, "right")), first + 1)
-        yield pa.Table.from_batches([batch.slice(first, last - first)])
+        yield batch.slice(first, last - first)
         first = last
 
 
-def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    number = TaskContext.get().partitionId() << 33
-    for batch in batches:
-        for rows in _slices(batch):
-            chunks = pc.ascii_split_whitespace(rows["text"].combine_chunks())
-            row = pc.list_parent_indices(chunks)
-            by_document = pa.table({"row": row, "chunk": pc.list_flatten(chunks)}).group_by(
-                ["row", "chunk"], use_threads=False).aggregate([([], "count_all")])
-            found = (by_document
-                     .append_column("lang", rows["lang"].take(by_document["row"]))
-                     .append_column("source", rows["source"].take(by_document["row"]))
-                     .append_column("number", pc.add(by_document["row"].cast(pa.int64()), number))
-                     .group_by(["chunk", "lang", "source"], use_threads=False)
-                     .aggregate([("count_all", "sum"), ("number", "count"), ("number", "min"), ("number", "max")]))
-            number += rows.num_rows
-            yield from found.select(["chunk", "lang", "source", "count_all_sum", "number_count",
-                                     "number_min", "number_max"]).rename_columns(
-                ["chunk", "lang", "source", "n", "docs", "first", "last"]).to_batches(1 << 16)
-
-
-def _merge(rows: pa.Table) -> pa.Table:
-    """One row for each chunk, language and source."""
-    return rows.group_by(["chunk", "lang", "source"], use_threads=False).aggregate(
-        [("n", "sum"), ("docs", "sum"), ("first", "min"), ("last", "max")]).rename_columns(rows.column_names)
-
-
-def _chunk_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give the counts of chunks, which come sorted, to their terms: one row for
-    the occurrences in each source, and one for each document. SETTLED is the
-    number of no document and stands for three or more."""
-    open_ = None
+def _places(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers from each `begin` on, `size` of them."""
+    return np.arange(size.sum()) + np.repeat(begin - np.cumsum(size) + size, size)
+
+
+def _lists(keys: np.ndarray, of: np.ndarray, values: np.ndarray) -> pa.Array:
+    """For each of the sorted `keys` the list of its `values`; `of` has their keys."""
+    return pa.ListArray.from_arrays(pa.array(np.append(np.searchsorted(of, keys), len(of)).astype(np.int32)),
+                                    pa.array(values))
+
+
+def _pack(texts: pa.Array, langs: int, counts: tuple, docs: tuple) -> pa.RecordBatch:
+    """One row for each text and language, with its occurrences in each source and
+    the numbers of DOCS documents at most.
+
+    `counts` holds the columns key, source and number, `docs` key and document. A
+    key is the place in `texts` times `langs` plus the language.
+    """
+    key, source, n = counts
+    order = np.lexsort((source, key))
+    key, source, n = key[order], source[order], n[order]
+    new = np.flatnonzero((np.diff(key, prepend=-1) != 0) | (np.diff(source, prepend=-1) != 0))
+    n = np.add.reduceat(n, new) if len(new) else n
+    key, source = key[new], source[new]
+    of, document = docs
+    order = np.lexsort((document, of))
+    of, document = of[order], document[order]
+    other = (np.diff(of, prepend=-1) != 0) | (np.diff(document, prepend=-1) != 0)
+    of, document = of[other], document[other]
+    few = np.arange(len(of)) - np.searchsorted(of, of) < DOCS
+    keys = np.unique(key)
+    return pa.RecordBatch.from_arrays(
+        [texts.take(pa.array(keys // langs)), pa.array((keys % langs).astype(np.int32)),
+         _lists(keys, key, source.astype(np.int32)), _lists(keys, key, n), _lists(keys, of[few], document[few])],
+        ["text", "lang", "sources", "counts", "docs"])
+
+
+def _repack(rows: pa.Table, texts: pa.Array, row: np.ndarray, text: np.ndarray, langs: int) -> pa.RecordBatch:
+    """Put packed rows together under new texts: `row[i]` counts for `text[i]`."""
+    key = text * langs + rows["lang"].to_numpy()[row]
+    lists = {c: rows[c].combine_chunks() for c in ("sources", "counts", "docs")}
+    found = []
+    for name in ("sources", "docs"):
+        ends = lists[name].offsets.to_numpy().astype(np.int64)
+        size = np.diff(ends)[row]
+        found.append((np.repeat(key, size), _places(ends[row], size)))
+    (of, at), (of_docs, at_docs) = found
+    source, n, document = (lists[c].values.to_numpy() for c in ("sources", "counts", "docs"))
+    return _pack(texts, langs, (of, source[at], n[at]), (of_docs, document[at_docs]))
+
+
+def _merge(rows: pa.Table, langs: int) -> pa.RecordBatch:
+    """One row for each text and language."""
+    text = rows["text"].combine_chunks().dictionary_encode()
+    return _repack(rows, text.dictionary, np.arange(rows.num_rows), text.indices.to_numpy().astype(np.int64), langs)
+
+
+def _terms(batches: Iterator[pa.RecordBatch], langs: int) -> Iterator[pa.RecordBatch]:
+    """Pass the counts of chunks, which come sorted, on to their terms."""
     for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        rows = _merge(pa.concat_tables([open_, rows]) if open_ else rows)
-        # More rows of the last chunk may follow.
-        last = pc.equal(rows["chunk"], batch.column("chunk")[-1])
-        open_ = rows.filter(last)
-        yield from _inherit(rows.filter(pc.invert(last)))
-    if open_:
-        yield from _inherit(open_)
-
-
-def _inherit(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-    if not rows.num_rows:
-        return
-    chunk, lang = (rows[c].combine_chunks().dictionary_encode() for c in ("chunk", "lang"))
-    terms = [TERM.findall(c.encode().lower()) for c in chunk.dictionary.to_pylist()]
-    size = np.array([len(t) for t in terms])
-    flat = pa.array([t for some in terms for t in some], pa.binary()).cast(pa.string())
-    begin = np.cumsum(size) - size
-    _, group = np.unique(chunk.indices.to_numpy().astype(np.int64) * len(lang.dictionary) + lang.indices.to_numpy(),
-                         return_inverse=True)
-    settled = np.bincount(group, rows["docs"].to_numpy())[group] >= 3
-    leading = np.zeros(len(group), bool)
-    leading[np.unique(group, return_index=True)[1]] = True
-    first, last = rows["first"].to_numpy(), rows["last"].to_numpy()
-
-    def spread(chosen: np.ndarray, number: np.ndarray | None) -> pa.RecordBatch:
-        at = chunk.indices.to_numpy()[chosen]
-        row = np.repeat(chosen, size[at])
-        nth = np.arange(len(row)) - np.repeat(np.cumsum(size[at]) - size[at], size[at])
-        some = rows.take(pa.array(row))
-        nothing = pa.nulls(len(row), pa.string()), pa.nulls(len(row), pa.int64())
-        return pa.RecordBatch.from_arrays(
-            [some["lang"].combine_chunks(), flat.take(pa.array(np.repeat(begin[at], size[at]) + nth)),
-             some["source"].combine_chunks() if number is None else nothing[0],
-             nothing[1] if number is None else pa.array(number[row]),
-             some["n"].combine_chunks() if number is None else pa.array(np.zeros(len(row), np.int64))],
-            ["lang", "term", "source", "number", "n"])
-
-    yield spread(np.arange(rows.num_rows), None)
-    yield spread(np.flatnonzero(settled & leading), np.full(rows.num_rows, SETTLED))
-    yield spread(np.flatnonzero(~settled), first)
-    yield spread(np.flatnonzero(~settled & (first != last)), last)
+        chunk = batch.column("text").dictionary_encode()
+        terms = [TERM.findall(c.encode().lower()) for c in chunk.dictionary.to_pylist()]
+        size = np.array([len(t) for t in terms], np.int64)
+        term = pa.array([t for some in terms for t in some], pa.binary()).cast(pa.string()).dictionary_encode()
+        at = chunk.indices.to_numpy()
+        text = term.indices.to_numpy().astype(np.int64)[_places((np.cumsum(size) - size)[at], size[at])]
+        yield _repack(pa.Table.from_batches([batch]), term.dictionary,
+                      np.repeat(np.arange(len(at)), size[at]), text, langs)
 
 
 def language_terms(docs: DataFrame) -> DataFrame:
-    """The terms that at least three documents of a language hold: `lang, term`
-    and `by_source`, the occurrences in each source that has it.
+    """The terms that at least DOCS documents of a language hold: `lang, term` and
+    `by_source`, the occurrences in each source that has it.
 
     Takes `lang`, `source` and `text`, NULL being the empty string. Every row is
-    a document of its own.
+    a document of its own. The names of languages and sources pass through the
+    driver; a comparison of sources has a row for every two of them.
     """
-    text = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")]
-    return (docs.select(*text)
-            .mapInArrow(_count_chunks, "chunk string, lang string, source string, n long, docs long, "
-                                       "first long, last long")
-            .repartition("chunk").sortWithinPartitions("chunk")
-            .mapInArrow(_chunk_terms, "lang string, term string, source string, number long, n long")
-            .groupBy("lang", "term", "source", "number").agg(F.sum("n").alias("n"))
-            .groupBy("lang", "term")
-            .agg(F.count_if(F.col("number") >= 0).alias("docs"), F.min("number").alias("settled"),
-                 F.collect_list(F.when(F.col("source").isNotNull(), F.struct("source", "n"))).alias("by_source"))
-            .where(f"docs >= 3 or settled = {SETTLED}").select("lang", "term", "by_source"))
+    docs = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
+    pairs = docs.select("lang", "source").distinct().collect()
+    langs, sources = (pa.array(sorted({r[c] for r in pairs}), pa.string()) for c in ("lang", "source"))
+    n_langs = max(len(langs), 1)
+
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, found = TaskContext.get().partitionId() << 33, []
+        for batch in batches:
+            for rows in _slices(batch):
+                words = pc.ascii_split_whitespace(rows.column("text"))
+                chunk = words.flatten().dictionary_encode()
+                by_document = pa.table({"row": pc.list_parent_indices(words), "chunk": chunk.indices}).group_by(
+                    ["row", "chunk"], use_threads=False).aggregate([([], "count_all")])
+                row = by_document["row"].to_numpy()
+                lang, source = (pc.index_in(rows.column(c), names).to_numpy()[row]
+                                for c, names in (("lang", langs), ("source", sources)))
+                key = by_document["chunk"].to_numpy().astype(np.int64) * n_langs + lang
+                found.append(_pack(chunk.dictionary, n_langs, (key, source, by_document["count_all"].to_numpy()),
+                                   (key, row + number)))
+                number += rows.num_rows
+                if sum(f.num_rows for f in found) > SLICE_ROWS:
+                    yield _merge(pa.Table.from_batches(found), n_langs)
+                    found = []
+        if found:
+            yield _merge(pa.Table.from_batches(found), n_langs)
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def named(rows: pa.RecordBatch) -> pa.RecordBatch:
+            rows = rows.filter(pc.greater_equal(pc.list_value_length(rows.column("docs")), DOCS))
+            at = rows.column("sources")
+            by_source = pa.StructArray.from_arrays(
+                [sources.take(at.flatten()), rows.column("counts").flatten()], ["source", "n"])
+            ends = np.append(0, np.cumsum(pc.list_value_length(at).to_numpy())).astype(np.int32)
+            return pa.RecordBatch.from_arrays(
+                [langs.take(rows.column("lang")), rows.column("text"), pa.ListArray.from_arrays(pa.array(ends), by_source)],
+                ["lang", "term", "by_source"])
+
+        open_ = []
+        for batch in batches:
+            rows = _merge(pa.Table.from_batches([*open_, batch]), n_langs)
+            # More rows of the last term may follow.
+            last = pc.equal(rows.column("text"), batch.column("text")[-1])
+            open_ = [rows.filter(last)]
+            yield named(rows.filter(pc.invert(last)))
+        yield from map(named, open_)
+
+    return (docs.mapInArrow(chunks, PACKED)
+            .repartition("text").sortWithinPartitions("text")
+            .mapInArrow(lambda batches: _terms(batches, n_langs), PACKED)
+            .repartition("text").sortWithinPartitions("text")
+            .mapInArrow(finish, "lang string, term string, by_source array<struct<source: string, n: long>>"))
 
 
 def _share(n: str | Column, size: str) -> Column:
