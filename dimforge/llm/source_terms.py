@@ -30,7 +30,7 @@ DOCS = 3
 UNIT = 1_000_000_000
 #: Text that is cut into chunks at a time, chunk rows of a task that are put
 #: together before they leave it, and matrix cells at a time.
-SLICE_BYTES, SLICE_ROWS, SLICE_CELLS = 1 << 22, 1 << 20, 1 << 21
+SLICE_BYTES, SLICE_ROWS, SLICE_CELLS = 1 << 21, 1 << 19, 1 << 21
 
 PACKED = "text string, lang int, sources array<int>, counts array<long>, docs array<long>"
 
@@ -147,6 +147,7 @@ def language_terms(docs: DataFrame) -> DataFrame:
                 if sum(f.num_rows for f in found) > SLICE_ROWS:
                     yield _merge(pa.Table.from_batches(found), n_langs)
                     found = []
+                    pa.default_memory_pool().release_unused()
         if found:
             yield _merge(pa.Table.from_batches(found), n_langs)
 
