@@ -1,17 +1,21 @@
 """Runnable jobs. Each takes a Spark session and the folder holding the raw
 source tables, and returns the job's result as a DataFrame. In place of the
 folder it also takes a `Warehouse`, for example one that reads the published
-tables or counts recency from today. Jobs that store tables or stream progress write under the session's shared
-checkpoint folder (`spark.checkpoint.dir`).
+tables or counts recency from today. Jobs that store tables or stream progress
+write under the session's shared checkpoint folder (`spark.checkpoint.dir`).
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dimforge.plans import (changes, checks, identity, order_analytics, quality,
-                            reports, tiers, web)
+                            refresh, reports, tiers, web)
 from dimforge.plans.warehouse import Warehouse
+from dimforge.session import materialize
 from dimforge.sources.store import job_root, publish_table
 
 
@@ -83,13 +87,21 @@ def dq_unique_tier_change(spark: SparkSession, source: str | Warehouse) -> DataF
     return checks.dq_unique_tier_change(_w(spark, source).stg_tier_history)
 
 
+def _with_fact(w: Warehouse) -> Warehouse:
+    """The warehouse with its dimension and fact stored, for jobs that read them twice."""
+    for name in ("dim_customer", "fct_orders"):
+        if name not in w.stored:
+            w = w.reading(**{name: materialize(getattr(w, name))})
+    return w
+
+
 def dq_revenue_totals(spark: SparkSession, source: str | Warehouse) -> DataFrame:
-    w = _w(spark, source)
+    w = _with_fact(_w(spark, source))
     return checks.dq_revenue_totals(w.agg_revenue_daily, w.fct_orders)
 
 
 def dq_lifetime_totals(spark: SparkSession, source: str | Warehouse) -> DataFrame:
-    w = _w(spark, source)
+    w = _with_fact(_w(spark, source))
     return checks.dq_lifetime_totals(w.agg_customer_lifetime, w.fct_orders)
 
 
@@ -244,52 +256,42 @@ def status_transition_counts(spark: SparkSession, source: str | Warehouse) -> Da
     return changes.status_transition_counts(w.raw("raw_orders"), w.raw("raw_order_changes"))
 
 
-def _fact_to_update(w: Warehouse, root: str) -> DataFrame:
-    """The stored fact, or a first full build of it with one copy per order."""
-    if "fct_orders" in w.stored:
-        return w.fct_orders
-    return publish_table(_one_copy_per_order(w).fct_orders, "fct_orders", root)
-
-
-def _one_copy_per_order(w: Warehouse) -> Warehouse:
-    orders = w.raw("raw_orders").dropDuplicates(["order_id"])
-    return Warehouse(w.spark, w.data_dir, w.calendar_start, w.calendar_end, w.as_of,
-                     {**w.raw_overrides, "raw_orders": orders}, w.stored)
+def _with_stored(w: Warehouse, root: str, *names: str) -> Warehouse:
+    """The warehouse with these models stored. Those it lacks are built first."""
+    for name in names:
+        if name not in w.stored:
+            w = w.reading(**{name: publish_table(getattr(w, name), name, root)})
+    return w
 
 
 def fct_orders_upsert(spark: SparkSession, source: str | Warehouse) -> DataFrame:
-    """The change feed applied to the stored fact, which is built first where
-    the warehouse has none. Applying the same feed again changes nothing."""
-    w = _w(spark, source)
+    """The change feed applied to the stored fact, which is built first where the
+    warehouse has none. Orders that were loaded repeatedly are counted once from
+    then on. Applying the same feed again changes nothing."""
     root = job_root(spark, "fct_orders_upsert")
-    stored_fact = _fact_to_update(w, root)
-    feed = w.raw("raw_order_changes")
-    current = changes.current_orders_from_changes(w.raw("raw_orders"), feed)
-    fact, _ = changes.upsert_fact(stored_fact, current, feed, w.stg_customers,
-                                  w.stg_tier_history, w.dim_date, w.calendar_size)
-    return publish_table(fact, "fct_orders", root)
+    w = _with_stored(_w(spark, source), root, "dim_customer", "fct_orders")
+    tables = ("dim_customer", "fct_orders")
+    return refresh.refresh_warehouse(w, w.stg_tier_history.limit(0), root, tables)["fct_orders"]
 
 
 def agg_revenue_daily_refresh(spark: SparkSession, source: str | Warehouse) -> DataFrame:
     """The fact updated from the change feed, then only the touched days of the
     stored daily rollup recomputed. Tables the warehouse lacks are built first."""
-    w = _w(spark, source)
     root = job_root(spark, "agg_revenue_daily_refresh")
-    stored_fact = _fact_to_update(w, root)
-    if "agg_revenue_daily" in w.stored:
-        stored_daily = w.agg_revenue_daily
-    else:
-        before = Warehouse(spark, w.data_dir, w.calendar_start, w.calendar_end, w.as_of,
-                           w.raw_overrides, {**w.stored, "fct_orders": stored_fact})
-        stored_daily = publish_table(before.agg_revenue_daily, "agg_revenue_daily", root)
-    feed = w.raw("raw_order_changes")
-    current = changes.current_orders_from_changes(w.raw("raw_orders"), feed)
-    fact, dim = changes.upsert_fact(stored_fact, current, feed, w.stg_customers,
-                                    w.stg_tier_history, w.dim_date, w.calendar_size)
-    new_fact = publish_table(fact, "fct_orders", root)
-    refreshed = changes.refresh_daily(stored_daily, stored_fact, new_fact, dim,
-                                      changes.changed_order_ids(feed), w.dim_date, w.calendar_size)
-    return publish_table(refreshed, "agg_revenue_daily", root)
+    w = _with_stored(_w(spark, source), root, "dim_customer", "fct_orders", "agg_revenue_daily")
+    tables = ("dim_customer", "agg_revenue_daily", "fct_orders")
+    return refresh.refresh_warehouse(w, w.stg_tier_history.limit(0), root, tables)["agg_revenue_daily"]
+
+
+def warehouse_incremental_refresh(spark: SparkSession, source: str | Warehouse, since: date) -> DataFrame:
+    """Bring the stored dimension, fact and rollups up to date with the tier rows
+    that start on `since` or later and with the order change feed. Returns the
+    lifetime rollup. Tables the warehouse lacks are built first."""
+    root = job_root(spark, "warehouse")
+    w = _with_stored(_w(spark, source), root, "dim_customer", "fct_orders", "agg_revenue_daily",
+                     "agg_customer_lifetime")
+    new_tiers = w.stg_tier_history.where(F.col("valid_from") >= F.lit(since))
+    return refresh.refresh_warehouse(w, new_tiers, root)["agg_customer_lifetime"]
 
 
 # Validation ---------------------------------------------------------------------

@@ -112,8 +112,8 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, how: str, spread_by
 
 def point_in_time_join(facts: DataFrame, versions: DataFrame, fact_key: str,
                        version_key: str, at: Column, valid_from: str,
-                       valid_to: str, bypass: str | None = None,
-                       spread_by: str | None = None, hot: dict | None = None) -> DataFrame:
+                       valid_to: str, spread_by: str, bypass: str | None = None,
+                       hot: dict | None = None) -> DataFrame:
     """Left as-of join: each fact row meets every version of its key that is
     valid at `at` (closed interval, NULL end open), or a row with NULL
     version columns when none is.
@@ -123,31 +123,23 @@ def point_in_time_join(facts: DataFrame, versions: DataFrame, fact_key: str,
 
     The key equality stays outside the OR of the residual, so Spark plans an
     equi join (sort-merge or hash) with a filter rather than a nested loop.
-    Fact rows with a NULL key go around the join. Keys listed in `hot` are
-    salted (spread over several tasks by a hash of `spread_by`), so a key
-    holding a large share of the facts does not land in one task.
+    Fact rows with a NULL key match nothing and are dealt out by a hash of
+    `spread_by`. So are the rows of the keys in `hot`, over several tasks, so a
+    key holding a large share of the facts does not land in one.
     """
-    if hot and spread_by:
-        facts_s, versions_s = salt_hot_keys(facts, versions, fact_key, version_key, hot,
-                                            spread_by)
-    else:
-        facts_s, versions_s = facts.withColumn("_salt", F.lit(0)), versions.withColumn(
-            "_salt", F.lit(0))
+    facts_s, versions_s = salt_hot_keys(facts, versions, fact_key, version_key, hot or {}, spread_by)
+    facts_s = facts_s.withColumn("_salt", F.when(
+        F.col(fact_key).isNull(), F.xxhash64(F.col(spread_by))).otherwise(F.col("_salt")))
     v = versions_s.alias("_v")
     f = facts_s.alias("_f")
     in_interval = (at >= F.col(f"_v.{valid_from}")) & (
         F.col(f"_v.{valid_to}").isNull() | (at <= F.col(f"_v.{valid_to}")))
     if bypass is not None:
         in_interval = F.col(f"_v.{bypass}") | in_interval
-    keyed = f.where(F.col(f"_f.{fact_key}").isNotNull())
-    unkeyed = f.where(F.col(f"_f.{fact_key}").isNull())
-    joined = keyed.join(v, (F.col(f"_f.{fact_key}") == F.col(f"_v.{version_key}"))
-                        & (F.col("_f._salt") == F.col("_v._salt")) & in_interval, "left")
-    fact_cols = [F.col(f"_f.{c}").alias(c) for c in facts.columns]
-    version_cols = [F.col(f"_v.{c}").alias(f"v_{c}") for c in versions.columns]
-    nulls = [F.lit(None).cast(fld.dataType).alias(f"v_{fld.name}") for fld in versions.schema.fields]
-    return joined.select(*fact_cols, *version_cols).unionByName(
-        unkeyed.select(*fact_cols, *nulls))
+    joined = f.join(v, (F.col(f"_f.{fact_key}") == F.col(f"_v.{version_key}"))
+                    & (F.col("_f._salt") == F.col("_v._salt")) & in_interval, "left")
+    return joined.select(*[F.col(f"_f.{c}").alias(c) for c in facts.columns],
+                         *[F.col(f"_v.{c}").alias(f"v_{c}") for c in versions.columns])
 
 
 def null_aware_anti_join(candidates: DataFrame, excluded: DataFrame, key: str,

@@ -47,6 +47,11 @@ class Warehouse:
         """A warehouse as it is, or the one to build from a folder."""
         return source if isinstance(source, cls) else cls(spark, source)
 
+    def reading(self, **tables: DataFrame) -> Warehouse:
+        """The same warehouse with more models read from tables."""
+        return Warehouse(self.spark, self.data_dir, self.calendar_start, self.calendar_end, self.as_of,
+                         self.raw_overrides, {**self.stored, **tables})
+
     def raw(self, name: str) -> DataFrame:
         if name in self.raw_overrides:
             return self.raw_overrides[name]

@@ -72,7 +72,7 @@ def test_click_reports_read_only_what_they_need(spark, sf0001, name):
     assert ("page_url" in plan) == (name == "top_pages_monthly")
 
 
-@pytest.mark.parametrize("name, most", [("agg_revenue_daily", 4), ("dq_revenue_totals", 8)])
+@pytest.mark.parametrize("name, most", [("fct_orders", 2), ("agg_revenue_daily", 3), ("dq_revenue_totals", 2)])
 def test_orders_are_scanned_few_times(spark, sf0001, name, most):
     plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("/raw_orders.parquet") <= most
