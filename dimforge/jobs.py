@@ -12,8 +12,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.plans import (changes, checks, identity, order_analytics, quality,
-                            refresh, reports, tiers, web)
+from dimforge.plans import (changes, checks, erasure, forecast, identity, order_analytics,
+                            quality, refresh, reports, tiers, web)
 from dimforge.plans.warehouse import Warehouse
 from dimforge.session import materialize
 from dimforge.sources.store import job_root, publish_table
@@ -172,6 +172,24 @@ def tier_snapshot_monthly(spark: SparkSession, source: str | Warehouse) -> DataF
     return reports.tier_snapshot_monthly(_w(spark, source).dim_customer)
 
 
+def dashboard_refresh(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    """Publish both rollups, then the reports of the dashboard, which read nothing
+    else. Returns the regional scorecard. Recency counts up to the warehouse's `as_of`."""
+    root = job_root(spark, "dashboard")
+    w = _with_fact(_w(spark, source))
+    daily = publish_table(w.agg_revenue_daily, "agg_revenue_daily", root)
+    lifetime = publish_table(w.agg_customer_lifetime, "agg_customer_lifetime", root)
+    publish_table(reports.revenue_trend_monthly(daily), "revenue_trend_monthly", root)
+    publish_table(reports.tier_distribution(lifetime), "tier_distribution", root)
+    return publish_table(reports.regional_scorecard(daily, lifetime), "regional_scorecard", root)
+
+
+def revenue_forecast_daily(spark: SparkSession, source: str | Warehouse, first: date = date(2024, 1, 1),
+                           last: date = date(2026, 4, 30)) -> DataFrame:
+    """Daily revenue per order channel for four weeks after `last`, and a backtest."""
+    return forecast.revenue_forecast_daily(_w(spark, source).stg_orders, first, last)
+
+
 # Orders and buyers -----------------------------------------------------------
 
 def monthly_active_customers(spark: SparkSession, source: str | Warehouse) -> DataFrame:
@@ -212,6 +230,25 @@ def repeat_guest_buyers(spark: SparkSession, source: str | Warehouse) -> DataFra
     return order_analytics.repeat_guest_buyers(w.stg_orders, w.guest_members)
 
 
+def guest_to_crm_conversions(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    w = _w(spark, source)
+    return identity.guest_to_crm_conversions(w.stg_orders, w.stg_customers)
+
+
+def crm_golden_records(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    """One record per CRM customer; the table `crm_crosswalk` leads to it from every record."""
+    w, root = _w(spark, source), job_root(spark, "crm_golden_records")
+    golden = publish_table(identity.crm_golden_records(w.stg_customers), "crm_golden_records", root)
+    publish_table(identity.crm_crosswalk(w.stg_customers, golden), "crm_crosswalk", root)
+    return golden
+
+
+def erase_customer_data(spark: SparkSession, source: str | Warehouse,
+                        email: str = "procurement@orvane-supply.example") -> DataFrame:
+    """Copies of the raw tables without the person who has this email."""
+    return erasure.erase_customer(_w(spark, source), email, job_root(spark, "erase_customer_data"))
+
+
 # Tier history -----------------------------------------------------------------
 
 def tier_transition_counts(spark: SparkSession, source: str | Warehouse) -> DataFrame:
@@ -256,6 +293,11 @@ def status_transition_counts(spark: SparkSession, source: str | Warehouse) -> Da
     return changes.status_transition_counts(w.raw("raw_orders"), w.raw("raw_order_changes"))
 
 
+def fct_order_fulfilment(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    w = _w(spark, source)
+    return changes.fct_order_fulfilment(w.raw("raw_orders"), w.raw("raw_order_changes"))
+
+
 def _with_stored(w: Warehouse, root: str, *names: str) -> Warehouse:
     """The warehouse with these models stored. Those it lacks are built first."""
     for name in names:
@@ -349,6 +391,15 @@ def top_pages_monthly(spark: SparkSession, source: str | Warehouse) -> DataFrame
     return web.top_pages_monthly(_w(spark, source).raw("raw_web_events"))
 
 
+def page_flow(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    return web.page_flow(_w(spark, source).raw("raw_web_events"))
+
+
+def abandoned_carts(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    w = _w(spark, source)
+    return web.abandoned_carts(w.raw("raw_web_events"), w.stg_orders)
+
+
 def visitor_to_customer_match(spark: SparkSession, source: str | Warehouse) -> DataFrame:
     w = _w(spark, source)
     return web.visitor_to_customer_match(w.raw("raw_web_events"), w.stg_customers)

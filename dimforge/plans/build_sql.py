@@ -7,9 +7,9 @@ and the checks on those models.
 
 from __future__ import annotations
 
-from dimforge.plans.warehouse_sql import WITH_ROLLUPS
+from dimforge.plans.warehouse_sql import WITH_FACT
 
-BUILD_WAREHOUSE_SQL = WITH_ROLLUPS + """,
+BUILD_WAREHOUSE_SQL = WITH_FACT + """,
 acc as (select count(*) as n from (
     select tier from stg_tier_history
     where tier is not null and tier not in ('Bronze', 'Silver', 'Gold') group by 1) x),

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimforge.functions.columns import active_on, month_start, not_refunded, utc_date
+from dimforge.functions.columns import active_on, money, month_start, not_refunded, utc_date
 from dimforge.operators.joins import (bounded_broadcast, left_join_skip_null_keys,
                                       salted_join)
 from dimforge.operators.ranking import rows_below_many
@@ -276,3 +276,21 @@ def tier_snapshot_monthly(dim_cust: DataFrame, first_month: dt.date = SNAPSHOT_F
     snap = F.last_day(F.add_months(base, F.col("_k")))
     return (counts.where(F.col("customers") > 0)
             .select(snap.alias("snapshot_date"), "tier", F.col("customers").cast("long")))
+
+
+def regional_scorecard(daily: DataFrame, lifetime: DataFrame) -> DataFrame:
+    """Revenue, orders, customers, buyers and their mean days since the last order
+    for every region in either rollup; NULL is one of them."""
+    sales = daily.groupBy("region").agg(F.sum(money("net_revenue")).alias("net"), F.sum("order_count").alias("orders"))
+    buys = F.col("lifetime_order_count") > 0
+    people = lifetime.groupBy("region").agg(
+        F.count(F.lit(1)).alias("people"), F.count_if(buys).alias("buying"),
+        F.sum(F.when(buys, F.col("days_since_last_order"))).alias("days"))
+    # Both have one row a region, so they are put under each other and added up.
+    both = sales.unionByName(people, allowMissingColumns=True)
+    return both.groupBy("region").agg(
+        F.coalesce(F.sum("net"), F.lit(0)).cast("double").alias("net_revenue"),
+        F.coalesce(F.sum("orders"), F.lit(0)).alias("order_count"),
+        F.coalesce(F.sum("people"), F.lit(0)).alias("customers"),
+        F.coalesce(F.sum("buying"), F.lit(0)).alias("buyers"),
+        F.try_divide(F.sum("days"), F.sum("buying")).alias("average_days_since_last_order"))

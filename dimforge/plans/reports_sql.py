@@ -5,7 +5,7 @@ Built on the warehouse CTEs; each constant is one query's full result.
 
 from __future__ import annotations
 
-from dimforge.plans.warehouse_sql import WITH_FACT, WITH_ROLLUPS, WITH_STAGING, utc_day
+from dimforge.plans.warehouse_sql import WITH_FACT, WITH_STAGING, utc_day
 
 DQ_ORPHAN_ORDERS_SQL = WITH_FACT + """
 select o.order_id, o.customer_email, o.order_timestamp, o.net_amount, o.status,
@@ -52,26 +52,26 @@ select f.order_id, f.fact_rows, s.staged_rows
 from (select order_id, count(*) as fact_rows from fct_orders group by 1 having count(*) > 1) f
 join (select order_id, count(*) as staged_rows from stg_orders group by 1) s using (order_id)"""
 
-REVENUE_TREND_MONTHLY_SQL = WITH_ROLLUPS + """
+REVENUE_TREND_MONTHLY_SQL = WITH_FACT + """
 select cast(date_trunc('month', date_day) as date) as month_start, region,
        sum(net_revenue) as net_revenue, cast(sum(order_count) as bigint) as order_count
 from agg_revenue_daily group by 1, 2"""
 
-TIER_DISTRIBUTION_SQL = WITH_ROLLUPS + """
+TIER_DISTRIBUTION_SQL = WITH_FACT + """
 select current_tier, count(*) as customers,
        count(*) filter (where lifetime_order_count > 0) as buyers,
        cast(sum(lifetime_order_count) as bigint) as lifetime_order_count,
        sum(lifetime_net_revenue) as lifetime_net_revenue
 from agg_customer_lifetime group by 1"""
 
-TOP_CUSTOMERS_BY_REVENUE_SQL = WITH_ROLLUPS + """
+TOP_CUSTOMERS_BY_REVENUE_SQL = WITH_FACT + """
 select * from (
   select cast(row_number() over (order by round(lifetime_net_revenue, 2) desc, customer_key) as bigint) as rank,
          customer_key, crm_id, is_guest, lifetime_order_count, lifetime_net_revenue
   from agg_customer_lifetime) t
 where rank <= 100"""
 
-RFM_SCORES_SQL = WITH_ROLLUPS + """,
+RFM_SCORES_SQL = WITH_FACT + """,
 b as (select customer_key, days_since_last_order as r, lifetime_order_count as f,
              round(lifetime_net_revenue, 2) as m
       from agg_customer_lifetime where lifetime_order_count > 0),
@@ -82,7 +82,7 @@ select customer_key,
        cast(1 + floor(5 * (rank() over (order by m) - 1) / n.n) as bigint) as monetary_score
 from b, n"""
 
-REVENUE_RUNNING_TOTAL_SQL = WITH_ROLLUPS + """,
+REVENUE_RUNNING_TOTAL_SQL = WITH_FACT + """,
 d as (select region, date_day, sum(net_revenue) as daily_net_revenue
       from agg_revenue_daily where date_day is not null group by 1, 2)
 select region, date_day, daily_net_revenue,
@@ -90,7 +90,7 @@ select region, date_day, daily_net_revenue,
                                     rows between unbounded preceding and current row) as running_net_revenue
 from d"""
 
-REVENUE_ROLLUP_CUBE_SQL = WITH_ROLLUPS + """,
+REVENUE_ROLLUP_CUBE_SQL = WITH_FACT + """,
 m as (select cast(date_trunc('month', date_day) as date) as month_start, region,
              acquisition_channel, net_revenue, order_count from agg_revenue_daily)
 select 0 as level, month_start, region, acquisition_channel, sum(net_revenue) as net_revenue,
@@ -132,3 +132,18 @@ from days d join dim_customer c
   on not c.is_guest and c.tier_valid_from <= d.snapshot_date
  and (c.tier_valid_to is null or d.snapshot_date <= c.tier_valid_to)
 group by 1, 2"""
+
+#: Reads the two rollups as tables.
+REGIONAL_SCORECARD_SQL = """
+with regions as (select region from agg_revenue_daily union select region from agg_customer_lifetime)
+select r.region,
+       coalesce((select sum(net_revenue) from agg_revenue_daily d where d.region is not distinct from r.region), 0)
+           as net_revenue,
+       coalesce((select sum(order_count) from agg_revenue_daily d where d.region is not distinct from r.region), 0)
+           as order_count,
+       (select count(*) from agg_customer_lifetime l where l.region is not distinct from r.region) as customers,
+       (select count(*) from agg_customer_lifetime l
+        where l.region is not distinct from r.region and lifetime_order_count > 0) as buyers,
+       (select avg(days_since_last_order) from agg_customer_lifetime l
+        where l.region is not distinct from r.region and lifetime_order_count > 0) as average_days_since_last_order
+from regions r"""

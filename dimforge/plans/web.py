@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from dimforge.functions.columns import email_or_null, month_start, utc_date
 from dimforge.operators.dedupe import first_per_key
 from dimforge.operators.joins import left_join_skip_null_keys, salted_join
-from dimforge.operators.sessions import sessionize
+from dimforge.operators.sequences import previous_value
+from dimforge.operators.sessions import assign_session_start, sessionize
 
 SESSION_GAP_SECONDS = 30 * 60
 EVENT_COLUMNS = ["event_id", "anonymous_id", "customer_email", "event_type",
@@ -247,3 +248,51 @@ def sessions_by_acquisition_channel(sessions: DataFrame, stg_customers: DataFram
                  F.sum("_converted").alias("converted_sessions"))
             .select("session_date", "acquisition_channel", "sessions", "converted_sessions",
                     (F.col("converted_sessions") / F.col("sessions")).alias("conversion_rate")))
+
+
+def page_flow(raw_web_events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """How often visitors went from one page path to the next within a session.
+
+    The first view of a session comes from '(entry)', the last goes to '(exit)'.
+    `share` is a step's part of all steps from its page. Views are ordered in
+    windows of one hour, so a probe whose session never ends does not gather in one
+    task.
+    """
+    events = dedupe_web_events(raw_web_events, "anonymous_id", "event_id", "event_timestamp", "event_type", "page_url")
+    views = (assign_session_start(events, "anonymous_id", "event_timestamp", "event_id", gap_seconds)
+             .where((F.col("event_type") == "page_view") & F.col("page_url").isNotNull())
+             .select(F.struct("anonymous_id", "session_start").alias("session"), "event_timestamp", "event_id",
+                     F.substring_index("page_url", "?", 1).alias("path")))
+    moves = previous_value(views, "session", "event_timestamp", "event_id", "path", "before", bucket_seconds=3600)
+    exits = views.groupBy("session").agg(
+        F.max(F.struct("event_timestamp", "event_id", "path")).getField("path").alias("from_path"))
+    count = F.count(F.lit(1)).alias("steps")
+    steps = (moves.groupBy(F.coalesce("before", F.lit("(entry)")).alias("from_path"), F.col("path").alias("to_path"))
+             .agg(count)
+             .unionByName(exits.groupBy("from_path", F.lit("(exit)").alias("to_path")).agg(count)))
+    return steps.withColumn("share", F.col("steps") / F.sum("steps").over(Window.partitionBy("from_path")))
+
+
+def abandoned_carts(raw_web_events: DataFrame, stg_orders: DataFrame, days: int = 7) -> DataFrame:
+    """Sessions of known visitors that filled a cart, did not check out and were not
+    followed by an order within `days` days.
+
+    Orders are reduced to the first and last of each email and day, and sessions
+    look at the days they wait for. So a buyer with many orders and sessions never
+    has all of them paired.
+    """
+    events = dedupe_web_events(raw_web_events, *CLICK_COLUMNS).select(
+        "anonymous_id", "event_id", "event_timestamp", "event_type", email_or_null("customer_email").alias("_email"))
+    carts = F.count_if(F.col("event_type") == "add_to_cart").alias("cart_additions")
+    filled = (sessionize(events, "anonymous_id", "event_timestamp", "event_id", [*session_aggregates(), carts])
+              .where(F.col("customer_email").isNotNull() & (F.col("cart_additions") > 0) & ~F.col("converted"))
+              .select("anonymous_id", "session_start", "session_end", "customer_email", "cart_additions"))
+    until = F.col("session_end") + F.expr(f"INTERVAL {days} DAYS")
+    waiting = filled.withColumn("_day", F.explode(F.sequence(utc_date("session_start"), utc_date(until))))
+    ordered = (stg_orders.where(F.coalesce(F.col("status") != "refunded", F.lit(True)))
+               .groupBy("customer_email", utc_date("order_timestamp").alias("_day"))
+               .agg(F.min("order_timestamp").alias("_first"), F.max("order_timestamp").alias("_last")))
+    followed = (waiting.join(ordered, ["customer_email", "_day"])
+                .where((F.col("_last") >= F.col("session_start")) & (F.col("_first") <= until))
+                .select("anonymous_id", "session_start").distinct())
+    return filled.join(followed, ["anonymous_id", "session_start"], "left_anti")

@@ -6,7 +6,7 @@ formulation the distributed sessionizer must agree with.
 
 from __future__ import annotations
 
-from dimforge.plans.warehouse_sql import WITH_ROLLUPS, WITH_STAGING, WS, utc_day
+from dimforge.plans.warehouse_sql import WITH_FACT, WITH_STAGING, WS, utc_day
 
 
 def utc_ts(naive: str) -> str:
@@ -116,7 +116,7 @@ select o.order_id, c.anonymous_id, c.session_start,
            as minutes_before_order
 from o left join c on c.order_id = o.order_id and c.rn = 1"""
 
-CUSTOMER_360_SQL = WITH_ROLLUPS + "," + SESSION_CTES + """,
+CUSTOMER_360_SQL = WITH_FACT + "," + SESSION_CTES + """,
 w as (select customer_email as email, count(*) as session_count,
              count(*) filter (where converted) as converted_sessions,
              max(session_end) as last_session_end
@@ -137,3 +137,28 @@ select {utc_day('s.session_start')} as session_date, c.acquisition_channel,
        (count(*) filter (where s.converted))::double / count(*) as conversion_rate
 from web_sessions s left join crm c on c.email = s.customer_email
 group by 1, 2"""
+
+PAGE_FLOW_SQL = "with " + SESSION_CTES + """,
+views as (
+    select n.anonymous_id, n.sn, n.event_timestamp, n.event_id, split_part(d.page_url, '?', 1) as path
+    from numbered n join deduped d using (event_id)
+    where d.event_type = 'page_view' and d.page_url is not null
+),
+moves as (
+    select coalesce(lag(path) over w, '(entry)') as from_path, path as to_path from views
+    window w as (partition by anonymous_id, sn order by event_timestamp, event_id)
+    union all
+    select last(path order by event_timestamp, event_id), '(exit)' from views group by anonymous_id, sn
+)
+select from_path, to_path, count(*) as steps, count(*) / sum(count(*)) over (partition by from_path) as share
+from moves group by 1, 2"""
+
+ABANDONED_CARTS_SQL = "with " + SESSION_CTES + "," + WITH_STAGING[5:] + """,
+carts as (select anonymous_id, sn, count(*) as cart_additions, min(event_timestamp) as at
+          from numbered where event_type = 'add_to_cart' group by 1, 2)
+select s.anonymous_id, s.session_start, s.session_end, s.customer_email, c.cart_additions
+from web_sessions s join carts c on c.anonymous_id = s.anonymous_id and c.at between s.session_start and s.session_end
+where s.customer_email is not null and not s.converted and not exists (
+    select 1 from stg_orders o
+    where o.customer_email = s.customer_email and o.status is distinct from 'refunded'
+      and o.order_timestamp between s.session_start and s.session_end + interval 7 days)"""
