@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.plans import (changes, checks, erasure, forecast, identity, order_analytics,
+from dimforge.plans import (changes, checks, erasure, forecast, history, identity, order_analytics,
                             quality, refresh, reports, tiers, web)
 from dimforge.plans.warehouse import Warehouse
 from dimforge.session import materialize
@@ -281,6 +281,29 @@ def fct_orders_unknown_member(spark: SparkSession, source: str | Warehouse) -> D
     return tiers.fct_orders_unknown_member(w.fct_orders, reports.UNKNOWN_MEMBER_KEY)
 
 
+# Full customer history ----------------------------------------------------------
+
+def dim_customer_full_history(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    w = _w(spark, source)
+    return history.dim_customer_full_history(w.stg_customers, w.stg_tier_history, w.raw("raw_customer_changes"))
+
+
+def orders_under_former_email(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    w = _w(spark, source)
+    return history.orders_under_former_email(w.stg_orders, w.stg_customers, w.raw("raw_customer_changes"))
+
+
+def regional_revenue_restated(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    w = _w(spark, source)
+    versions = materialize(dim_customer_full_history(spark, w))
+    return history.regional_revenue_restated(w.stg_orders, versions)
+
+
+def closed_month_revisions(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    w = _w(spark, source)
+    return history.closed_month_revisions(w.raw("raw_orders"), w.raw("raw_order_changes"))
+
+
 # Order change feed --------------------------------------------------------------
 
 def current_orders_from_changes(spark: SparkSession, source: str | Warehouse) -> DataFrame:

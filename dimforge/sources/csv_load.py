@@ -35,15 +35,24 @@ CSV_OPTIONS = {
 SOURCES = ["raw_customers", "raw_tier_history", "raw_orders", "raw_web_events"]
 
 
+def has_broken_lines(spark: SparkSession, folder: str) -> bool:
+    """Whether a value of the files spans lines: some line then has an odd number of
+    quotes. The search reads the files in splits and stops at the first such line."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(folder).where(quotes % 2 == 1).isEmpty()
+
+
 def read_csv_source(spark: SparkSession, folder: str, name: str, infer_schema: bool = False,
-                    multi_line: bool = True) -> DataFrame:
+                    multi_line: bool | None = None) -> DataFrame:
     """Parse one source folder with its declared schema, or with column types
     taken from one more pass over the files (`infer_schema`).
 
-    With line breaks inside values (`multi_line`) each file is read by one task,
-    so exports should come as many files of moderate size; without them Spark
-    splits large files.
+    With line breaks inside values (`multi_line`, looked up if not given) each file
+    is read by one task, so such exports should come as many files of moderate size;
+    all others are read in splits.
     """
+    if multi_line is None:
+        multi_line = has_broken_lines(spark, folder)
     reader = spark.read.options(**CSV_OPTIONS).option("multiLine", multi_line)
     if infer_schema:
         rows = reader.csv(folder)
@@ -97,18 +106,16 @@ def write_csv_source(df: DataFrame, folder: str) -> None:
 
 
 def load_raw_sources(spark: SparkSession, csv_root: str, table_root: str,
-                     sources: list[str] | None = None, infer_schema: bool = False,
-                     single_line: tuple[str, ...] = ()) -> DataFrame:
+                     sources: list[str] | None = None, infer_schema: bool = False) -> DataFrame:
     """Load `<csv_root>/<source>/` into raw tables and report row counts.
 
     Each load writes a new build of the table and re-points the table name,
-    so a rerun replaces the previous load instead of appending to it. Sources in
-    `single_line` have no line breaks inside values and are read in splits.
+    so a rerun replaces the previous load instead of appending to it.
     """
     use_utc(spark)
     counts = []
     for name in sources or SOURCES:
-        rows = read_csv_source(spark, f"{csv_root}/{name}", name, infer_schema, name not in single_line)
+        rows = read_csv_source(spark, f"{csv_root}/{name}", name, infer_schema)
         table = publish_table(rows, name, table_root)
         counts.append((name, table.count()))
     return spark.createDataFrame(counts, "table_name string, row_count long").select(
@@ -116,14 +123,15 @@ def load_raw_sources(spark: SparkSession, csv_root: str, table_root: str,
 
 
 def load_raw_sources_inferred(spark: SparkSession, csv_root: str, table_root: str,
-                              sources: list[str] | None = None, single_line: tuple[str, ...] = ()) -> DataFrame:
+                              sources: list[str] | None = None) -> DataFrame:
     """Load `<csv_root>/<source>/` into raw tables with the types that their values
     have, replacing earlier loads, and report the type and number of values of every
     column in file order."""
     use_utc(spark)
     report = []
     for name in sources or SOURCES:
-        rows = spark.read.options(**CSV_OPTIONS).option("multiLine", name not in single_line).csv(f"{csv_root}/{name}")
+        folder = f"{csv_root}/{name}"
+        rows = spark.read.options(**CSV_OPTIONS).option("multiLine", has_broken_lines(spark, folder)).csv(folder)
         types = column_types(rows)
         publish_table(with_types(rows, types), name, table_root)
         report += [(name, column, i, kind, n) for i, (column, kind, n) in enumerate(types, 1)]

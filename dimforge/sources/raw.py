@@ -55,12 +55,22 @@ RAW_ORDER_CHANGES = T.StructType([
     T.StructField("changed_at", T.TimestampType()),
 ] + ORDER_COLUMNS)
 
+RAW_CUSTOMER_CHANGES = T.StructType([
+    T.StructField("change_id", T.LongType()),
+    T.StructField("crm_id", T.StringType()),
+    T.StructField("attribute", T.StringType()),
+    T.StructField("old_value", T.StringType()),
+    T.StructField("new_value", T.StringType()),
+    T.StructField("changed_at", T.TimestampType()),
+])
+
 SCHEMAS = {
     "raw_customers": RAW_CUSTOMERS,
     "raw_tier_history": RAW_TIER_HISTORY,
     "raw_orders": RAW_ORDERS,
     "raw_web_events": RAW_WEB_EVENTS,
     "raw_order_changes": RAW_ORDER_CHANGES,
+    "raw_customer_changes": RAW_CUSTOMER_CHANGES,
 }
 
 ORDER_FIELDS = [f.name for f in RAW_ORDERS.fields]

@@ -8,7 +8,7 @@ import duckdb
 import pandas as pd
 
 RAW_TABLES = ["raw_customers", "raw_tier_history", "raw_orders", "raw_web_events",
-              "raw_order_changes"]
+              "raw_order_changes", "raw_customer_changes"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -6,12 +6,13 @@ from __future__ import annotations
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from dimforge import jobs
 from dimforge.plans.build import build_warehouse
 from dimforge.plans.warehouse import Warehouse
-from dimforge.sources.csv_load import (SOURCES, load_raw_sources, load_raw_sources_inferred, read_csv_source,
-                                       write_csv_source)
+from dimforge.sources.csv_load import (SOURCES, has_broken_lines, load_raw_sources,
+                                       load_raw_sources_inferred, read_csv_source, write_csv_source)
 from dimforge.session import materialize
 from dimforge.sources.store import publish_table
 from tests import fixtures
@@ -38,6 +39,15 @@ def test_csv_round_trip(spark, tmp_path):
         assert loaded == sorted(raw[name].collect(), key=str)
 
 
+def test_only_files_with_broken_lines_are_read_whole(spark, tmp_path):
+    rows = fixtures.golden(spark)["raw_customers"]
+    write_csv_source(rows, f"{tmp_path}/plain")
+    write_csv_source(rows.withColumn("full_name", F.lit('two\nlines of "text"')), f"{tmp_path}/broken")
+    assert not has_broken_lines(spark, f"{tmp_path}/plain") and has_broken_lines(spark, f"{tmp_path}/broken")
+    for folder in ("plain", "broken"):
+        assert read_csv_source(spark, f"{tmp_path}/{folder}", "raw_customers").count() == rows.count()
+
+
 def test_csv_types_can_be_inferred(spark, tmp_path):
     orders = fixtures.golden(spark)["raw_orders"]
     write_csv_source(orders, f"{tmp_path}/raw_orders")
