@@ -259,6 +259,11 @@ def days_to_first_upgrade(spark: SparkSession, source: str | Warehouse) -> DataF
     return tiers.days_to_first_upgrade(_w(spark, source).stg_tier_history)
 
 
+def tier_upgrade_effect(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    w = _w(spark, source)
+    return tiers.tier_upgrade_effect(w.stg_customers, w.stg_tier_history, w.stg_orders)
+
+
 def dim_customer_backdated(spark: SparkSession, source: str | Warehouse) -> DataFrame:
     w = _w(spark, source)
     return tiers.dim_customer_backdated(w.dim_customer, w.stg_orders)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimforge.functions.columns import utc_date
+from dimforge.functions.columns import money, not_refunded, utc_date
 from dimforge.plans import marts
 
 UPGRADE_TIERS = ["Silver", "Gold"]
+RANKS = {"Bronze": 1, "Silver": 2, "Gold": 3}
 
 
 def tier_transition_counts(stg_tier_history: DataFrame) -> DataFrame:
@@ -109,3 +112,67 @@ def merge_tier_changes(stored_dim: DataFrame, new_tier_rows: DataFrame,
     customers = stg_customers.join(touched, "crm_id", "left_semi")
     rebuilt = marts.crm_versions(customers, marts.scd2_tier_intervals(log))
     return untouched.select(*marts.DIM_CUSTOMER_COLUMNS).unionByName(rebuilt)
+
+
+def tier_upgrade_effect(stg_customers: DataFrame, stg_tier_history: DataFrame, stg_orders: DataFrame,
+                        first: dt.date = dt.date(2024, 4, 1), last: dt.date = dt.date(2026, 1, 31),
+                        days: int = 90) -> DataFrame:
+    """What customers spend in the `days` days after a tier upgrade and before it,
+    compared with customers who stayed in the old tier around the same day.
+
+    Upgrades fall on `first` to `last`. The gain of those who stayed is needed for
+    every tier and day. An order raises it for the days up to its own and lowers it
+    for the days after, so it adds a step up and down at the ends of both stretches;
+    a running sum over the calendar gives the gains. No customer is paired with days.
+    """
+    rank = F.coalesce(*[F.when(F.col("tier") == tier, n) for tier, n in RANKS.items()])
+    by_start = Window.partitionBy("crm_id").orderBy("start")
+    starts = stg_tier_history.groupBy("crm_id", F.col("valid_from").alias("start")).agg(F.min("tier").alias("tier"))
+    changes = (starts.withColumns({"_first": F.row_number().over(by_start) == 1, "before": F.lag("tier").over(by_start)})
+               .where(F.col("_first") | ~F.col("tier").eqNullSafe(F.col("before"))))
+    periods = (changes.withColumns({"end": F.date_sub(F.lead("start").over(by_start), 1), "rank": rank})
+               .withColumn("_rank_before", F.lag("rank").over(by_start))
+               .join(stg_customers.select("crm_id", "email"), "crm_id"))
+    spent = (stg_orders.where(not_refunded() & F.col("customer_email").isNotNull()).dropDuplicates(["order_id"])
+             .groupBy(F.col("customer_email").alias("email"), utc_date("order_timestamp").alias("day"))
+             .agg(F.sum(money("net_amount")).alias("net")))
+
+    upgrades = periods.where((F.col("rank") > F.col("_rank_before")) & F.col("start").between(first, last)).select(
+        "crm_id", "email", F.col("before").alias("from_tier"), F.col("tier").alias("to_tier"), F.col("start").alias("at"))
+    distance = F.datediff("day", "at")
+    own = (upgrades.join(spent, "email").where((distance >= -days) & (distance < days)).groupBy("crm_id", "at")
+           .agg(F.sum(F.when(distance < 0, F.col("net"))).alias("before"),
+                F.sum(F.when(distance >= 0, F.col("net"))).alias("after")))
+
+    # Days on which a customer has been, and will be, in the tier for long enough.
+    stays = (periods.where("rank is not null").select(
+        "email", "tier", F.greatest(F.date_add("start", days), F.lit(first)).alias("lo"),
+        F.least(F.date_sub("end", days - 1), F.lit(last)).alias("hi")).where("lo <= hi"))
+
+    def step(at, up, people) -> Column:
+        return F.struct(at.alias("at"), up.cast("decimal(38,2)").alias("gain"), F.lit(people).cast("long").alias("people"))
+
+    nothing, net = F.lit(0), F.col("net")
+    steps = [stays.select("tier", F.inline(F.array(step(F.col("lo"), nothing, 1), step(F.date_add("hi", 1), nothing, -1))))]
+    for sign, begin, end in ((1, 1 - days, 0), (-1, 1, days)):
+        lo = F.greatest("lo", F.date_add("day", begin))
+        hi = F.least("hi", F.date_add("day", end))
+        steps.append(stays.join(spent, "email").where(lo <= hi).select(
+            "tier", F.inline(F.array(step(lo, net * sign, 0), step(F.date_add(hi, 1), -net * sign, 0)))))
+    calendar = stays.select("tier").distinct().select(
+        "tier", F.inline(F.transform(F.sequence(F.lit(first), F.lit(last)), lambda d: step(d, nothing, 0))))
+    summed = (steps[0].unionByName(steps[1]).unionByName(steps[2]).unionByName(calendar)
+              .groupBy("tier", "at").agg(F.sum("gain").alias("gain"), F.sum("people").alias("people")))
+    so_far = Window.partitionBy("tier").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    expected = summed.select(F.col("tier").alias("from_tier"), "at", F.sum("gain").over(so_far).alias("gain"),
+                             F.sum("people").over(so_far).alias("people")).where("people > 0")
+
+    def mean(column: str) -> Column:
+        return F.avg(F.coalesce(F.col(column).cast("double"), F.lit(0.0)))
+
+    return (upgrades.join(own, ["crm_id", "at"], "left").join(expected, ["from_tier", "at"])
+            .groupBy("from_tier", "to_tier")
+            .agg(F.count(F.lit(1)).alias("upgrades"), mean("before").alias("revenue_before"),
+                 mean("after").alias("revenue_after"),
+                 F.avg(F.col("gain").cast("double") / F.col("people")).alias("expected_gain"))
+            .withColumn("effect", F.col("revenue_after") - F.col("revenue_before") - F.col("expected_gain")))

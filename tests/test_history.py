@@ -59,3 +59,38 @@ def test_revenue_by_history_matches_sql(spark, request, data):
         found = job(spark, folder)
         assert found.count()
         assert_same(found, con, sql)
+
+
+@pytest.mark.parametrize("data", ["sf0001", "odd"])
+def test_upgrades_are_compared_with_customers_who_stayed(spark, request, data):
+    w = Warehouse(spark, request.getfixturevalue(data))
+    log, spent = defaultdict(dict), defaultdict(lambda: defaultdict(float))
+    for r in sorted(w.stg_tier_history.collect(), key=lambda r: (r.tier is None, r.tier or "")):
+        log[r.crm_id].setdefault(r.valid_from, r.tier)
+    for r in w.stg_orders.where("status != 'refunded'").dropDuplicates(["order_id"]).collect():
+        spent[r.customer_email][r.order_timestamp.date()] += r.net_amount or 0
+    day, window = dt.timedelta(1), range(90)
+
+    def tier(crm_id, at):
+        return log[crm_id].get(max((d for d in log[crm_id] if d <= at), default=None))
+
+    def revenue(email, at):
+        return sum(spent[email].get(at + k * day, 0) for k in window) if email is not None else 0
+
+    customers = w.stg_customers.collect()
+    ranks = {"Bronze": 1, "Silver": 2, "Gold": 3}
+    groups = defaultdict(list)
+    for c in customers:
+        for d in log[c.crm_id]:
+            old, new = tier(c.crm_id, d - day), tier(c.crm_id, d)
+            if dt.date(2024, 4, 1) <= d <= dt.date(2026, 1, 31) and 0 < ranks.get(old, 9) < ranks.get(new, 0):
+                stayed = [x for x in customers if tier(x.crm_id, d - 90 * day) == old
+                          and all(tier(x.crm_id, s) == old for s in log[x.crm_id] if abs((s - d).days) <= 90 and s < d + 90 * day)]
+                gains = [revenue(x.email, d) - revenue(x.email, d - 90 * day) for x in stayed]
+                if gains:
+                    groups[old, new].append((revenue(c.email, d - 90 * day), revenue(c.email, d), sum(gains) / len(gains)))
+    found = {(r.from_tier, r.to_tier): r[2:] for r in jobs.tier_upgrade_effect(spark, w).collect()}
+    assert found.keys() == groups.keys() and found
+    for key, some in groups.items():
+        before, after, gain = (sum(x) / len(some) for x in zip(*some))
+        assert found[key] == pytest.approx((len(some), before, after, gain, after - before - gain), abs=1e-6)
