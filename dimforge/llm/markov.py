@@ -7,10 +7,10 @@ them follows their counts, so the probabilities of all words add up to one
 and the vocabulary may grow without bound.
 
 Training is Baum-Welch: tasks compute the expected counts of their texts,
-Spark adds them up, and the weights are set anew. One sweep over all training
-texts is cut into folds that double in size, so the states part early and the
-last steps rest on most of the corpus. A text's likelihood is exact, by the
-scaled forward recursion.
+Spark adds them up, and the weights are set anew. A first sweep over the training
+texts is cut into folds that double in size, so the states part early. The final
+weights come from one more pass, in which all training texts count alike. A text's
+likelihood is exact, by the scaled forward recursion.
 """
 
 from __future__ import annotations
@@ -31,8 +31,10 @@ from dimforge.session import materialize
 FREQUENT = 65_534
 RARE, END = FREQUENT, FREQUENT + 1
 STATES = 8
-#: Each fold has one in so many training texts; together they have all.
+#: Each fold has one in so many training texts; together they have all. The last
+#: pass takes all texts again.
 FOLDS = [128, 128, 64, 32, 16, 8, 4, 2]
+WHOLE = 1
 #: Tokens that a task works on at a time.
 AT_ONCE = 400_000
 SMOOTH = 0.1
@@ -166,7 +168,9 @@ def train(encoded: DataFrame, counts: np.ndarray, seed: int = 0) -> Model:
     moves = np.full((STATES, STATES), 0.2 / STATES) + 0.8 * np.eye(STATES)
     model = Model(np.full(STATES, 1 / STATES), moves, words / words.sum(0))
     total, first = None, 0
-    for part in FOLDS:
+    for part in [*FOLDS, WHOLE]:
+        if part == WHOLE:
+            total, first = None, 0
         last = first + max(FOLDS) // part
         now = model
 

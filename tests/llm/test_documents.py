@@ -251,6 +251,14 @@ def test_likelihood_adds_up_and_beats_word_frequencies(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held) * 0.95 + 1
 
 
+def test_all_training_texts_weigh_alike(spark):
+    # The first sweep meets all texts of word 0 before those of word 1.
+    rows = spark.createDataFrame([(i % 128, False, np.array([i % 128 >= 64], np.uint16).tobytes()) for i in range(512)],
+                                 "fold long, held_out boolean, symbols binary")
+    model = markov.train(rows, np.array([256.0, 256]))
+    assert np.allclose(model.words @ model.start, 0.5, atol=0.01)
+
+
 def test_forward_recursion_sums_over_all_paths():
     rng = np.random.default_rng(0)
     k = markov.STATES
