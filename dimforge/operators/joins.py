@@ -11,7 +11,6 @@ be hot are salted explicitly (`salt_hot_keys`, `salted_join`).
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
