@@ -4,8 +4,11 @@ E-mail addresses, phone numbers, IP addresses, card numbers, access tokens and
 names after a form of address are detected by patterns. Each gets a surrogate
 drawn from a keyed hash of what it denotes, so the same person or account
 reads the same everywhere, and nobody without the key can find the original.
+A family name and each first name have surrogates of their own, whatever stands
+before them. A phone number has the same one with and without its country code.
 Surrogates keep the format: digits stay digits, brackets and dashes stay,
-letters keep their case and script, first names keep their gender.
+letters keep their case and script, first names keep their gender, phone numbers
+their country code and the digit that follows it.
 
 All of it is column expressions. Distinct entities whose surrogates would
 coincide, or would equal an entity that occurs, draw again until none do.
@@ -33,6 +36,10 @@ PHONES = [
     r"(?<!\d[ .,:/-])(?:[6-9]\d\d[ -]\d{3}[ -]\d{3}|[89]\d\d(?:[ -]\d\d){3}|[89]\d[ -]\d{3}[ -]\d\d[ -]\d\d)"
     r"(?!\w|[ .,-]\d)",
 ]
+#: What stands before the number proper: a country code and the zero of national calls.
+#: Codes have one digit (1 and 7), two (those listed) or three.
+PHONE_START = (r"^(?:(?:\+|00)(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d))?"
+               r"\D*0?\D*")
 #: A name, which may hold capitals, apostrophes and hyphens, or an initial.
 NAME = r"(?:\p{Lu}(?:['’]\p{Lu})?\p{L}+(?:['’-]\p{Lu}\p{L}+)*+|\p{Lu}\.(?= \p{Lu}))"
 #: Kinds of entities and how they are written, in the order they are tried.
@@ -68,10 +75,22 @@ def _kind(value: Column) -> Column:
                   .otherwise(other), reversed(PATTERNS), F.lit("name"))
 
 
+def _parts(hit: Column) -> Column:
+    """What a detected entity consists of, as structs `kind, value`: a name of a form
+    of address, first names and a family name, anything else of itself."""
+    words = F.split(hit, " ")
+    name = F.transform(words, lambda w, i: F.struct(
+        F.when(i == 0, "title").when(i == F.size(words) - 1, "family")
+        .when(hit.rlike(WOMAN), "woman").otherwise("man").alias("kind"), w.alias("value")))
+    return F.transform(F.array(_kind(hit)), lambda kind: F.when(kind == "name", name).otherwise(
+        F.array(F.struct(kind.alias("kind"), hit.alias("value")))))[0]
+
+
 def _denoted(value: Column, kind: Column) -> Column:
     """What an entity denotes, however it is written."""
     return F.concat(kind, F.lit(":"), F.when(
-        kind.isin("phone", "card"), F.regexp_replace(value, r"\D", "")).otherwise(F.lower(value)))
+        kind == "phone", F.regexp_replace(F.regexp_replace(value, PHONE_START, ""), r"\D", ""))
+        .when(kind == "card", F.regexp_replace(value, r"\D", "")).otherwise(F.lower(value)))
 
 
 def _number(digest: Column, i: Column, below: int) -> Column:
@@ -103,44 +122,44 @@ def _same_shape(value: Column, digest: Column, lower: str = "abcdefghijklmnopqrs
     return F.aggregate(chars, start, add, lambda done: done["text"])
 
 
-def _name(value: Column, digest: Column, attempt: Column) -> Column:
-    words = F.split(value, " ")
-    woman = value.rlike(WOMAN)
+def _name(d: Column) -> Column:
+    """A first or family name in the script of the old one."""
 
     def by_script(script: str) -> Column:
-        first = F.when(woman, _pick(FIRST_NAMES["woman", script], digest, F.lit(0))).otherwise(
-            _pick(FIRST_NAMES["man", script], digest, F.lit(0)))
-        family = F.initcap(F.array_join(F.transform(
-            F.sequence(F.lit(2), attempt + 5), lambda i: _pick(SYLLABLES[script], digest, i)), ""))
-        given = F.when(F.size(words) > 2, F.array_repeat(first, F.size(words) - 2)).otherwise(F.array())
-        return F.concat_ws(" ", F.element_at(words, 1), given, family)
+        def syllables(start: int, stop: Column) -> Column:
+            return F.array_join(F.transform(
+                F.sequence(F.lit(start), stop), lambda i: _pick(SYLLABLES[script], d["digest"], i)), "")
 
-    return F.when(F.element_at(words, -1).rlike(r"\p{IsCyrillic}"), by_script("cyrillic")).otherwise(
-        by_script("latin"))
+        first = F.when(d["kind"] == "woman", _pick(FIRST_NAMES["woman", script], d["digest"], F.lit(0))).otherwise(
+            _pick(FIRST_NAMES["man", script], d["digest"], F.lit(0)))
+        return (F.when(d["kind"] == "family", F.initcap(syllables(2, d["attempt"] + 5)))
+                .when(d["attempt"] > 0, F.concat(first, syllables(2, d["attempt"] * 2 + 1))).otherwise(first))
+
+    return F.when(d["value"].rlike(r"\p{IsCyrillic}"), by_script("cyrillic")).otherwise(by_script("latin"))
 
 
 def surrogates(draws: Column, key: str) -> Column:
-    """Surrogates for an array of structs `value, attempt` (draws from 0).
+    """Surrogates for an array of structs `kind, value, attempt` (draws from 0).
     Later draws of addresses and names are longer, so there is always a free one.
 
     It works in steps, each on the fields of the one before, which keeps the
     expression small."""
     draws = F.transform(draws, lambda d: F.struct(
-        d["value"].alias("value"), d["attempt"].alias("attempt"), _kind(d["value"]).alias("kind"),
+        d["value"].alias("value"), d["attempt"].alias("attempt"), d["kind"].alias("kind"),
         F.lower(F.substring_index(d["value"], "@", -1)).alias("domain")))
     draws = F.transform(draws, lambda d: F.struct(
         d["value"].alias("value"), d["attempt"].alias("attempt"), d["kind"].alias("kind"),
         d["domain"].alias("domain"), F.sha2(F.concat_ws("|", F.lit(key), d["domain"]), 512).alias("host"),
         F.sha2(F.concat_ws("|", F.lit(key), d["attempt"].cast("string"), _denoted(d["value"], d["kind"])), 512)
         .alias("digest"),
-        F.when(d["kind"] == "phone", F.regexp_extract(
-            d["value"], r"^(?:\+\d|\(?0?0[1-9]|[6-9](?=(?:\D?\d){8}$))", 0))
+        F.when(d["kind"] == "phone", F.regexp_extract(d["value"], PHONE_START + r"\d", 0))
         .when(d["kind"] == "token", F.regexp_extract(d["value"], "^(?:AKIA|ghp_|sk-)", 0))
         .otherwise(F.lit("")).alias("prefix")))
-    return F.transform(draws, lambda d: F.when(d["kind"] == "email", _email(d))
+    return F.transform(draws, lambda d: F.when(d["kind"] == "title", d["value"])
+                       .when(d["kind"] == "email", _email(d))
                        .when(d["kind"] == "ip", F.concat_ws(".", *[
                            _number(d["digest"], F.lit(i), 256).cast("string") for i in (0, 2, 4, 6)]))
-                       .when(d["kind"] == "name", _name(d["value"], d["digest"], d["attempt"]))
+                       .when(d["kind"].isin("woman", "man", "family"), _name(d))
                        .when((d["kind"] == "token") & d["value"].rlike("^[0-9a-f]+$"),
                              _same_shape(d["value"], d["digest"], "abcdef"))
                        .otherwise(F.concat(d["prefix"], _same_shape(
@@ -158,19 +177,18 @@ def _email(d: Column) -> Column:
 
 
 def redrawn(values: DataFrame, key: str) -> DataFrame:
-    """`value, attempt` of the entities that must not take their first draw.
+    """`kind, value, attempt` of the entities that must not take their first draw.
 
-    `values(value)` holds all distinct entities. Of several that would get the
+    `values(kind, value)` holds all distinct entities. Of several that would get the
     same surrogate the smallest keeps it; one that equals an entity is not used.
     """
-    meaning = lambda c: F.transform(F.transform(F.array(c), lambda v: F.struct(
-        v.alias("value"), _kind(v).alias("kind"))), lambda v: _denoted(v["value"], v["kind"]))[0]
-    values = materialize(values.select("value", meaning(F.col("value")).alias("what")))
-    current = materialize(values.groupBy("what").agg(F.min("value").alias("value"))
+    values = materialize(values.select("kind", "value", _denoted(F.col("value"), F.col("kind")).alias("what")))
+    current = materialize(values.groupBy("what").agg(F.min("kind").alias("kind"), F.min("value").alias("value"))
                           .withColumn("attempt", F.lit(0)))
     while True:
-        drawn = materialize(current.withColumn("new", surrogates(F.array(F.struct("value", "attempt")), key)[0]))
-        drawn = materialize(drawn.withColumn("new", meaning(F.col("new"))))
+        drawn = materialize(current.withColumn("new", surrogates(
+            F.array(F.struct("kind", "value", "attempt")), key)[0]))
+        drawn = drawn.withColumn("new", _denoted(F.col("new"), F.col("kind")))
         keeper = drawn.groupBy("new").agg(F.min(F.struct("attempt", "what"))["what"].alias("keeper"),
                                           F.count(F.lit(1)).alias("n"))
         taken = current.select(F.col("what").alias("new")).withColumn("real", F.lit(True))
@@ -181,16 +199,17 @@ def redrawn(values: DataFrame, key: str) -> DataFrame:
         again = F.col("clashes") & ~F.col("what").eqNullSafe(F.col("keeper"))
         current = materialize(
             drawn.join(clash.withColumn("clashes", F.lit(True)), "new", "left")
-            .select("what", "value", (F.col("attempt") + F.when(again, 1).otherwise(0)).alias("attempt")))
+            .select("what", "kind", "value", (F.col("attempt") + F.when(again, 1).otherwise(0)).alias("attempt")))
     later = current.where("attempt > 0").select("what", "attempt")
-    return values.join(later, "what").select("value", "attempt")
+    return values.join(later, "what").select("kind", "value", "attempt")
 
 
-def anonymize(docs: DataFrame, key: str = "surrogates") -> DataFrame:
+def anonymize(docs: DataFrame, key: str) -> DataFrame:
     """`docs` with every detected entity in `text` replaced by its surrogate,
     and `n_replaced`, their number.
 
-    Set `key` to a secret of your own. Texts are taken whole. NULL texts stay
+    `key` is a secret: whoever has it can test guesses, and results of one key go
+    together. Names are found by the form of address before them. Texts are taken whole. NULL texts stay
     NULL and texts without entities stay as they are, both with n_replaced 0.
     Other columns are kept; one named n_replaced is replaced. Repeated rows get
     equal results.
@@ -203,19 +222,23 @@ def anonymize(docs: DataFrame, key: str = "surrogates") -> DataFrame:
     # The size is tested after grouping, so that patterns are matched once.
     found = materialize(docs.where(maybe).select(F.xxhash64("text").alias("_hash"), hits.alias("hits"))
                         .groupBy("_hash").agg(F.any_value("hits").alias("hits"))
-                        .where(F.size("hits") > 0))
-    later = redrawn(found.select(F.explode("hits").alias("value")).distinct(), key)
+                        .where(F.size("hits") > 0)
+                        .select("_hash", F.array_distinct(F.flatten(F.transform("hits", _parts))).alias("parts")))
+    parts = found.select("_hash", F.inline("parts")).where("kind <> 'title'")
+    later = redrawn(parts.select("kind", "value").distinct(), key)
     # Few texts hold an entity that was drawn again; the stored size of this
     # table decides whether it is broadcast.
     special = materialize(
-        found.select("_hash", F.explode(F.array_distinct("hits")).alias("value")).join(later, "value")
-        .groupBy("_hash").agg(F.map_from_entries(F.collect_list(F.struct("value", "attempt")))
-                              .alias("_attempts")))
+        parts.join(later, ["kind", "value"]).groupBy("_hash").agg(F.map_from_entries(F.collect_list(F.struct(
+            F.concat_ws(":", "kind", "value"), "attempt"))).alias("_attempts")))
     marked = docs.select(*names, hits.alias("_hits"), F.xxhash64("text").alias("_hash")).join(
-        special, "_hash", "left")
-    new = surrogates(F.transform("_hits", lambda v: F.struct(
-        v.alias("value"), F.coalesce(F.element_at("_attempts", v), F.lit(0)).alias("attempt"))), key)
-    between = F.split("text", ANY, -1)
+        special, "_hash", "left").withColumn("_parts", F.transform("_hits", _parts))
+    new = surrogates(F.transform(F.flatten("_parts"), lambda p: F.struct(
+        p["kind"].alias("kind"), p["value"].alias("value"), F.coalesce(F.element_at(
+            "_attempts", F.concat_ws(":", p["kind"], p["value"])), F.lit(0)).alias("attempt"))), key)
+    # What stands before each part, and the rest of the text.
+    between = F.flatten(F.zip_with(F.split("text", ANY, -1), "_parts", lambda before, parts: F.concat(
+        F.array(before), F.array_repeat(F.lit(" "), F.coalesce(F.size(parts), F.lit(1)) - 1))))
     text = F.when(F.size("_hits") > 0, F.array_join(F.zip_with(
         between, new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")).otherwise(F.col("text"))
     return marked.select(*[text.alias(c) if c == "text" else c for c in names],

@@ -1,15 +1,16 @@
 """A hidden Markov language model over words.
 
 Each word comes from a hidden state, and each state prefers certain
-successors. The frequent words of the training texts have a probability of
-their own in every state. All other words share one symbol, whose part among
-them follows their counts, so the probabilities of all words add up to one
-and the vocabulary may grow without bound.
+successors. Every word of the training texts has a probability of its own in
+every state. Tasks keep those of the frequent words at hand. The others share one
+symbol while the states are found; then one more pass counts each of them by state.
+These counts stay in a table, which is joined to the texts to be scored, so the
+vocabulary may grow without bound.
 
 Training is Baum-Welch: tasks compute the expected counts of their texts,
 Spark adds them up, and the weights are set anew. A first sweep over the training
 texts is cut into folds that double in size, so the states part early. The final
-weights come from one more pass, in which all training texts count alike. A text's
+weights come from a pass in which all training texts count alike. A text's
 likelihood is exact, by the scaled forward recursion.
 """
 
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +29,8 @@ from pyspark.sql import functions as F
 from dimforge.llm.words import text_groups, word_hashes
 from dimforge.session import materialize
 
-#: Words with their own probabilities, then the symbols for other words and the end.
+#: Words with a symbol of their own. Two symbols follow: for other words and the end.
 FREQUENT = 65_534
-RARE, END = FREQUENT, FREQUENT + 1
 STATES = 8
 #: Each fold has one in so many training texts; together they have all. The last
 #: pass takes all texts again.
@@ -38,6 +39,8 @@ WHOLE = 1
 #: Tokens that a task works on at a time.
 AT_ONCE = 400_000
 SMOOTH = 0.1
+#: A word without a symbol counts as seen so many times more, in the usual states.
+LEAN = 2.0
 
 
 @dataclass
@@ -104,9 +107,9 @@ def expected_counts(model: Model, symbols: np.ndarray, active: np.ndarray) -> Mo
     return Model(held[:active[0]].sum(0), moves * model.moves, words)
 
 
-def encode(docs: DataFrame, held_out: Column, frequent: np.ndarray) -> DataFrame:
-    """Texts as 16-bit symbols, with the fingerprints of their other words.
-    `row` numbers all rows."""
+def encode(docs: DataFrame, held_out: Column, frequent: np.ndarray, rare: int) -> DataFrame:
+    """Texts as 16-bit symbols, with the fingerprints of their other words, whose
+    symbol is `rare`; the end is the next one. `row` numbers all rows."""
     order = np.argsort(frequent)
     ordered = np.append(frequent[order], np.uint64(0))
 
@@ -119,10 +122,10 @@ def encode(docs: DataFrame, held_out: Column, frequent: np.ndarray) -> DataFrame
                 place = np.searchsorted(ordered[:-1], words)
                 known = ordered[place] == words
                 known &= place < len(order)
-                code = np.full(len(words), RARE, np.uint16)
+                code = np.full(len(words), rare, np.uint16)
                 code[known] = order[place[known]]
                 for a, b in zip(at[:-1].tolist(), at[1:].tolist()):
-                    coded.append(np.append(code[a:b], np.uint16(END)).tobytes())
+                    coded.append(np.append(code[a:b], np.uint16(rare + 1)).tobytes())
                     others.append(words[a:b][~known[a:b]].astype(np.int64))
                     size.append(b - a + 1)
             ends = np.concatenate(([0], np.cumsum([len(x) for x in others]))).astype(np.int32)
@@ -205,7 +208,80 @@ def train(encoded: DataFrame, counts: np.ndarray, seed: int = 0) -> Model:
     return model
 
 
-def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
+def _numbered(batch: pa.RecordBatch, rare: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Texts in which other words have symbols too, after the end's, in the order
+    of the second result, their sorted fingerprints."""
+    coded = _symbols(batch.column("symbols"))
+    symbols = np.concatenate([np.zeros(0, np.uint16), *coded]).astype(np.int32)
+    words, place = np.unique(batch.column("others").flatten().to_numpy(), return_inverse=True)
+    symbols[symbols == rare] = rare + 2 + place
+    return np.split(symbols, np.cumsum([len(c) for c in coded])[:-1]) if coded else [], words
+
+
+def _with_words(model: Model, words: np.ndarray) -> Model:
+    return Model(model.start, model.moves, np.concatenate([model.words, words]))
+
+
+def count_by_state(encoded: DataFrame, model: Model) -> DataFrame:
+    """`word, s0, s1, ...`: expected occurrences in each state of the words without
+    a symbol, over all training texts. They are in 255ths, as whole numbers that add
+    up to 255 times the word's occurrences."""
+    rare = len(model.words) - 2
+    columns = [f"s{k}" for k in range(STATES)]
+
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, words = _numbered(batch, rare)
+            more = _with_words(model, np.repeat(model.words[[rare]], len(words), 0))
+            held = np.zeros((len(words), STATES))
+            for _, symbols, active in _steps(texts):
+                held += expected_counts(more, symbols, active).words[rare + 2:]
+            parts = np.rint(held * 255).astype(np.int64)
+            missing = np.rint(held.sum(1)).astype(np.int64) * 255 - parts.sum(1)
+            parts[np.arange(len(words)), held.argmax(1)] += missing
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(words), *map(pa.array, np.ascontiguousarray(parts.T))], ["word", *columns])
+
+    return (encoded.where(~F.col("held_out") & (F.size("others") > 0)).select("symbols", "others")
+            .mapInArrow(expect, "word long, " + ", ".join(f"{c} long" for c in columns))
+            .groupBy("word").agg(*[F.sum(c).alias(c) for c in columns]))
+
+
+@dataclass
+class OtherWords:
+    """Probabilities of the words without a symbol, given that it is one of them.
+
+    `table` has `word`, its occurrences `n` and `shares`, how they divide among the
+    states: one byte for each, the first state's lowest. A new word counts as SMOOTH
+    occurrences, divided as `usual` says."""
+    table: DataFrame
+    usual: np.ndarray  # (state)
+    total: np.ndarray  # (state)
+
+    @staticmethod
+    def learn(encoded: DataFrame, model: Model) -> OtherWords:
+        found = materialize(count_by_state(encoded, model))
+        states = [F.col(f"s{k}") for k in range(STATES)]
+        sums = found.agg(*[F.coalesce(F.sum(s), F.lit(0)) for s in states], F.count(F.lit(1))).first()
+        usual = np.array(sums[:STATES], float) / 255 + 1
+        usual /= usual.sum()
+        n = reduce(lambda a, b: a + b, states) / 255
+        parts = [F.round((s + 255 * LEAN * float(u)) / (n + LEAN)).cast("long") for s, u in zip(states, usual)]
+        table = found.select("word", n.cast("long").alias("n"), reduce(
+            lambda a, b: a.bitwiseOR(b), [F.shiftleft(p, 8 * k) for k, p in enumerate(parts)]).alias("shares"))
+        byte = [F.shiftright("shares", 8 * k).bitwiseAND(F.lit(255)) for k in range(STATES)]
+        whole = reduce(lambda a, b: a + b, byte)
+        total = table.agg(*[F.coalesce(F.sum(F.col("n") * b / whole), F.lit(0.0)) for b in byte]).first()
+        return OtherWords(table, usual, np.array(total) + SMOOTH * usual * (sums[STATES] + 1))
+
+    def probabilities(self, n: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        """(word, state) for words of the table, or new ones, whose `n` is 0."""
+        part = shares.astype("<i8").view(np.uint8).reshape(-1, STATES).astype(float)
+        part *= (n / np.maximum(part.sum(1), 1))[:, None]
+        return (part + SMOOTH * self.usual) / self.total
+
+
+def score_texts(docs: DataFrame, held_out: Column, frequent: int = FREQUENT) -> DataFrame:
     """Log10 probability of every whole text, learned from those not held out.
 
     Takes `doc_id` and `text`; other columns are ignored. A text is its words,
@@ -213,52 +289,53 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     per row `doc_id`, `held_out`, `n_tokens`, `n_known` (tokens that occur in
     training), `train_tokens`, `base_score` (by word frequencies alone, with
     0.1 added to each count) and `score` (by this model). Repeated rows get
-    equal scores. Without any training text all tokens are unknown.
+    equal scores. Without any training text all tokens are unknown. Tasks keep the
+    weights of the `frequent` (65,534 at most) commonest words in memory and get
+    those of all others by a join.
     """
     held_out = F.coalesce(held_out, F.lit(False))
     training = docs.where(~held_out)
     counts = materialize(word_counts(training))
     texts = training.count()
     size = counts.agg(F.count(F.lit(1)).alias("words"), F.sum("n").alias("n")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
+    top = counts.orderBy(F.desc("n"), "word").limit(frequent).toArrow()
     n_top = top["n"].to_numpy()
     tokens, distinct = (size["n"] or 0) + texts, size["words"] + (texts > 0)
     rare = tokens - texts - int(n_top.sum())
     below = tokens + SMOOTH * (distinct + 1)
-    below_rare = rare + SMOOTH * (size["words"] - len(n_top) + 1)
-
-    encoded = materialize(encode(docs, held_out, top["word"].to_numpy().astype(np.uint64)))
-    known = np.zeros(END + 1)
-    known[:len(n_top)] = n_top
-    known[END] = texts
-    base = np.log10((known + SMOOTH) / below)
-    base[RARE] = 0  # these words are looked up one by one
-    seen = known > 0
-    known[RARE] = rare
-    model = train(encoded, known)
+
+    encoded = materialize(encode(docs, held_out, top["word"].to_numpy().astype(np.uint64), frequent))
+    seen = np.zeros(frequent + 2)
+    seen[:len(n_top)] = n_top
+    seen[frequent:] = rare, texts
+    model = train(encoded, seen)
+    others = OtherWords.learn(encoded, model)
+    table, others.table = others.table, None
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            coded = _symbols(batch.column("symbols"))
+            coded, words = _numbered(batch, frequent)
+            own = batch.column("own").flatten()
+            word, times, parts = (own.field(i).to_numpy() for i in range(3))
+            place = np.searchsorted(words, word)
+            n, shares = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+            n[place], shares[place] = times, parts
+            more = _with_words(model, model.words[frequent] * others.probabilities(n, shares))
+            count = np.concatenate([seen, n])
+            base = np.log10((count + SMOOTH) / below)
             total = np.zeros(len(coded))
             for group, symbols, active in _steps(coded):
-                total[group] = forward(model, symbols, active) / np.log(10)
+                total[group] = forward(more, symbols, active) / np.log(10)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:4], pa.array([int(seen[c].sum()) for c in coded], pa.int64()),
-                 pa.array([float(base[c].sum()) for c in coded]), pa.array(total)],
-                [*batch.schema.names[:4], "known", "base", "total"])
-
-    scored = encoded.select("row", "doc_id", "held_out", "n_tokens", "symbols").mapInArrow(
-        score, "row long, doc_id long, held_out boolean, n_tokens long, known long, base double, total double")
-    n = F.coalesce("n", F.lit(0))
-    others = (encoded.select("row", F.explode("others").alias("word"))
-              .groupBy("row", "word").agg(F.count(F.lit(1)).alias("times"))
-              .join(counts, "word", "left").groupBy("row").agg(
-        F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("_known"),
-        F.sum(F.col("times") * F.log10((n + SMOOTH) / below)).alias("_base"),
-        F.sum(F.col("times") * F.log10((n + SMOOTH) / below_rare)).alias("_score")))
-    plus = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
-    return scored.join(others, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", plus("known", "_known").alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), plus("base", "_base").alias("base_score"),
-        plus("total", "_score").alias("score"))
+                [*batch.columns[:3], pa.array([int((count[c] > 0).sum()) for c in coded], pa.int64()),
+                 pa.array(np.full(len(coded), tokens)), pa.array([float(base[c].sum()) for c in coded], pa.float64()),
+                 pa.array(total)],
+                [*batch.schema.names[:3], "n_known", "train_tokens", "base_score", "score"])
+
+    # Words that training has not seen are in no row of `own`.
+    own = (encoded.select("row", F.explode(F.array_distinct("others")).alias("word")).join(table, "word")
+           .groupBy("row").agg(F.collect_list(F.struct("word", "n", "shares")).alias("own")))
+    return encoded.join(own, "row", "left").select(
+        "doc_id", "held_out", "n_tokens", "symbols", "others", "own").mapInArrow(
+        score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+               "base_score double, score double")

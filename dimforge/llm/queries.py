@@ -4,6 +4,7 @@ the tables as Parquet, and returns a DataFrame."""
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,11 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def surrogate_key() -> str:
+    """The secret in SURROGATE_KEY, or a new one for this run alone."""
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+
+
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embeddings of one label with a cosine of 0.98 or more, as linked groups."""
     return similar_vectors.similar_vectors(_table(spark, data_dir, "embeddings"), cosine=0.98)
@@ -49,7 +55,7 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents with personal data replaced by surrogates."""
-    return anonymize.anonymize(_table(spark, data_dir, "documents"))
+    return anonymize.anonymize(_table(spark, data_dir, "documents"), surrogate_key())
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

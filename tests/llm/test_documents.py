@@ -216,6 +216,29 @@ def test_phone_numbers_and_names_of_many_countries(spark):
     assert shape(got[-1]) == "0000 0000 0000 0000" and not got[-1].endswith("9010")
 
 
+def test_people_and_phones_keep_their_surrogates_in_every_notation(spark):
+    # Names and numbers are made up for the test.
+    texts = ["Mrs. Anna Ott|Mrs. Ott|Mrs Ott|Mr OTT|Frau Anna Ott|Mrs Anna Kim|Mr. Anton Ott",
+             "+1 212-555-0100|212-555-0100|+12125550100|(212) 555-0100",
+             "+49 30 12345678|0049 30 12345678|030 12345678|+49 (0)30 1234-5678|(030) 12345678",
+             *[f"Mrs {a}{b} Ott" for a in "BCDFGHKLMN" for b in ("ana", "ela", "ina", "ola", "una")]]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text for r in sorted(anonymize.anonymize(frame, "secret").collect(), key=lambda r: r.doc_id)]
+    people = [p.split() for p in got[0].split("|")]
+    assert [p[0] for p in people] == ["Mrs.", "Mrs.", "Mrs", "Mr", "Frau", "Mrs", "Mr."]
+    family = people[0][-1]
+    assert family != "Ott" and [p[-1] == family for p in people] == [True] * 5 + [False, True]
+    assert people[0][1] == people[4][1] == people[5][1] != people[6][1]
+    digits = [re.sub(r"\D", "", p) for p in got[1].split("|")]
+    assert len({d[-10:] for d in digits}) == 1 and digits[0][-10:] != "2125550100" and digits[0][0] == "1"
+    german = got[2].split("|")
+    assert len({re.sub(r"\D", "", p)[-10:] for p in german}) == 1 and german[0][-8:] != "12345678"
+    assert german[0].startswith("+49 3") and german[1].startswith("0049 3") and german[3].startswith("+49 (0)3")
+    assert len(set(got[3:])) == 50  # more first names than first draws
+    other = anonymize.anonymize(frame, "another secret").where("doc_id = 0").first().text
+    assert other != got[0]
+
+
 def test_shards_fit_and_partition_the_hashes(docs, empty):
     rows = sharding.shard_documents(docs, 3000).collect()
     assert len(rows) == docs.count()
@@ -251,6 +274,43 @@ def test_likelihood_adds_up_and_beats_word_frequencies(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held) * 0.95 + 1
 
 
+def test_words_beyond_the_frequent_ones_have_own_weights(spark):
+    rng = random.Random(2)
+    topics = [[f"{t}{i}" for i in range(60)] for t in "ab"]
+    common = [1 / (i + 1) for i in range(60)]
+    rows = [(i, " ".join(rng.choices(topics[i % 2], common, k=50))) for i in range(400)]
+    rows += [(400, None), (410, "new words"), (411, "a1 a1 new b7")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    held_out = F.col("doc_id") % 10 == 0
+    frequent = 30
+    got = {r.doc_id: r for r in markov.score_texts(frame, held_out, frequent).collect()}
+
+    # The same by one text at a time, with all weights in one table.
+    counts = markov.word_counts(frame.where(~held_out)).orderBy(F.desc("n"), "word").collect()
+    symbols = [r.word for r in counts[:frequent]]
+    encoded = markov.encode(frame, held_out, np.array(symbols).astype(np.uint64), frequent).cache()
+    ends = frame.where(~held_out).count()
+    model = markov.train(encoded, np.array([r.n for r in counts[:frequent]] + [sum(r.n for r in counts[frequent:]), ends], float))
+    others = markov.OtherWords.learn(encoded, model)
+    learned = others.table.collect()
+    assert {r.word: r.n for r in learned} == {r.word: r.n for r in counts[frequent:]}
+    weights = others.probabilities(np.array([r.n for r in learned] + [0]), np.array([r.shares for r in learned] + [0]))
+    assert np.allclose(weights.sum(0), 1)
+    assert (weights.max(1) > 3 * weights.min(1))[:-1].mean() > 0.9  # most words prefer some states
+    place = {r.word: i for i, r in enumerate(learned)}
+    for r in encoded.collect():
+        rest = iter(r.others)
+        state, total = model.start, 0.0
+        for symbol in np.frombuffer(r.symbols, np.uint16):
+            seen = model.words[symbol] * (weights[place.get(next(rest), -1)] if symbol == frequent else 1)
+            state = state * seen
+            total += math.log10(state.sum())
+            state = state / state.sum() @ model.moves
+        assert math.isclose(got[r.doc_id].score, total, rel_tol=1e-6)
+    texts = [r for r in got.values() if r.held_out and r.n_tokens > 3]
+    assert sum(r.score for r in texts) > sum(r.base_score for r in texts) * 0.95
+
+
 def test_all_training_texts_weigh_alike(spark):
     # The first sweep meets all texts of word 0 before those of word 1.
     rows = spark.createDataFrame([(i % 128, False, np.array([i % 128 >= 64], np.uint16).tobytes()) for i in range(512)],
@@ -331,7 +391,7 @@ def test_empty_tables_give_empty_results(empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     for result in (near_duplicates.near_duplicates(empty), near_duplicates.drop_near_duplicates(empty),
                    packing.pack_documents(empty, path), mixing.mix_sources(empty),
-                   packing.pack_stream(mixing.mix_sources(empty), path), anonymize.anonymize(empty),
+                   packing.pack_stream(mixing.mix_sources(empty), path), anonymize.anonymize(empty, "secret"),
                    sharding.shard_documents(empty), markov.score_texts(empty, F.lit(False)),
                    language.identify_languages(empty, None), licenses.scan_licenses(empty)):
         assert result.collect() == []
