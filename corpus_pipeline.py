@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dimforge.llm import language, mixing, near_duplicates, packing
 from dimforge.llm.anonymize import anonymize
-from dimforge.llm.queries import default_tokenizer
+from dimforge.llm.queries import default_tokenizer, surrogate_key
 from dimforge.session import materialize
 
 
@@ -34,7 +34,7 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with surrogates for personal data; n_chars follows the text."""
-    clean = anonymize(docs)
+    clean = anonymize(docs, surrogate_key())
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         clean = clean.withColumn("n_chars", F.when(F.col("n_replaced") > 0, length).otherwise(F.col("n_chars")))
