@@ -188,6 +188,7 @@ def train(encoded: DataFrame, counts: np.ndarray, seed: int = 0) -> Model:
             # Rows by symbol; the starts and the moves follow the last symbol.
             table = np.concatenate([sums.words, sums.start[None], sums.moves])
             at = np.flatnonzero(table.any(1))
+            table = table.astype(np.float32).astype(float)  # shuffled in fewer bytes
             yield pa.RecordBatch.from_arrays(
                 [pa.array(at.astype(np.int32)), *map(pa.array, np.ascontiguousarray(table[at].T))],
                 ["at", *[f"s{k}" for k in range(STATES)]])
