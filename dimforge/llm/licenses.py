@@ -20,12 +20,22 @@ from pyspark.sql import functions as F
 
 from dimforge.llm.words import mix, text_groups, word_bounds, word_hashes
 
+#: The notice of the GNU licenses and the short one of the Creative Commons.
+GNU = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
+       "as published by the Free Software Foundation, either version {} of the License, or (at your option) "
+       "any later version.")
+COMMONS = "Licensed under CC {} {}."
+#: How all BSD licenses begin.
+BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+       "the following conditions are met: Redistributions of source code must retain the above copyright notice, this "
+       "list of conditions and the following disclaimer.")
 #: Common notices, by SPDX name where there is one.
 NOTICES = {
     "Apache-2.0 mention": "Licensed under the Apache License, Version 2.0.",
     "MIT mention": "Released under the MIT License.",
-    "CC-BY-NC-4.0 mention": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-4.0 mention": "Licensed under CC BY 4.0.",
+    **{f"CC-{kind}-{version} mention": COMMONS.format(kind, version) for version in ("4.0", "3.0")
+       for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")},
+    "GPL-2.0 mention": "This work is licensed under the GNU General Public License, version 2.",
     "GPL-3.0 mention": "This work is licensed under the GNU General Public License, version 3.",
     "all rights reserved": "All rights reserved.",
     "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -38,18 +48,36 @@ NOTICES = {
                   "License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, "
                   "either express or implied. See the License for the specific language governing permissions "
                   "and limitations under the License.",
-    "GPL-3.0-or-later": "This program is free software: you can redistribute it and/or modify it under the "
-                        "terms of the GNU General Public License as published by the Free Software Foundation, "
-                        "either version 3 of the License, or (at your option) any later version.",
-    "BSD-2-Clause": "Redistribution and use in source and binary forms, with or without modification, are "
-                    "permitted provided that the following conditions are met: Redistributions of source code "
-                    "must retain the above copyright notice, this list of conditions and the following disclaimer.",
+    "GPL-3.0-or-later": GNU.format("General Public License", "3"),
+    "GPL-2.0-or-later": GNU.format("General Public License", "2"),
+    "LGPL-3.0-or-later": GNU.format("Lesser General Public License", "3"),
+    "LGPL-2.1-or-later": GNU.format("Lesser General Public License", "2.1"),
+    "AGPL-3.0-or-later": GNU.format("Affero General Public License", "3"),
+    "BSD-2-Clause": BSD,
+    "BSD-3-Clause": f"{BSD} Redistributions in binary form must reproduce the above copyright notice, this list of conditions "
+                    "and the following disclaimer in the documentation and/or other materials provided with the "
+                    "distribution. Neither the name of the copyright holder nor the names of its contributors may be "
+                    "used to endorse or promote products derived from this software without specific prior written "
+                    "permission.",
+    "CC0-1.0": "To the extent possible under law, the author(s) have dedicated all copyright and related and "
+               "neighboring rights to this software to the public domain worldwide. This software is distributed "
+               "without any warranty.",
+    "Unlicense": "This is free and unencumbered software released into the public domain. Anyone is free to copy, "
+                 "modify, publish, use, compile, sell, or distribute this software, either in source code form or as "
+                 "a compiled binary, for any purpose, commercial or non-commercial, and by any means.",
+    "EPL-2.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+               "License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of "
                "the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
     "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
            "is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
 }
 
+#: Words that tell variants of a license apart; a find has the same ones as its notice.
+VARIANTS = "lesser affero sa nc nd"
+#: Parts of version numbers; a find has those of its notice in order.
+VERSIONS = "0 1 2 3 4 5"
+
 #: Punctuation parts words here, as white space does.
 _BETWEEN = np.array([not (chr(b).isalnum() or b >= 128) for b in range(256)])
 #: Words that a document may have more or fewer than the notice.
@@ -79,6 +107,19 @@ def align(notice: np.ndarray, words: np.ndarray, shift: int) -> tuple[int, int,
     return matched, first, -last
 
 
+def _hashes(text: str) -> np.ndarray:
+    _, data, ends = next(text_groups(pa.array([text])))
+    return word_hashes(data, ends, _BETWEEN)[0]
+
+
+def same_license(notice: np.ndarray, found: np.ndarray) -> bool:
+    """Whether words that look like a notice name its variant and version."""
+    variants, versions = _hashes(VARIANTS), _hashes(VERSIONS)
+    rest = iter(found[np.isin(found, versions)].tolist())
+    return (np.array_equal(notice[np.isin(notice, variants)], found[np.isin(found, variants)])
+            and all(v in rest for v in notice[np.isin(notice, versions)].tolist()))
+
+
 class Scanner:
     """The inverted index of some notices."""
 
@@ -111,7 +152,8 @@ class Scanner:
             start = max(diagonal * BAND - BAND, 0)
             matched, first, last = align(self.words[notice], words[start:start + size + 4 * BAND],
                                          diagonal * BAND + BAND // 2 - start)
-            if matched >= least * size:
+            if matched >= least * size and same_license(
+                    self.words[notice], words[start + first:start + last + 1]):
                 found.append((notice, matched, start + first, start + last))
         kept: list[tuple[int, int, int, int]] = []
         for f in sorted(set(found), key=lambda f: (-f[1], -f[1] / len(self.words[f[0]]), f[2], f[0])):
@@ -126,7 +168,8 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, least:
     Takes `doc_id` and `text`; other columns are ignored. Returns `doc_id`,
     `license` (name of the notice), `coverage` (share of its words found in
     order, `least` or more), `start` and `stop` (the characters it spans in the
-    text, from 0, stop excluded). Where notices overlap, the one with most words
+    text, from 0, stop excluded). Other versions and variants of a license don't count
+    as a find, however similar their words. Where notices overlap, the one with most words
     counts, then the one with most coverage, then the earlier one. `notices` maps names to texts of three words
     or more; it is sent to every task. Case and punctuation do not matter. NULL
     and empty texts have none; repeated rows give repeated results.

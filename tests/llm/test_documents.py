@@ -387,6 +387,16 @@ def test_every_notice_is_found_in_its_own_text(spark):
     assert got == [(i, n, 1.0) for i, n in enumerate(names)]
 
 
+def test_other_versions_and_variants_are_no_find(spark):
+    gnu = licenses.GNU.format
+    texts = [gnu("General Public License", "1"), "Licensed under CC BY 2.0.", "Licensed under CC BY-SA 2.5.",
+             gnu("Lesser General Public License", "2.1").replace("program", "library"), "Licensed under CC BY-SA 4.0, 2024.",
+             licenses.NOTICES["BSD-3-Clause"].split(" Neither the name")[0]]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = sorted((r.doc_id, r.license) for r in licenses.scan_licenses(frame).collect())
+    assert got == [(3, "LGPL-2.1-or-later"), (4, "CC-BY-SA-4.0 mention"), (5, "BSD-2-Clause")]
+
+
 def test_empty_tables_give_empty_results(empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     for result in (near_duplicates.near_duplicates(empty), near_duplicates.drop_near_duplicates(empty),
