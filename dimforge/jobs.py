@@ -7,13 +7,14 @@ write under the session's shared checkpoint folder (`spark.checkpoint.dir`).
 
 from __future__ import annotations
 
+import secrets
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.plans import (changes, checks, erasure, forecast, history, identity, order_analytics,
-                            quality, refresh, reports, tiers, web)
+                            pseudonyms, quality, refresh, reports, tiers, web)
 from dimforge.plans.warehouse import Warehouse
 from dimforge.session import materialize
 from dimforge.sources.store import job_root, publish_table
@@ -249,6 +250,13 @@ def erase_customer_data(spark: SparkSession, source: str | Warehouse,
     return erasure.erase_customer(_w(spark, source), email, job_root(spark, "erase_customer_data"))
 
 
+def pseudonymize_raw_tables(spark: SparkSession, source: str | Warehouse, key: str | None = None) -> DataFrame:
+    """Copies of the raw tables without personal data, for tests; returns that of
+    the orders. `key` is a secret; without one, each run draws its own."""
+    key = secrets.token_hex(32) if key is None else key
+    return pseudonyms.pseudonymize_tables(_w(spark, source), key, job_root(spark, "pseudonymized"))["raw_orders"]
+
+
 # Tier history -----------------------------------------------------------------
 
 def tier_transition_counts(spark: SparkSession, source: str | Warehouse) -> DataFrame:
