@@ -155,9 +155,13 @@ def learn_languages(docs: DataFrame, learn: Column, per_language: int = 1000,
                 .select("lang", order.alias("_order"),
                         F.substr("text", (F.pmod(order, size) + 1).cast("int"), F.lit(snippet))
                         .alias("text")))
-    chosen = (labelled.withColumn("_n", F.row_number().over(
-        Window.partitionBy("lang").orderBy("_order", "text")))
-        .where(F.col("_n") <= per_language).orderBy("lang", "_order", "text").collect())
+    # Groups of tasks choose first, so that the last choice is among a bounded
+    # number of rows, however many documents a language has.
+    chosen = labelled.withColumn("_group", F.spark_partition_id() % 256)
+    for among in (("lang", "_group"), ("lang",)):
+        place = F.row_number().over(Window.partitionBy(*among).orderBy("_order", "text"))
+        chosen = chosen.withColumn("_n", place).where(F.col("_n") <= per_language)
+    chosen = chosen.orderBy("lang", "_order", "text").collect()
     if not chosen:
         return None
     return train([r.text for r in chosen], [r.lang for r in chosen])

@@ -6,8 +6,9 @@ w may not come before slot floor(k/w) and is due by slot ceil((k+1)/w); taking
 the released block with the earliest deadline at every slot meets all of
 these, so no source is ever a whole block ahead of or behind its weight.
 Releases and deadlines follow from the weights as given, in whole numbers, so
-nothing adds up however long the stream is. The schedule needs a few
-microseconds and eight bytes for each block, not for each document.
+nothing adds up however long the stream is. The schedule takes a few
+microseconds for each block, not for each document, and is written to a table
+as it grows, so memory does not depend on its length.
 
 When a source runs out, the others share its slots in proportion to their
 weights, in a new phase. No document is repeated, dropped or moved between
@@ -18,24 +19,37 @@ from __future__ import annotations
 
 import heapq
 from array import array
+from collections.abc import Iterator
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dimforge.session import materialize
+
 #: Parts that the weights of a phase are measured in.
 PARTS = 1 << 62
 #: Runs that a source is cut into for its running total.
 RUNS = 4096
 #: Blocks whose slots share a row of the schedule.
 ROW = 1024
+#: Rows of the schedule that are held in memory before they are written.
+WRITTEN = 8192
+
 
+def schedule(blocks: dict[str | None, int], weights: dict[str | None, float]
+             ) -> Iterator[tuple[str | None, int, array]]:
+    """The slot of every block of each source, earliest deadline first.
 
-def schedule(blocks: dict[str | None, int], weights: dict[str | None, float]) -> dict[str | None, array]:
-    """The slot of every block of each source, earliest deadline first."""
+    Yields `source, row, slots` whenever ROW blocks of a source have theirs, and
+    what is left when it ends, so that no more than a row for each source waits.
+    """
     left = {s: n for s, n in blocks.items() if n > 0}
-    slots = {s: array("q") for s in left}
+    waiting = {s: array("q") for s in left}
+    rows = dict.fromkeys(left, 0)
     slot = 0
     while left:
         active = sorted(left, key=lambda s: (s is None, s))
@@ -43,8 +57,7 @@ def schedule(blocks: dict[str | None, int], weights: dict[str | None, float]) ->
         shares = [weights[s] / heaviest for s in active]
         parts = [max(1, int(x / sum(shares) * PARTS)) for x in shares]
         whole = sum(parts)
-        ends = [len(slots[s]) + left[s] for s in active]
-        own = [slots[s] for s in active]
+        own, due = [waiting[s] for s in active], [left[s] for s in active]
         start, done = slot, [0] * len(active)
         # A source has one block at a time, either released or still to come.
         released = [(-(-whole // n), i) for i, n in enumerate(parts)]
@@ -57,23 +70,29 @@ def schedule(blocks: dict[str | None, int], weights: dict[str | None, float]) ->
             i = heapq.heappop(released)[1]
             own[i].append(slot)
             slot += 1
-            if len(own[i]) == ends[i]:
-                break
             done[i] += 1
+            if len(own[i]) == ROW or done[i] == due[i]:
+                s = active[i]
+                yield s, rows[s], own[i]
+                rows[s] += 1
+                waiting[s] = own[i] = array("q")
+                if done[i] == due[i]:
+                    break
             heapq.heappush(coming, (done[i] * whole // parts[i], i))
-        left = {s: end - len(slots[s]) for s, end in zip(active, ends) if end > len(slots[s])}
-    return slots
+        left = {s: n - d for s, n, d in zip(active, due, done) if n > d}
 
 
-def _table(spark: SparkSession, slots: dict[str | None, array]) -> DataFrame:
-    """`_source, _row, _slots`: the schedule, with ROW blocks of a source in a row."""
-    rows = [(s, k // ROW, np.array(own[k:k + ROW])) for s, own in slots.items() for k in range(0, len(own), ROW)]
-    source, row, some = zip(*rows) if rows else ((), (), ())
-    ends = np.cumsum([0, *map(len, some)]).astype(np.int32)
-    values = pa.array(np.concatenate(some) if some else [], pa.int64())
-    return spark.createDataFrame(pa.table({
-        "_source": pa.array(source, pa.string()), "_row": pa.array(row, pa.int64()),
-        "_slots": pa.ListArray.from_arrays(pa.array(ends), values)}))
+def _stored(spark: SparkSession, rows: Iterator[tuple[str | None, int, array]]) -> DataFrame:
+    """`_source, _row, _slots`: the schedule, written while it is made."""
+    parts = []
+    while (some := list(islice(rows, WRITTEN))) or not parts:
+        source, row, slots = zip(*some) if some else ((), (), ())
+        ends = np.cumsum([0, *map(len, slots)]).astype(np.int32)
+        values = pa.array(np.concatenate(slots) if slots else [], pa.int64())
+        parts.append(materialize(spark.createDataFrame(pa.table({
+            "_source": pa.array([None if s is None else str(s) for s in source], pa.string()),
+            "_row": pa.array(row, pa.int64()), "_slots": pa.ListArray.from_arrays(pa.array(ends), values)}))))
+    return reduce(DataFrame.unionAll, parts)
 
 
 def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
@@ -103,9 +122,7 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     weights = weights or {s: n ** 0.5 for s, n in totals.items()}
     if missing := set(totals) - set(weights):
         raise ValueError(f"no weight for sources {missing}")
-    slots = schedule({s: -(-n // block_bytes) for s, n in totals.items()}, weights)
-    table = _table(docs.sparkSession, {None if s is None else str(s): own for s, own in slots.items()})
-    # Only sizes are sorted; the documents themselves meet their places by key.
+    table = _stored(docs.sparkSession, schedule({s: -(-n // block_bytes) for s, n in totals.items()}, weights))
     within = F.sum("_bytes").over(Window.partitionBy("source", "_run").orderBy("_order", "doc_id")
                                   .rowsBetween(Window.unboundedPreceding, -1))
     placed = (sized.withColumn("_within", F.coalesce(within, F.lit(0)))
@@ -113,7 +130,7 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
               .withColumn("_at", F.col("_before") + F.col("_within"))
               .withColumn("mix_block", F.floor(F.col("_at") / block_bytes)))
     slot = F.element_at("_slots", (F.col("mix_block") % ROW + 1).cast("int"))
-    return (placed.join(F.broadcast(table), F.col("source").cast("string").eqNullSafe(F.col("_source"))
+    return (placed.join(table, F.col("source").cast("string").eqNullSafe(F.col("_source"))
                         & (F.floor(F.col("mix_block") / ROW) == F.col("_row")))
             .select(*docs.columns, "mix_block", slot.alias("mix_slot"),
                     (F.col("_at") % block_bytes).alias("mix_offset")))

@@ -289,11 +289,14 @@ def pack_stream(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, stre
         .groupBy("stretch").applyInArrow(
             pack, "doc_id long, piece int, start long, length long, ids_crc32 long, stretch long, "
                   "sequence long, offset long"))
-    # One row for each stretch, which holds many megabytes of text.
-    sizes = sorted((r["stretch"], r["n"]) for r in packed.where("offset = 0").groupBy("stretch").agg(
-        F.count(F.lit(1)).alias("n")).collect())
-    before = np.cumsum([0, *[n for _, n in sizes]])[:-1].tolist()
-    starts = docs.sparkSession.createDataFrame(
-        [(s, b) for (s, _), b in zip(sizes, before)], "stretch long, before long")
-    return packed.join(F.broadcast(starts), "stretch").select(
+    # Totals of many stretches first, so that no task sums over all of them.
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    sizes = (packed.where("offset = 0").groupBy("stretch").agg(F.count(F.lit(1)).alias("n"))
+             .withColumn("run", F.floor(F.col("stretch") / 4096)))
+    runs = sizes.groupBy("run").agg(F.sum("n").alias("total"))
+    runs = runs.select("run", F.sum("total").over(earlier.orderBy("run")).alias("before_run"))
+    starts = sizes.join(runs, "run").select("stretch", (
+        F.coalesce("before_run", F.lit(0))
+        + F.coalesce(F.sum("n").over(earlier.partitionBy("run").orderBy("stretch")), F.lit(0))).alias("before"))
+    return packed.join(starts, "stretch").select(
         *columns, (F.col("before") + F.col("sequence")).alias("sequence_id"), "offset")

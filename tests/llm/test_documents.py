@@ -126,7 +126,10 @@ def test_words_are_tokenized_as_in_their_text():
     ({f"s{i:02}": 9000 if i else 90_000 for i in range(20)}, {f"s{i:02}": 1.0 if i else 3.0831 for i in range(20)}),
     ({f"s{i:02}": 200 if i else 90_000 for i in range(20)}, {f"s{i:02}": 0.1 / 19 if i else 0.9 for i in range(20)})])
 def test_mixed_sources_stay_within_a_block_of_their_weights(blocks, weights):
-    slots = mixing.schedule(blocks, weights)
+    slots = defaultdict(list)
+    for s, row, some in mixing.schedule(blocks, weights):
+        assert len(slots[s]) == row * mixing.ROW
+        slots[s].extend(some)
     assert {s: len(own) for s, own in slots.items()} == blocks
     assert sorted(x for own in slots.values() for x in own) == list(range(sum(blocks.values())))
     shared = min(own[-1] for own in slots.values()) + 1  # while all sources last
