@@ -454,8 +454,7 @@ def sessions_by_acquisition_channel(spark: SparkSession, source: str | Warehouse
 
 def customer_360(spark: SparkSession, source: str | Warehouse) -> DataFrame:
     w = _w(spark, source)
-    return identity.customer_360(w.agg_customer_lifetime, w.dim_customer,
-                                 web.web_sessions(w.raw("raw_web_events")))
+    return identity.customer_360(w.customer_profiles, web.web_sessions(w.raw("raw_web_events")))
 
 
 def identity_graph_components(spark: SparkSession, source: str | Warehouse) -> DataFrame:
@@ -476,13 +475,11 @@ def repeat_purchase_propensity(spark: SparkSession, source: str | Warehouse) ->
     """Chance of ordering again within 90 days, per current customer."""
     from dimforge.plans import scoring
     w = _w(spark, source)
-    profiles = identity.customer_profiles(w.agg_customer_lifetime, w.dim_customer)
-    return scoring.repeat_purchase_propensity(w.stg_orders, profiles, w.as_of)
+    return scoring.repeat_purchase_propensity(w.stg_orders, w.customer_profiles, w.as_of)
 
 
 def customer_value_segments(spark: SparkSession, source: str | Warehouse) -> DataFrame:
     """k-means value segments of current customers."""
     from dimforge.plans import scoring
     w = _w(spark, source)
-    profiles = identity.customer_profiles(w.agg_customer_lifetime, w.dim_customer)
-    return scoring.customer_value_segments(profiles, web.web_sessions(w.raw("raw_web_events")))
+    return scoring.customer_value_segments(w.customer_profiles, web.web_sessions(w.raw("raw_web_events")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dimforge.functions.columns import email_or_null, money, not_refunded, utc_date
 from dimforge.operators.graph import connected_components
-from dimforge.operators.joins import salted_join
+from dimforge.operators.joins import left_join_skip_null_keys, salted_join
 
 
 def identity_graph_components(raw_web_events: DataFrame) -> DataFrame:
@@ -40,9 +40,10 @@ def customer_profiles(lifetime: DataFrame, dim_cust: DataFrame) -> DataFrame:
     return lifetime.join(emails, "customer_key", "left")
 
 
-def customer_360(lifetime: DataFrame, dim_cust: DataFrame, sessions: DataFrame) -> DataFrame:
+def customer_360(profiles: DataFrame, sessions: DataFrame) -> DataFrame:
     """One profile per current customer: lifetime order metrics plus web
-    session activity of the customer's email.
+    session activity of the customer's email. `profiles` is the lifetime rollup
+    with each customer's email.
 
     Sessions are summarized per email before they meet the customers.
     """
@@ -51,9 +52,8 @@ def customer_360(lifetime: DataFrame, dim_cust: DataFrame, sessions: DataFrame)
            .agg(F.count(F.lit(1)).alias("session_count"),
                 F.count(F.when(F.col("converted"), 1)).alias("converted_sessions"),
                 F.max("session_end").alias("last_session_end")))
-    base = customer_profiles(lifetime, dim_cust).select(
-        "customer_key", "email", "lifetime_order_count", "lifetime_net_revenue")
-    j = base.join(web, "email", "left")
+    base = profiles.select("customer_key", "email", "lifetime_order_count", "lifetime_net_revenue")
+    j = left_join_skip_null_keys(base, web, "email")
     return j.select("customer_key", "email", "lifetime_order_count", "lifetime_net_revenue",
                     F.coalesce("session_count", F.lit(0)).cast("long").alias("session_count"),
                     F.coalesce("converted_sessions", F.lit(0)).cast("long")

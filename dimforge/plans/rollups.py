@@ -71,7 +71,12 @@ def order_metrics_by_email(fct: DataFrame) -> DataFrame:
 
 def agg_customer_lifetime(fct: DataFrame, dim_cust: DataFrame,
                           as_of: dt.date = AS_OF) -> DataFrame:
-    """One row per current dimension row with lifetime order metrics.
+    """One row per current dimension row with lifetime order metrics."""
+    return customer_profiles(fct, dim_cust, as_of).drop("email")
+
+
+def customer_profiles(fct: DataFrame, dim_cust: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+    """The rows of the lifetime rollup with the customers' emails.
 
     Metrics are grouped by email, not by version key, so orders placed under
     earlier versions (and orphan orders of known emails) count toward the
@@ -92,4 +97,5 @@ def agg_customer_lifetime(fct: DataFrame, dim_cust: DataFrame,
         F.coalesce(F.col("lifetime_net_revenue"), F.lit(0.0)).alias("lifetime_net_revenue"),
         F.try_divide(F.col("lifetime_net_revenue"),
                      F.col("lifetime_order_count").cast("double")).alias("average_order_value"),
+        "email",
     )

@@ -13,7 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimforge.plans import marts, rollups, staging
+from dimforge.plans import identity, marts, rollups, staging
 from dimforge.session import use_utc
 from dimforge.sources.raw import read_raw
 
@@ -106,3 +106,11 @@ class Warehouse:
     @cached_property
     def agg_customer_lifetime(self) -> DataFrame:
         return rollups.agg_customer_lifetime(self.fct_orders, self.dim_customer, self.as_of)
+
+    @cached_property
+    def customer_profiles(self) -> DataFrame:
+        """The lifetime rollup with the customers' emails, from the stored rollup if
+        there is one."""
+        if "agg_customer_lifetime" in self.stored:
+            return identity.customer_profiles(self.agg_customer_lifetime, self.dim_customer)
+        return rollups.customer_profiles(self.fct_orders, self.dim_customer, self.as_of)

@@ -202,7 +202,8 @@ def order_attribution_last_session(stg_orders: DataFrame, sessions: DataFrame,
     w_same = (Window.partitionBy("email", "_hour").orderBy("t", "_kind")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     same_hour = (stream.withColumn("_same", F.max("_cand").over(w_same))
-                 .where(F.col("_kind") == 1).select("order_id", "email", "_hour", "_same"))
+                 .where(F.col("_kind") == 1)
+                 .select("order_id", "email", F.col("t").alias("order_timestamp"), "_hour", "_same"))
     # Earlier hours: latest session per (email, hour), rolling max over the
     # previous `lookback_days` x 24 hours of that email.
     hourly = sess.groupBy("email", _hour_number("session_start").alias("_hour")).agg(
@@ -213,8 +214,7 @@ def order_attribution_last_session(stg_orders: DataFrame, sessions: DataFrame,
              .groupBy("email", "_hour").agg(F.max("_best").alias("_best")))
     w_prev = Window.partitionBy("email").orderBy("_hour").rangeBetween(-lookback_days * 24, -1)
     prev = marks.select("email", "_hour", F.max("_best").over(w_prev).alias("_prev"))
-    j = (orders.join(same_hour.drop("email"), "order_id")
-         .join(prev, ["email", "_hour"], "left"))
+    j = same_hour.join(prev, ["email", "_hour"], "left")
     lo = F.col("order_timestamp") - F.expr(f"INTERVAL {lookback_days} DAYS")
     prev_ok = F.when(F.col("_prev.s") >= lo, F.col("_prev"))
     same_ok = F.when(F.col("_same.s") >= lo, F.col("_same"))
