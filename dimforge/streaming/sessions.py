@@ -1,27 +1,26 @@
 """Continuous sessionization of the click stream.
 
 Events first go through the clean table, which holds every event id once; its
-new rows are grouped by visitor into `applyInPandasWithState`, whose state
-holds only the visitor's session summaries (start, end, count, first email,
-flags) that late events may still change. Merging a new event into session
-summaries needs no raw events: every session within `gap` of the event
-joins it. Each batch emits the sessions it created or changed and a delete
-marker for sessions absorbed into others; the sink appends these as a delta
-folder, and the stored table is the latest row per (visitor, start),
-delete markers removed. Sessions older than the watermark can no longer
-change and leave the state.
+new rows are merged into the stored sessions batch by batch. Merging needs no
+earlier raw events: a session's summary (start, end, count, first email,
+flags) is enough, and every session within `gap` of an event joins it. A click
+is a session of one event, so the same merge first joins the clicks of each
+visitor and hour, which spreads a cookie with a large share of the traffic over
+many tasks, and then the sessions of each visitor.
+
+Each batch stores the sessions it created or changed and a delete marker for
+sessions absorbed into others as a delta folder; the stored table is the latest
+row per (visitor, start), delete markers removed. Events later than `lateness`
+are left out, so only the latest sessions can still change and are read again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from dimforge.functions.columns import email_or_null
 from dimforge.session import use_utc
@@ -31,13 +30,10 @@ from dimforge.streaming.event_dedupe import clean_files, run_event_dedupe
 
 GAP = dt.timedelta(minutes=30)
 LATENESS = dt.timedelta(days=3)
-# Client clocks run slightly ahead of the collector; keep state a little
-# longer than the lateness promise so such events do not push it out early.
+# Client clocks run slightly ahead of the collector; sessions stay open a little
+# longer than the lateness promise so such events do not close them early.
 CLOCK_SKEW_ALLOWANCE = dt.timedelta(hours=1)
 
-SESSION_FIELDS = ["session_start", "session_end", "event_count", "email_ts", "customer_email",
-                  "converted", "has_cart", "has_checkout_start"]
-
 OUTPUT_SCHEMA = T.StructType([
     T.StructField("anonymous_id", T.StringType()),
     T.StructField("session_start", T.TimestampType()),
@@ -51,98 +47,82 @@ OUTPUT_SCHEMA = T.StructType([
     T.StructField("deleted", T.BooleanType()),
 ])
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("starts", T.ArrayType(T.LongType())),
-    T.StructField("ends", T.ArrayType(T.LongType())),
-    T.StructField("counts", T.ArrayType(T.LongType())),
-    T.StructField("email_ts", T.ArrayType(T.LongType())),
-    T.StructField("emails", T.ArrayType(T.StringType())),
-    T.StructField("converted", T.ArrayType(T.BooleanType())),
-    T.StructField("has_cart", T.ArrayType(T.BooleanType())),
-    T.StructField("has_checkout_start", T.ArrayType(T.BooleanType())),
-])
-
 SESSION_COLUMNS = ["anonymous_id", "session_start", "session_end", "event_count",
                    "customer_email", "converted"]
 
 
-def _micros(series: pd.Series) -> pd.Series:
-    s = pd.to_datetime(series, utc=True)
-    return s.astype("int64") // 1000 if s.dtype.unit == "ns" else s.astype("int64")
-
-
-def _merge(sessions: list[list], gap_us: int) -> list[list]:
-    """Sweep sessions sorted by start, joining those within `gap_us`.
-
-    A session is [start, end, count, email_ts, email, converted, cart, cstart]
-    (times in microseconds); the email of the earliest event carrying one
-    wins, ties by the smaller email.
-    """
-    sessions.sort(key=lambda s: (s[0], s[1]))
-    merged: list[list] = []
-    for s in sessions:
-        if merged and s[0] - merged[-1][1] <= gap_us:
-            m = merged[-1]
-            m[1] = max(m[1], s[1])
-            m[2] += s[2]
-            if s[4] is not None and (m[4] is None or (s[3], s[4]) < (m[3], m[4])):
-                m[3], m[4] = s[3], s[4]
-            m[5] = m[5] or s[5]
-            m[6] = m[6] or s[6]
-            m[7] = m[7] or s[7]
-        else:
-            merged.append(list(s))
-    return merged
-
-
-def _session_updates(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
-                     gap_us: int, keep_us: int) -> Iterator[pd.DataFrame]:
-    anonymous_id = key[0]
-    old: list[list] = []
-    if state.exists:
-        st = state.get
-        old = [list(v) for v in zip(*st)] if st[0] else []
-    if state.hasTimedOut:
-        watermark = state.getCurrentWatermarkMs() * 1000
-        kept = [s for s in old if s[1] >= watermark - keep_us]
-        _save(state, kept, gap_us)
-        return
-    fresh: list[list] = []
-    for pdf in batches:
-        ts = _micros(pdf["event_timestamp"])
-        for t, email, typ in zip(ts, pdf["email"], pdf["event_type"]):
-            e = None if email is None or (isinstance(email, float) and pd.isna(email)) else email
-            fresh.append([int(t), int(t), 1, int(t) if e is not None else None, e,
-                          typ == "checkout_complete", typ == "add_to_cart",
-                          typ == "checkout_start"])
-    new = _merge([list(s) for s in old] + fresh, gap_us)
-    old_by_start = {s[0]: s for s in old}
-    new_starts = {s[0] for s in new}
-    rows = []
-    for s in new:
-        if old_by_start.get(s[0]) != s:
-            rows.append([anonymous_id] + s + [False])
-    for start, s in old_by_start.items():
-        if start not in new_starts:
-            rows.append([anonymous_id] + s + [True])
-    watermark = state.getCurrentWatermarkMs() * 1000
-    kept = [s for s in new if s[1] >= watermark - keep_us]
-    _save(state, kept, gap_us)
-    if rows:
-        out = pd.DataFrame(rows, columns=["anonymous_id"] + SESSION_FIELDS + ["deleted"])
-        for c in ("session_start", "session_end", "email_ts"):
-            out[c] = pd.to_datetime(out[c], unit="us", utc=True)
-        out["event_count"] = out["event_count"].astype("int64")
-        yield out
-
-
-def _save(state: GroupState, sessions: list[list], gap_us: int) -> None:
-    if not sessions:
-        state.remove()
-        return
-    cols = list(zip(*sessions))
-    state.update(tuple(list(c) for c in cols))
-    state.setTimeoutTimestamp(int(max(s[1] for s in sessions) // 1000) + gap_us // 1000 + 1)
+def _micros(span: dt.timedelta) -> int:
+    return span // dt.timedelta(microseconds=1)
+
+
+def single_events(events: DataFrame) -> DataFrame:
+    """Every event as a session of its own."""
+    ts, typ, email = F.col("event_timestamp"), F.col("event_type"), email_or_null("customer_email")
+    return events.where(ts.isNotNull()).select(
+        "anonymous_id", ts.alias("session_start"), ts.alias("session_end"),
+        F.lit(1).cast("long").alias("event_count"),
+        F.when(email.isNotNull(), ts).alias("email_ts"), email.alias("customer_email"),
+        typ.eqNullSafe("checkout_complete").alias("converted"),
+        typ.eqNullSafe("add_to_cart").alias("has_cart"),
+        typ.eqNullSafe("checkout_start").alias("has_checkout_start"),
+        F.lit(True).alias("fresh"))
+
+
+def _with_merged_start(sessions: DataFrame, keys: list[str], gap: dt.timedelta) -> DataFrame:
+    """Add `merged_start`: the start of the session each one becomes part of."""
+    w = Window.partitionBy(*keys).orderBy("session_start", "session_end")
+    reached = F.max("session_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    opens = reached.isNull() | (F.unix_micros("session_start") - F.unix_micros(reached)
+                                > F.lit(_micros(gap)))
+    return (sessions.withColumn("_opened", F.when(opens, F.col("session_start")))
+            .withColumn("merged_start", F.max("_opened").over(
+                w.rowsBetween(Window.unboundedPreceding, Window.currentRow))).drop("_opened"))
+
+
+def _merge(linked: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per merged session; the email of the earliest event carrying one
+    wins, ties by the smaller email."""
+    first = F.min(F.when(F.col("customer_email").isNotNull(),
+                         F.struct("email_ts", "customer_email")))
+    flags = ["converted", "has_cart", "has_checkout_start", "fresh"]
+    merged = linked.groupBy(*keys, "merged_start").agg(
+        F.max("session_end").alias("session_end"), F.sum("event_count").alias("event_count"),
+        first.alias("_first"), *[F.max(c).alias(c) for c in flags])
+    return merged.select(*keys, F.col("merged_start").alias("session_start"), "session_end",
+                         "event_count", "_first.email_ts", "_first.customer_email", *flags)
+
+
+def changed_sessions(events: DataFrame, stored: DataFrame, gap: dt.timedelta = GAP) -> DataFrame:
+    """Sessions that `events` create or change, given the `stored` ones that may
+    still change, and delete markers for stored ones absorbed into others."""
+    hourly = single_events(events).withColumn("_hour", F.date_trunc("hour", "session_start"))
+    by_hour = ["anonymous_id", "_hour"]
+    fresh = _merge(_with_merged_start(hourly, by_hour, gap), by_hour).drop("_hour")
+    known = stored.drop("deleted").withColumn("fresh", F.lit(False))
+    linked = _with_merged_start(fresh.unionByName(known), ["anonymous_id"], gap)
+    changed = _merge(linked, ["anonymous_id"]).where("fresh")
+    absorbed = linked.where(~F.col("fresh") & (F.col("session_start") != F.col("merged_start")))
+    columns = [f.name for f in OUTPUT_SCHEMA.fields if f.name != "deleted"]
+    return changed.select(*columns, F.lit(False).alias("deleted")).unionByName(
+        absorbed.select(*columns, F.lit(True).alias("deleted")))
+
+
+def merge_batch(spark: SparkSession, events: DataFrame, root: str, epoch_id: int,
+                gap: dt.timedelta = GAP, lateness: dt.timedelta = LATENESS) -> None:
+    """Store what a batch of events changes. Only earlier batches are read, so a
+    batch that comes again stores the same rows again."""
+    earlier = read_deltas(spark, root, OUTPUT_SCHEMA).where(F.col("batch") < F.lit(epoch_id))
+    newest = earlier.agg(F.max(F.unix_micros("session_end"))).first()[0]
+    if newest is None:
+        # Nothing can be absorbed yet.
+        stored = spark.createDataFrame([], OUTPUT_SCHEMA)
+    else:
+        closed = newest - _micros(lateness + CLOCK_SKEW_ALLOWANCE)
+        events = events.where(F.col("event_timestamp") > F.timestamp_micros(F.lit(closed)))
+        still_open = F.col("session_end") >= F.timestamp_micros(F.lit(closed - _micros(gap)))
+        stored = latest_rows(earlier.where(still_open), ["anonymous_id", "session_start"],
+                             []).where(~F.col("deleted"))
+    write_batch(changed_sessions(events, stored, gap), root, epoch_id)
 
 
 def stored_sessions(spark: SparkSession, root: str) -> DataFrame:
@@ -158,25 +138,12 @@ def run_session_stream(spark: SparkSession, events_dir: str, root: str,
     """Consume all available event files (restartable from `root`) and
     return the stored session table."""
     use_utc(spark)
-    gap_us = int(gap.total_seconds() * 1_000_000)
-    horizon = lateness + CLOCK_SKEW_ALLOWANCE
-    keep_us = gap_us
-    delay = f"{int(horizon.total_seconds())} seconds"
     run_event_dedupe(spark, events_dir, f"{root}/events", max_files_per_trigger)
     events = (spark.readStream.schema(RAW_WEB_EVENTS)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(clean_files(f"{root}/events"))
-              .withWatermark("event_timestamp", delay)
-              .select("anonymous_id", "event_timestamp", "event_type",
-                      email_or_null("customer_email").alias("email")))
-
-    def update(key, batches, state):
-        return _session_updates(key, batches, state, gap_us, keep_us)
-
-    sessions = events.groupBy("anonymous_id").applyInPandasWithState(
-        update, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
+              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(clean_files(f"{root}/events")))
     delta_root = f"{root}/sessions"
-    query = (sessions.writeStream.outputMode("update")
-             .foreachBatch(lambda df, epoch: write_batch(df, delta_root, epoch))
+    query = (events.writeStream
+             .foreachBatch(lambda df, epoch: merge_batch(spark, df, delta_root, epoch, gap, lateness))
              .option("checkpointLocation", f"{root}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -3,6 +3,7 @@ half way and restarted, and must end equal to their batch counterparts."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
@@ -10,12 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimforge.plans import changes, web
-from dimforge.sources.raw import read_raw
+from dimforge.sources.raw import RAW_WEB_EVENTS, read_raw
 from dimforge.streaming.deltas import write_batch
 from dimforge.streaming.event_dedupe import clean_events, new_first_copies, run_event_dedupe
 from dimforge.streaming.hourly_counts import run_hourly_counts
 from dimforge.streaming.order_upsert import run_order_upsert
-from dimforge.streaming.sessions import run_session_stream
+from dimforge.streaming.sessions import merge_batch, run_session_stream, stored_sessions
 
 
 def arrival_files(df, order_col, folder, files=6):
@@ -113,3 +114,45 @@ def test_hourly_stream_restarts(spark, sf0001, folder):
     feed(paths, f"{folder}/in", len(paths))
     got = run_hourly_counts(spark, f"{folder}/in", f"{folder}/job")
     same(got, web.web_event_counts_hourly(events))
+
+
+def clicks(spark, *rows):
+    """Clicks made up for the test, from (id, visitor, minute, type, email)."""
+    start = dt.datetime(2025, 3, 1, 10, tzinfo=dt.timezone.utc)
+    return spark.createDataFrame(
+        [dict(event_id=i, anonymous_id=v, customer_email=e, event_type=t,
+              event_timestamp=start + dt.timedelta(minutes=m), received_at=start + dt.timedelta(minutes=m))
+         for i, v, m, t, e in rows], RAW_WEB_EVENTS)
+
+
+FIRST = [("e1", "a", 0, "page_view", None), ("e2", "a", 50, "add_to_cart", "x@shop.example"),
+         ("e3", "b", 55, "page_view", None), ("e4", "b", 85, "page_view", None),
+         ("e5", None, 5, "search", None)]
+# The first click joins both sessions of visitor a; the last one is a new session.
+SECOND = [("e6", "a", 25, "checkout_complete", "y@shop.example"), ("e7", "b", 116, "search", None)]
+TOO_LATE = [("e9", "a", -60, "page_view", None)]
+FIVE_DAYS_ON = [("e8", "c", 5 * 24 * 60, "page_view", None)]
+
+
+def test_sessions_merge_across_batches(spark, folder):
+    merge_batch(spark, clicks(spark, *FIRST), folder, 0)
+    for _ in range(2):  # the second time as after a stop before progress was saved
+        merge_batch(spark, clicks(spark, *SECOND), folder, 1)
+    merge_batch(spark, clicks(spark, *FIVE_DAYS_ON), folder, 2)
+    merge_batch(spark, clicks(spark, *TOO_LATE), folder, 3)
+    got = stored_sessions(spark, folder).select(
+        "anonymous_id", (F.minute("session_start") + 60 * F.hour("session_start") - 600).alias("start"),
+        ((F.unix_micros("session_end") - F.unix_micros("session_start")) / 60_000_000).alias("minutes"),
+        "event_count", "customer_email", "converted")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([
+        ("a", 0, 50.0, 3, "y@shop.example", True), ("b", 55, 30.0, 2, None, False),
+        ("b", 116, 0.0, 1, None, False), ("c", 0, 0.0, 1, None, False),
+        (None, 5, 0.0, 1, None, False)], key=str)
+
+
+@pytest.mark.parametrize("run", [run_session_stream])
+def test_streams_keep_no_state_per_visitor(spark, folder, run):
+    """What is known of each visitor is in the stored tables, not in executors' memory."""
+    clicks(spark, *FIRST).write.parquet(f"{folder}/in")
+    assert run(spark, f"{folder}/in", f"{folder}/job").count() > 0
+    assert not os.path.exists(f"{folder}/job/checkpoint/state")
