@@ -1,13 +1,12 @@
 """Hourly click counts per event type, maintained from the click stream.
 
-Events first go through the clean table, which holds every event id once; its
-new rows are counted per (hour, event type, visitor) by a watermarked streaming
-aggregation in update mode: late events update their window's counts until the watermark passes.
-Each batch appends the changed visitor-level counts as a delta folder, then
-recomputes the hourly rows of just the windows it touched from the latest
-visitor-level counts of those windows (a set bounded by the lateness
-horizon in steady state) and appends them as hourly deltas. The stored
-hourly table is the latest row per (window, event type).
+Events first go through the clean table, which holds every event id once. Each
+batch of its new rows is counted per (hour, event type, visitor), and these
+counts are stored as a delta folder with a mark on visitors that the hour and
+event type did not have before. Their sums are then added to the stored hourly
+rows of just the windows the batch touched. The stored hourly table is the latest
+row per (window, event type). Windows older than `lateness` no longer change, so
+only the visitors of later ones are looked up.
 """
 
 from __future__ import annotations
@@ -31,6 +30,7 @@ VISITOR_SCHEMA = T.StructType([
     T.StructField("event_type", T.StringType()),
     T.StructField("anonymous_id", T.StringType()),
     T.StructField("events", T.LongType()),
+    T.StructField("is_new", T.BooleanType()),
 ])
 
 HOURLY_SCHEMA = T.StructType([
@@ -48,22 +48,45 @@ def stored_hourly(spark: SparkSession, root: str) -> DataFrame:
         "window_start", "event_type", "event_count", "visitors")
 
 
-def refresh_windows(spark: SparkSession, batch: DataFrame, root: str, epoch_id: int) -> None:
-    """Store the batch's visitor counts, then recompute its windows' rows.
+def visitor_counts(events: DataFrame, known: DataFrame) -> DataFrame:
+    """Events per (window, event type, visitor), and whether the visitor is new
+    there, given the stored counts `known`."""
+    keys = ["window_start", "event_type", "anonymous_id"]
+    clicks = events.select(F.window("event_timestamp", "1 hour")["start"].alias("window_start"),
+                           "event_type", "anonymous_id", F.lit(1).cast("long").alias("events"),
+                           F.lit(True).alias("is_new"))
+    before = known.select(*keys, F.lit(0).cast("long").alias("events"), F.lit(False).alias("is_new"))
+    return (clicks.unionByName(before).groupBy(*keys)
+            .agg(F.sum("events").alias("events"), F.min("is_new").alias("is_new"))
+            .where(F.col("events") > 0))
 
-    Stored counts of windows before the batch's first one are not read."""
-    visitor_root = f"{root}/visitors"
-    stored = write_batch(batch, visitor_root, epoch_id)
-    touched = stored.select("window_start", "event_type").distinct()
-    first_window = stored.agg(F.min("window_start")).first()[0]
-    latest = latest_rows(read_deltas(spark, visitor_root, VISITOR_SCHEMA)
-                         .where(F.col("window_start") >= F.lit(first_window))
-                         .join(touched, ["window_start", "event_type"], "left_semi"),
-                         ["window_start", "event_type", "anonymous_id"], [])
-    hourly = (latest.groupBy("window_start", "event_type")
-              .agg(F.sum("events").cast("long").alias("event_count"),
-                   F.count(F.lit(1)).alias("visitors")))
-    write_batch(hourly, f"{root}/hourly", epoch_id)
+
+def refresh_windows(spark: SparkSession, events: DataFrame, root: str, epoch_id: int,
+                    lateness: dt.timedelta = LATENESS) -> None:
+    """Store the batch's visitor counts, then the new rows of its windows.
+
+    Only earlier batches are read, so a batch that comes again stores the same
+    rows again."""
+    earlier = F.col("batch") < F.lit(epoch_id)
+    hourly = read_deltas(spark, f"{root}/hourly", HOURLY_SCHEMA).where(earlier)
+    known = read_deltas(spark, f"{root}/visitors", VISITOR_SCHEMA).where(earlier)
+    newest = hourly.agg(F.max(F.unix_micros("window_start"))).first()[0]
+    if newest is not None:
+        closed = F.timestamp_micros(F.lit(
+            newest - (lateness + CLOCK_SKEW_ALLOWANCE) // dt.timedelta(microseconds=1)))
+        first_open = F.date_trunc("hour", closed)
+        events = events.where(F.col("event_timestamp") >= first_open)
+        known = known.where(F.col("window_start") >= first_open)
+        hourly = hourly.where(F.col("window_start") >= first_open)
+    stored = write_batch(visitor_counts(events, known), f"{root}/visitors", epoch_id)
+    added = stored.groupBy("window_start", "event_type").agg(
+        F.sum("events").alias("event_count"), F.count_if("is_new").alias("visitors"),
+        F.lit(True).alias("touched"))
+    before = latest_rows(hourly, ["window_start", "event_type"], []).withColumn("touched", F.lit(False))
+    write_batch(added.unionByName(before).groupBy("window_start", "event_type")
+                .agg(F.sum("event_count").alias("event_count"), F.sum("visitors").alias("visitors"),
+                     F.max("touched").alias("touched"))
+                .where("touched").drop("touched"), f"{root}/hourly", epoch_id)
 
 
 def run_hourly_counts(spark: SparkSession, events_dir: str, root: str,
@@ -72,18 +95,11 @@ def run_hourly_counts(spark: SparkSession, events_dir: str, root: str,
     """Consume all available event files (restartable from `root`) and
     return the stored hourly table."""
     use_utc(spark)
-    delay = f"{int((lateness + CLOCK_SKEW_ALLOWANCE).total_seconds())} seconds"
     run_event_dedupe(spark, events_dir, f"{root}/events", max_files_per_trigger)
-    counts = (spark.readStream.schema(RAW_WEB_EVENTS)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(clean_files(f"{root}/events"))
-              .withWatermark("event_timestamp", delay)
-              .groupBy(F.window("event_timestamp", "1 hour").alias("w"), "event_type",
-                       "anonymous_id")
-              .agg(F.count(F.lit(1)).alias("events"))
-              .select(F.col("w.start").alias("window_start"), "event_type", "anonymous_id",
-                      "events"))
-    query = (counts.writeStream.outputMode("update")
-             .foreachBatch(lambda df, epoch: refresh_windows(spark, df, root, epoch))
+    events = (spark.readStream.schema(RAW_WEB_EVENTS)
+              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(clean_files(f"{root}/events")))
+    query = (events.writeStream
+             .foreachBatch(lambda df, epoch: refresh_windows(spark, df, root, epoch, lateness))
              .option("checkpointLocation", f"{root}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()

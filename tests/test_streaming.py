@@ -14,7 +14,7 @@ from dimforge.plans import changes, web
 from dimforge.sources.raw import RAW_WEB_EVENTS, read_raw
 from dimforge.streaming.deltas import write_batch
 from dimforge.streaming.event_dedupe import clean_events, new_first_copies, run_event_dedupe
-from dimforge.streaming.hourly_counts import run_hourly_counts
+from dimforge.streaming.hourly_counts import refresh_windows, run_hourly_counts, stored_hourly
 from dimforge.streaming.order_upsert import run_order_upsert
 from dimforge.streaming.sessions import merge_batch, run_session_stream, stored_sessions
 
@@ -150,7 +150,21 @@ def test_sessions_merge_across_batches(spark, folder):
         (None, 5, 0.0, 1, None, False)], key=str)
 
 
-@pytest.mark.parametrize("run", [run_session_stream])
+def test_hourly_counts_add_up_across_batches(spark, folder):
+    refresh_windows(spark, clicks(spark, *FIRST), folder, 0)
+    again = [("e10", "b", 56, "page_view", None), ("e11", "c", 57, "page_view", None)]
+    for _ in range(2):  # the second time as after a stop before progress was saved
+        refresh_windows(spark, clicks(spark, *again), folder, 1)
+    refresh_windows(spark, clicks(spark, *FIVE_DAYS_ON), folder, 2)
+    refresh_windows(spark, clicks(spark, *TOO_LATE), folder, 3)
+    got = stored_hourly(spark, folder).select(F.dayofmonth("window_start"), F.hour("window_start"),
+                                              "event_type", "event_count", "visitors")
+    assert sorted(map(tuple, got.collect())) == [
+        (1, 10, "add_to_cart", 1, 1), (1, 10, "page_view", 4, 3), (1, 10, "search", 1, 1),
+        (1, 11, "page_view", 1, 1), (6, 10, "page_view", 1, 1)]
+
+
+@pytest.mark.parametrize("run", [run_session_stream, run_hourly_counts])
 def test_streams_keep_no_state_per_visitor(spark, folder, run):
     """What is known of each visitor is in the stored tables, not in executors' memory."""
     clicks(spark, *FIRST).write.parquet(f"{folder}/in")
