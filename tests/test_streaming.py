@@ -170,3 +170,12 @@ def test_streams_keep_no_state_per_visitor(spark, folder, run):
     clicks(spark, *FIRST).write.parquet(f"{folder}/in")
     assert run(spark, f"{folder}/in", f"{folder}/job").count() > 0
     assert not os.path.exists(f"{folder}/job/checkpoint/state")
+
+
+def test_clean_events_are_read_as_stored(spark, folder):
+    batch = clicks(spark, *FIRST, (None, "a", 1, "search", None))
+    for epoch in range(2):
+        write_batch(new_first_copies(spark, batch, folder), folder, epoch)
+    clean = clean_events(spark, folder)
+    assert clean.count() == 6
+    assert "Exchange" not in clean._jdf.queryExecution().executedPlan().toString()
