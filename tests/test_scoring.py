@@ -25,6 +25,22 @@ def test_propensity_beats_chance_on_held_out_customers(spark, sf001):
     assert auc > 0.6
 
 
+def test_snapshots_bring_orders_together_once(spark):
+    # Orders made up for the test.
+    orders = spark.createDataFrame(
+        [("x@shop.example", dt.datetime(2025, m, d, 12), 10.0, "completed")
+         for m, d in [(1, 5), (1, 5), (2, 20), (4, 1)]]
+        + [("y@shop.example", dt.datetime(2025, 4, 2, 12), 5.0, "completed")],
+        "customer_email string, order_timestamp timestamp, net_amount double, status string")
+    data = scoring.propensity_training_set(orders, dt.date(2025, 8, 28), 2)
+    assert data._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+    got = data.orderBy("cutoff").drop("log_monetary").collect()
+    assert [tuple(r) for r in got if r.email[0] == "x"] == [
+        ("x@shop.example", dt.date(2025, 3, 1), 9.0, 3.0, 55.0, 2.0, 3.0, 1.0),
+        ("x@shop.example", dt.date(2025, 5, 30), 59.0, 4.0, 145.0, 3.0, 1.0 + 0.0, 0.0)]
+    assert [(r.cutoff, r.label) for r in got if r.email[0] == "y"] == [(dt.date(2025, 5, 30), 0.0)]
+
+
 def test_propensity_scores_every_current_customer(spark, sf001):
     out = jobs.repeat_purchase_propensity(spark, sf001)
     lifetime = jobs.agg_customer_lifetime(spark, sf001)
